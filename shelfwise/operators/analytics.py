@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import month_name
 from shelfwise.functions.money import (
-    MONEY, margin_on_total, mean_money, mean_of, money, money_sum, pct, ratio, wide_sum,
+    MONEY, hundred, margin_on_total, mean_money, mean_of, money, money_sum, pct, ratio, wide_sum,
 )
 
 GRAINS = ("month_of_year", "year_month")
@@ -112,7 +112,7 @@ def top_products(tx: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
 
 def _share_of_total(amount: str, places: int, dtype: str):
     """A group's amount × 100 over the sum across all groups (a window on aggregates)."""
-    return money(ratio(F.col(amount) * F.lit(100).cast("decimal(3,0)"),
+    return money(ratio(F.col(amount) * hundred(),
                        F.sum(amount).over(Window.partitionBy())), places, dtype)
 
 
@@ -155,3 +155,63 @@ def seasonality(tx: DataFrame) -> DataFrame:
         "month", month_name("month").alias("month_name"), "avg_monthly_revenue",
         F.expr("_sum div _years").cast("long").alias("avg_monthly_transactions"),
     ).orderBy("month")
+
+
+# Reference SQL (DuckDB) for tests, over the loaded tables of
+# ``transform.LOADED_TABLES_SQL``; money is exact through integer cents.
+
+def _reference_sql():
+    from shelfwise.functions.money import mean_sql, pct_sql
+    from shelfwise.operators.transform import LOADED_TABLES_SQL as W
+
+    margin = pct_sql("sum((profit * 100)::HUGEINT)", "sum((total_amount * 100)::HUGEINT)")
+    overall = W + f"""
+, m AS (SELECT month, count(transaction_id) AS txn, count(DISTINCT customer_id) AS customers,
+        round(sum(total_amount), 2) AS revenue, round(sum(profit), 2) AS profit,
+        {mean_sql("total_amount")} AS avg_value, {margin} AS margin
+        FROM tx WHERE transaction_date IS NOT NULL GROUP BY month)
+SELECT sum(txn)::BIGINT AS total_txn, sum(customers)::BIGINT AS total_customers,
+       sum(revenue)::DECIMAL(18,2) AS total_revenue, sum(profit)::DECIMAL(18,2) AS total_profit,
+       {mean_sql("avg_value", 4)} AS avg_txn_value,
+       {mean_sql("margin", 4)} AS avg_margin
+FROM m"""
+    yoy = W + """
+, m AS (SELECT year, month, round(sum(total_amount), 2) AS revenue FROM tx
+        WHERE transaction_date IS NOT NULL GROUP BY year, month)
+SELECT printf('%04d-%02d', c.year, c.month) AS year_month, c.revenue AS current_revenue,
+  p.revenue AS prev_year_revenue,
+  """ + pct_sql("((c.revenue - p.revenue) * 100)::HUGEINT", "(p.revenue * 100)::HUGEINT") + """
+  AS yoy_growth_pct, (c.revenue - p.revenue)::DECIMAL(18,2) AS revenue_change
+FROM m c JOIN m p ON c.month = p.month AND c.year - 1 = p.year
+ORDER BY c.year DESC, c.month DESC LIMIT 12"""
+    top = W + f"""
+SELECT t.product_id, p.product_name, p.category, p.brand, count(DISTINCT t.transaction_id) AS units_sold,
+  round(sum(t.total_amount), 2) AS total_revenue, round(sum(t.profit), 2) AS total_profit,
+  {mean_sql("t.profit_margin")} AS avg_margin_pct,
+  row_number() OVER (ORDER BY sum(t.total_amount) DESC, t.product_id)::INT AS revenue_rank
+FROM tx t JOIN prod p ON t.product_id = p.product_id
+GROUP BY t.product_id, p.product_name, p.category, p.brand
+QUALIFY revenue_rank <= 10 ORDER BY revenue_rank"""
+    category = W + f"""
+SELECT category, count(*) AS total_transactions, round(sum(total_amount), 2) AS revenue,
+  round(sum(profit), 2) AS profit,
+  {pct_sql("sum((total_amount * 100)::HUGEINT)", "sum(sum((total_amount * 100)::HUGEINT)) OVER ()")}
+    AS revenue_share_pct,
+  {mean_sql("profit_margin")} AS avg_margin_pct
+FROM fact GROUP BY category ORDER BY revenue DESC, category ASC NULLS FIRST"""
+    regional = W + f"""
+SELECT region, count(DISTINCT store_id) AS num_stores, count(*) AS total_transactions,
+  round(sum(total_amount), 2) AS total_revenue, round(sum(profit), 2) AS total_profit,
+  {mean_sql("total_amount")} AS avg_transaction_value, {margin} AS profit_margin_pct
+FROM fact GROUP BY region ORDER BY total_revenue DESC, region ASC NULLS FIRST"""
+    season = W + f"""
+, y AS (SELECT year, month, sum(total_amount) AS revenue, count(*) AS txn FROM tx
+        WHERE transaction_date IS NOT NULL GROUP BY year, month)
+SELECT month, monthname(make_date(2000, month, 1)) AS month_name,
+  {mean_sql("revenue")} AS avg_monthly_revenue, (sum(txn) // count(*))::BIGINT AS avg_monthly_transactions
+FROM y GROUP BY month ORDER BY month"""
+    return overall, yoy, top, category, regional, season
+
+
+(OVERALL_PERFORMANCE_SQL, YOY_GROWTH_SQL, TOP_PRODUCTS_SQL, CATEGORY_PERFORMANCE_SQL,
+ REGIONAL_PERFORMANCE_SQL, SEASONALITY_SQL) = _reference_sql()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import WEEKDAYS
-from shelfwise.functions.money import mean_money, money, money_sum, ratio, wide_sum
+from shelfwise.functions.money import hundred, mean_money, money, money_sum, ratio, wide_sum
 from shelfwise.operators.analytics import GRAINS, dated, year_month
 
 
@@ -39,7 +39,7 @@ def region_distribution(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"),
         wide_sum("total_amount").alias("_total"),
     )
-    share = ratio(F.col("_total") * F.lit(100).cast("decimal(3,0)"),
+    share = ratio(F.col("_total") * hundred(),
                   F.sum("_total").over(Window.partitionBy()))
     return per_region.select(
         "region", "revenue", "transactions",
@@ -87,7 +87,7 @@ def payment_mix(tx: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transaction_count"),
         money_sum("total_amount").alias("revenue"),
     )
-    share = ratio(F.col("transaction_count").cast("decimal(20,0)") * F.lit(100).cast("decimal(3,0)"),
+    share = ratio(F.col("transaction_count").cast("decimal(20,0)") * hundred(),
                   F.sum("transaction_count").over(Window.partitionBy()).cast("decimal(20,0)"))
     return per_method.select(
         "payment_method", "transaction_count", "revenue",
@@ -100,3 +100,49 @@ def segment_counts(segments: DataFrame) -> DataFrame:
     return segments.groupBy("segment").agg(F.count(F.lit(1)).alias("customer_count")).orderBy(
         F.desc("customer_count"), F.asc("segment"))
 
+
+
+# Reference SQL (DuckDB) for tests, over ``transform.LOADED_TABLES_SQL``.
+
+def _reference_sql():
+    from shelfwise.functions.money import mean_sql, pct_sql
+    from shelfwise.operators.transform import LOADED_TABLES_SQL as W
+
+    trend = W + """
+SELECT printf('%04d-%02d', year, month) AS month, round(sum(total_amount), 2) AS revenue,
+  round(sum(profit), 2) AS profit
+FROM tx WHERE transaction_date IS NOT NULL GROUP BY year, month ORDER BY 1"""
+    top_cat = W + """
+SELECT category, round(sum(total_amount), 2) AS revenue FROM fact GROUP BY category
+ORDER BY revenue DESC, category ASC NULLS FIRST LIMIT 10"""
+    region = W + f"""
+SELECT region, round(sum(total_amount), 2) AS revenue, count(*) AS transactions,
+  {pct_sql("sum((total_amount * 100)::HUGEINT)", "sum(sum((total_amount * 100)::HUGEINT)) OVER ()", 1)}
+    AS revenue_share_pct
+FROM fact GROUP BY region ORDER BY revenue DESC, region ASC NULLS FIRST"""
+    heat = W + """
+SELECT month,
+  round(sum(total_amount) FILTER (WHERE year = 2022), 2) AS y2022,
+  round(sum(total_amount) FILTER (WHERE year = 2023), 2) AS y2023,
+  round(sum(total_amount) FILTER (WHERE year = 2024), 2) AS y2024
+FROM tx WHERE transaction_date IS NOT NULL AND year IN (2022, 2023, 2024)
+GROUP BY month ORDER BY month"""
+    top_prod = W + """
+SELECT t.product_id, p.product_name, round(sum(t.total_amount), 2) AS revenue,
+  substring(p.product_name, 1, 40) AS product_short
+FROM tx t JOIN prod p ON t.product_id = p.product_id
+GROUP BY t.product_id, p.product_name ORDER BY revenue DESC, t.product_id LIMIT 10"""
+    weekday = W + f"""
+SELECT dayname(transaction_date) AS day_of_week, count(*) AS transaction_count,
+  {mean_sql("total_amount")} AS avg_transaction_value
+FROM tx WHERE transaction_date IS NOT NULL
+GROUP BY dayname(transaction_date), isodow(transaction_date) ORDER BY isodow(transaction_date)"""
+    payment = W + f"""
+SELECT payment_method, count(*) AS transaction_count, round(sum(total_amount), 2) AS revenue,
+  {pct_sql("count(*) * 100", "sum(count(*)) OVER () * 100", 1)} AS count_share_pct
+FROM tx GROUP BY payment_method ORDER BY revenue DESC, payment_method ASC NULLS FIRST"""
+    return trend, top_cat, region, heat, top_prod, weekday, payment
+
+
+(REVENUE_TREND_SQL, TOP_CATEGORIES_SQL, REGION_DISTRIBUTION_SQL, REVENUE_HEATMAP_SQL,
+ TOP_PRODUCT_REVENUE_SQL, WEEKDAY_PROFILE_SQL, PAYMENT_MIX_SQL) = _reference_sql()

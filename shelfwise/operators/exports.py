@@ -118,3 +118,60 @@ def date_dimension(tx: DataFrame) -> DataFrame:
         F.concat(F.lit("Q"), F.quarter("date").cast("string")).alias("quarter_name"),
         F.when(F.weekday("date") >= 5, "Weekend").otherwise("Weekday").alias("day_type"),
     ).orderBy("date")
+
+
+# Reference SQL (DuckDB) for tests, over ``transform.LOADED_TABLES_SQL``.
+
+def _reference_sql():
+    from shelfwise.functions.money import mean_sql, pct_sql
+    from shelfwise.operators.transform import LOADED_TABLES_SQL as W
+
+    margin = pct_sql("sum((profit * 100)::HUGEINT)", "sum((total_amount * 100)::HUGEINT)")
+    customers = W + """
+SELECT customer_id, customer_name, email, city, state, customer_segment, registration_date FROM cust"""
+    products = W + """
+SELECT product_id, product_name, category, subcategory, brand, unit_price, cost_price FROM prod"""
+    stores = W + """
+SELECT store_id, store_name, region, city, state, store_size_sqft, manager FROM shop"""
+    transactions = W + "SELECT " + ", ".join(TRANSACTION_EXPORT_COLUMNS) + " FROM tx"
+    monthly = W + f"""
+SELECT printf('%04d-%02d', year, month) AS year_month, year, month,
+  ((month - 1) // 3 + 1)::INT AS quarter, count(*) AS total_transactions,
+  count(DISTINCT customer_id) AS unique_customers, round(sum(total_amount), 2) AS total_revenue,
+  round(sum(profit), 2) AS total_profit, {mean_sql("total_amount")} AS avg_transaction_value,
+  {margin} AS profit_margin_pct
+FROM tx WHERE transaction_date IS NOT NULL GROUP BY year, month ORDER BY 1"""
+    subcategory = W + f"""
+SELECT category, subcategory, count(*) AS total_transactions, sum(quantity)::BIGINT AS total_units_sold,
+  round(sum(total_amount), 2) AS total_revenue, round(sum(profit), 2) AS total_profit,
+  {mean_sql("profit_margin")} AS avg_profit_margin
+FROM fact GROUP BY category, subcategory
+ORDER BY total_revenue DESC, category ASC NULLS FIRST, subcategory ASC NULLS FIRST"""
+    store = W + f"""
+SELECT region, store_id, count(*) AS total_transactions, round(sum(total_amount), 2) AS total_revenue,
+  round(sum(profit), 2) AS total_profit, {mean_sql("total_amount")} AS avg_transaction_value
+FROM fact GROUP BY region, store_id ORDER BY total_revenue DESC, store_id ASC NULLS FIRST"""
+    kpi = W + f"""
+, k AS (SELECT round(sum(total_amount), 2)::DECIMAL(20,2) AS a, round(sum(profit), 2)::DECIMAL(20,2) AS b,
+        {mean_sql("total_amount")}::DECIMAL(20,2) AS c, count(*)::DECIMAL(20,2) AS d,
+        count(DISTINCT customer_id)::DECIMAL(20,2) AS e, {mean_sql("profit_margin")}::DECIMAL(20,2) AS f
+        FROM tx)
+SELECT 'Total Revenue' AS kpi_name, a AS kpi_value, 'Currency' AS kpi_type FROM k
+UNION ALL SELECT 'Total Profit', b, 'Currency' FROM k
+UNION ALL SELECT 'Average Transaction Value', c, 'Currency' FROM k
+UNION ALL SELECT 'Total Transactions', d, 'Count' FROM k
+UNION ALL SELECT 'Unique Customers', e, 'Count' FROM k
+UNION ALL SELECT 'Average Profit Margin', f, 'Percentage' FROM k"""
+    dates = W + """
+SELECT DISTINCT transaction_date AS date, year(transaction_date)::INT AS year,
+  quarter(transaction_date)::INT AS quarter, month(transaction_date)::INT AS month,
+  monthname(transaction_date) AS month_name, dayname(transaction_date) AS day_of_week,
+  weekofyear(transaction_date)::INT AS week_of_year, 'Q' || quarter(transaction_date) AS quarter_name,
+  CASE WHEN isodow(transaction_date) >= 6 THEN 'Weekend' ELSE 'Weekday' END AS day_type
+FROM tx WHERE transaction_date IS NOT NULL ORDER BY date"""
+    return customers, products, stores, transactions, monthly, subcategory, store, kpi, dates
+
+
+(EXPORT_CUSTOMERS_SQL, EXPORT_PRODUCTS_SQL, EXPORT_STORES_SQL, EXPORT_TRANSACTIONS_SQL,
+ MONTHLY_SUMMARY_SQL, SUBCATEGORY_PERFORMANCE_SQL, STORE_PERFORMANCE_SQL, KPI_SUMMARY_SQL,
+ DATE_DIMENSION_SQL) = _reference_sql()

@@ -211,3 +211,87 @@ def raw_ingest_check(tables: Mapping[str, DataFrame]) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB) for tests over the raw tables and
+# ``transform.LOADED_TABLES_SQL``.
+
+def _reference_sql():
+    from shelfwise.functions.money import mean_sql
+    from shelfwise.operators.transform import DATE_SQL, DEDUPLICATE_PURCHASES_SQL
+    from shelfwise.operators.transform import LOADED_TABLES_SQL as W
+    from shelfwise.sources.schemas import RAW_SCHEMAS
+
+    def nulls(t: str) -> str:
+        return " + ".join(f"(count(*) - count({f.name}))" for f in RAW_SCHEMAS[t].fields)
+
+    def bad_dates(c: str) -> str:
+        return f"count(*) FILTER (WHERE {c} IS NOT NULL AND {DATE_SQL.format(c=c)} IS NULL)"
+
+    missing = "\nUNION ALL ".join(
+        f"SELECT '{TABLE_LABELS[t]}' AS table_name, ({nulls(t)})::BIGINT AS missing_values FROM {t}"
+        for t in REPORT_ORDER)
+    dup = """SELECT count(*) AS rows_before,
+  count(DISTINCT transaction_id) + max(CASE WHEN transaction_id IS NULL THEN 1 ELSE 0 END) AS rows_after,
+  count(*) - count(DISTINCT transaction_id) - max(CASE WHEN transaction_id IS NULL THEN 1 ELSE 0 END)
+    AS rows_removed FROM purchases"""
+    negative = f"SELECT * FROM ({DEDUPLICATE_PURCHASES_SQL}) WHERE total_amount < 0"
+    parse = "\nUNION ALL ".join(
+        f"SELECT '{TABLE_LABELS[t]}' AS table_name, {key} AS id, {col} AS raw_value, "
+        f"{DATE_SQL.format(c=col)} AS parsed_date FROM {t}"
+        for t, (col, key) in DATE_COLUMNS.items())
+    refs = f"""
+WITH d AS ({DEDUPLICATE_PURCHASES_SQL})
+SELECT 'customer' AS reference, count(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN
+  (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)) AS invalid_references FROM d
+UNION ALL SELECT 'product', count(*) FILTER (WHERE product_id IS NULL OR product_id NOT IN
+  (SELECT product_id FROM products WHERE product_id IS NOT NULL)) FROM d
+UNION ALL SELECT 'store', count(*) FILTER (WHERE store_id IS NULL OR store_id NOT IN
+  (SELECT store_id FROM stores WHERE store_id IS NOT NULL)) FROM d"""
+    counts = W + """
+SELECT 'Customers' AS table_name, count(*) AS record_count FROM cust
+UNION ALL SELECT 'Products', count(*) FROM prod UNION ALL SELECT 'Stores', count(*) FROM shop
+UNION ALL SELECT 'Transactions', count(*) FROM tx UNION ALL SELECT 'Fact Sales', count(*) FROM fact"""
+    profile = W + f"""
+SELECT count(DISTINCT customer_id) AS unique_customers, count(DISTINCT product_id) AS unique_products,
+  count(DISTINCT store_id) AS unique_stores, min(transaction_date) AS earliest_date,
+  max(transaction_date) AS latest_date, sum(total_amount)::DECIMAL(18,2) AS total_revenue,
+  {mean_sql("total_amount")} AS avg_transaction_value FROM tx"""
+    relation = W + """
+SELECT 'customer' AS dimension,
+  (SELECT count(*) FROM (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL
+   GROUP BY customer_id HAVING count(*) > 1)) AS duplicate_keys,
+  (SELECT count(*) FROM tx WHERE customer_id IS NULL OR customer_id NOT IN
+   (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)) AS orphan_facts
+UNION ALL SELECT 'product',
+  (SELECT count(*) FROM (SELECT product_id FROM products WHERE product_id IS NOT NULL
+   GROUP BY product_id HAVING count(*) > 1)),
+  (SELECT count(*) FROM tx WHERE product_id IS NULL OR product_id NOT IN
+   (SELECT product_id FROM products WHERE product_id IS NOT NULL))
+UNION ALL SELECT 'store',
+  (SELECT count(*) FROM (SELECT store_id FROM stores WHERE store_id IS NOT NULL
+   GROUP BY store_id HAVING count(*) > 1)),
+  (SELECT count(*) FROM tx WHERE store_id IS NULL OR store_id NOT IN
+   (SELECT store_id FROM stores WHERE store_id IS NOT NULL))
+UNION ALL SELECT 'date', 0, (SELECT count(*) FROM tx WHERE transaction_date IS NULL)"""
+    ingest_rows = []
+    for t in REPORT_ORDER:
+        label = TABLE_LABELS[t]
+        ingest_rows.append(f"SELECT '{label}' AS table_name, 'rows' AS check_name, count(*)::BIGINT AS value FROM {t}")
+        ingest_rows.append(f"SELECT '{label}', 'missing_values', ({nulls(t)})::BIGINT FROM {t}")
+        if t in ("customers", "stores"):
+            ingest_rows.append(f"SELECT '{label}', 'invalid_dates', {bad_dates(DATE_COLUMNS[t][0])}::BIGINT FROM {t}")
+    ingest = f"""
+WITH d AS ({DEDUPLICATE_PURCHASES_SQL}),
+r AS ({refs.replace(f"WITH d AS ({DEDUPLICATE_PURCHASES_SQL})", "")})
+""" + "\nUNION ALL ".join(ingest_rows) + f"""
+UNION ALL SELECT 'Transactions', 'duplicates_removed', (SELECT rows_removed FROM ({dup}))::BIGINT
+UNION ALL SELECT 'Transactions', 'negative_amounts', (SELECT count(*) FROM d WHERE total_amount < 0)::BIGINT
+UNION ALL SELECT 'Transactions', 'invalid_dates', (SELECT {bad_dates("transaction_date")} FROM d)::BIGINT
+UNION ALL SELECT 'Transactions', 'invalid_' || reference || '_refs', invalid_references::BIGINT FROM r"""
+    return missing, dup, negative, parse, refs, counts, profile, relation, ingest
+
+
+(MISSING_VALUES_SQL, DUPLICATE_COUNT_SQL, NEGATIVE_AMOUNTS_SQL, PARSE_DATES_SQL,
+ REFERENTIAL_INTEGRITY_SQL, TABLE_COUNTS_SQL, TRANSACTION_PROFILE_SQL, RELATIONSHIP_CHECK_SQL,
+ RAW_INGEST_CHECK_SQL) = _reference_sql()

@@ -92,3 +92,50 @@ def customer_profile(customers: DataFrame, segments: DataFrame) -> DataFrame:
     return customers.select(
         "customer_id", "customer_segment", "total_purchases", "lifetime_value", "last_purchase"
     ).join(rfm, "customer_id", "left")
+
+
+# Reference SQL (DuckDB) for tests, over ``transform.LOADED_TABLES_SQL``.
+
+def _reference_sql():
+    from shelfwise.functions.money import mean_sql
+    from shelfwise.operators.transform import LOADED_TABLES_SQL as W
+
+    def metrics(pick: str) -> str:
+        return f"""
+, metrics AS (SELECT customer_id, {pick}(DATE '2024-12-31' - transaction_date)::INT AS recency_days,
+        count(DISTINCT transaction_id) AS frequency, round(sum(total_amount), 2) AS monetary_value
+        FROM tx GROUP BY customer_id),
+scores AS (SELECT *,
+  ntile(5) OVER (ORDER BY recency_days DESC NULLS LAST, customer_id ASC NULLS FIRST)::INT AS r_score,
+  ntile(5) OVER (ORDER BY frequency ASC, customer_id ASC NULLS FIRST)::INT AS f_score,
+  ntile(5) OVER (ORDER BY monetary_value ASC NULLS FIRST, customer_id ASC NULLS FIRST)::INT AS m_score
+  FROM metrics),
+segs AS (SELECT *, CASE
+  WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+  WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal Customers'
+  WHEN r_score >= 4 AND f_score <= 2 THEN 'Promising'
+  WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
+  WHEN r_score <= 2 AND f_score <= 2 THEN 'Lost'
+  ELSE 'Regular' END AS segment FROM scores)
+"""
+
+    first, last = W + metrics("max"), W + metrics("min")
+    return (
+        first + "SELECT * FROM metrics",
+        first + "SELECT * FROM scores",
+        first + "SELECT customer_id, r_score, f_score, m_score, segment FROM segs",
+        first + f"""SELECT segment, count(*) AS customer_count,
+  {mean_sql("monetary_value")} AS avg_lifetime_value,
+  round(sum(monetary_value), 2) AS total_segment_value
+FROM segs GROUP BY segment ORDER BY total_segment_value DESC, segment""",
+        first + """SELECT segment, count(*) AS customer_count FROM segs GROUP BY segment
+ORDER BY customer_count DESC, segment""",
+        last + "SELECT customer_id, recency_days, r_score, f_score, m_score, segment FROM segs",
+        first + """SELECT c.customer_id, c.customer_segment, c.total_purchases, c.lifetime_value,
+  c.last_purchase, s.r_score, s.f_score, s.m_score, s.segment AS rfm_segment
+FROM cust c LEFT JOIN segs s ON c.customer_id = s.customer_id""",
+    )
+
+
+(RFM_METRICS_SQL, RFM_SCORES_SQL, RFM_SEGMENTS_SQL, RFM_SUMMARY_SQL, SEGMENT_COUNTS_SQL,
+ RFM_SEGMENTS_LAST_PURCHASE_SQL, CUSTOMER_PROFILE_SQL) = _reference_sql()

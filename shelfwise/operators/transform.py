@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import calendar_columns, parse_date, parse_datetime
-from shelfwise.functions.money import MONEY, money, pct
+from shelfwise.functions.money import MONEY, hundred, money, pct
 from shelfwise.operators.dedup import first_per_key
 from shelfwise.sources.raw import ORDER_COLUMNS, strip_order
 
@@ -77,7 +77,7 @@ def price_columns(price: str = "unit_price", quantity: str = "quantity",
                   tax_rate: Decimal = TAX_RATE) -> dict[str, object]:
     """Exact amounts from price, quantity and discount; each step rounds to cents."""
     gross = money(F.col(price) * F.col(quantity))
-    discount = money(gross * F.col(discount_pct) / F.lit(100).cast("decimal(3,0)"))
+    discount = money(gross * F.col(discount_pct) / hundred())
     net = (gross - discount).cast(MONEY)
     tax = money(net * F.lit(tax_rate))
     total = (net + tax).cast(MONEY)
@@ -200,3 +200,112 @@ def fact_sales(purchases: DataFrame, customers: DataFrame, products: DataFrame,
         .join(shops, "store_id", "left")
         .select(*FACT_COLUMNS)
     )
+
+
+# Reference SQL (DuckDB) for tests: the loaded tables as common table
+# expressions over the raw tables ``purchases``, ``customers``, ``products``
+# and ``stores``. ``row_number() OVER ()`` numbers rows in file order.
+# Queries append their own SELECT after ``LOADED_TABLES_SQL``.
+
+def _first_rows_sql(table: str, key: str) -> str:
+    return (f"(SELECT * EXCLUDE (_ord) FROM (SELECT *, row_number() OVER () AS _ord FROM {table}) "
+            f"WHERE {key} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY _ord) = 1)")
+
+
+DATE_SQL = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            "THEN try_strptime({c}, '%Y-%m-%d')::DATE END")
+
+LOADED_TABLES_SQL = f"""
+WITH
+dedup AS (
+  SELECT * EXCLUDE (_ord) FROM (SELECT *, row_number() OVER () AS _ord FROM purchases)
+  WHERE transaction_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY _ord) = 1),
+prod AS {_first_rows_sql("products", "product_id")},
+cust0 AS {_first_rows_sql("customers", "customer_id")},
+shop AS {_first_rows_sql("stores", "store_id")},
+tx0 AS (
+  SELECT d.*, {DATE_SQL.format(c="d.transaction_date")} AS _date, prod.cost_price AS _cost,
+         prod.category AS _category, prod.subcategory AS _subcategory, prod.brand AS _brand
+  FROM dedup d LEFT JOIN prod ON d.product_id = prod.product_id),
+tx1 AS (
+  SELECT *, (_cost * quantity)::DECIMAL(18,2) AS _cost_total,
+         (net_amount - (_cost * quantity))::DECIMAL(18,2) AS _profit FROM tx0),
+tx AS (
+  SELECT transaction_id, _date AS transaction_date, transaction_time, customer_id, product_id,
+    store_id, quantity, unit_price, gross_amount, discount_percentage, discount_amount,
+    net_amount, tax_amount, total_amount, payment_method,
+    CASE WHEN _date IS NOT NULL AND
+              regexp_full_match(transaction_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+         THEN _date + transaction_time::TIME END AS transaction_datetime,
+    year(_date)::INT AS year, month(_date)::INT AS month, quarter(_date)::INT AS quarter,
+    dayname(_date) AS day_of_week, weekofyear(_date)::INT AS week_of_year,
+    _cost AS cost_price, _cost_total AS cost_total, _profit AS profit,
+    CASE WHEN net_amount <> 0 THEN
+      (sign(_profit) * sign(net_amount) * ((2 * abs((_profit * 100)::HUGEINT) * 10000
+        + abs((net_amount * 100)::HUGEINT)) // (2 * abs((net_amount * 100)::HUGEINT)))
+      )::DECIMAL(38,0) / 100 END::DECIMAL(18,2) AS profit_margin,
+    _category, _subcategory, _brand
+  FROM tx1),
+lifetime AS (
+  SELECT customer_id, count(*) AS total_purchases, sum(total_amount)::DECIMAL(18,2) AS lifetime_value,
+         min(transaction_date) AS first_purchase, max(transaction_date) AS last_purchase,
+         (max(transaction_date) - min(transaction_date))::INT AS customer_tenure_days
+  FROM tx WHERE customer_id IS NOT NULL GROUP BY customer_id),
+cust AS (
+  SELECT c.customer_id, customer_name, email, phone, address, city, state, zip_code,
+    {DATE_SQL.format(c="c.registration_date")} AS registration_date, customer_segment,
+    coalesce(l.total_purchases, 0) AS total_purchases,
+    coalesce(l.lifetime_value, 0)::DECIMAL(18,2) AS lifetime_value,
+    l.first_purchase, l.last_purchase, l.customer_tenure_days
+  FROM cust0 c LEFT JOIN lifetime l ON c.customer_id = l.customer_id),
+fact AS (
+  SELECT t.transaction_date, t.year, t.month, t.quarter, t.day_of_week, t.customer_id,
+    c.customer_segment, c.city AS customer_city, c.state AS customer_state, t.product_id,
+    t._category AS category, t._subcategory AS subcategory, t._brand AS brand, t.store_id,
+    s.region, s.city AS store_city, t.quantity, t.gross_amount, t.discount_amount,
+    t.net_amount, t.tax_amount, t.total_amount, t.profit, t.profit_margin, t.payment_method
+  FROM tx t LEFT JOIN cust0 c ON t.customer_id = c.customer_id
+            LEFT JOIN shop s ON t.store_id = s.store_id)
+"""
+
+CLEAN_TRANSACTIONS_SQL = LOADED_TABLES_SQL + "SELECT * EXCLUDE (_category, _subcategory, _brand) FROM tx"
+FACT_SALES_SQL = LOADED_TABLES_SQL + "SELECT * FROM fact"
+ENRICH_CUSTOMERS_SQL = LOADED_TABLES_SQL + "SELECT * FROM cust"
+CUSTOMER_LIFETIME_SQL = LOADED_TABLES_SQL + "SELECT * FROM lifetime"
+ADD_PROFIT_SQL = LOADED_TABLES_SQL + (
+    "SELECT transaction_id, product_id, quantity, net_amount, cost_price, cost_total, profit, "
+    "profit_margin FROM tx")
+DEDUPLICATE_PURCHASES_SQL = """
+SELECT * EXCLUDE (_ord) FROM (SELECT *, row_number() OVER () AS _ord FROM purchases)
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY _ord) = 1
+"""
+LOOKUP_PRICE_SQL = f"""
+SELECT p.transaction_id, p.product_id, p.quantity, p.unit_price AS charged_price,
+       d.unit_price AS list_price
+FROM purchases p LEFT JOIN {_first_rows_sql("products", "product_id")} d
+  ON p.product_id = d.product_id
+"""
+PRICE_LINES_SQL = """
+WITH g AS (SELECT *, round(unit_price * quantity, 2)::DECIMAL(18,2) AS g FROM purchases),
+d AS (SELECT *, round((g * discount_percentage) * 0.01, 2)::DECIMAL(18,2) AS d FROM g),
+n AS (SELECT *, (g - d)::DECIMAL(18,2) AS n FROM d),
+t AS (SELECT *, round(n * 0.08, 2)::DECIMAL(18,2) AS t FROM n)
+SELECT transaction_id, g AS gross_amount, d AS discount_amount, n AS net_amount,
+       t AS tax_amount, (n + t)::DECIMAL(18,2) AS total_amount,
+       (g = gross_amount AND d = discount_amount AND n = net_amount AND t = tax_amount
+        AND (n + t) = total_amount) AS amounts_match
+FROM t
+"""
+ADD_CALENDAR_SQL = f"""
+WITH p AS (SELECT transaction_id, transaction_time,
+                  {DATE_SQL.format(c="transaction_date")} AS sale_date FROM purchases)
+SELECT transaction_id, sale_date,
+  CASE WHEN sale_date IS NOT NULL AND
+            regexp_full_match(transaction_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+       THEN sale_date + transaction_time::TIME END AS transaction_datetime,
+  year(sale_date)::INT AS year, month(sale_date)::INT AS month,
+  quarter(sale_date)::INT AS quarter, dayname(sale_date) AS day_of_week,
+  weekofyear(sale_date)::INT AS week_of_year
+FROM p
+"""
