@@ -265,3 +265,55 @@ def relationship_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_ingest_check(spark: SparkSession, folder: str) -> DataFrame:
     return Q.raw_ingest_check(load_raw(spark, folder).as_dict())
+
+
+# Jobs that write. Output goes to a new folder under the session's
+# checkpoint folder (shared storage); the returned DataFrame reads what was
+# written.
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.plans.checkpoints import scratch_folder
+    from shelfwise.plans.etl import build_warehouse as build
+
+    return build(load_raw(spark, folder), scratch_folder(spark, "warehouse"), strict=False).counts
+
+
+def export_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.plans.bundle import export_bundle as bundle
+    from shelfwise.plans.checkpoints import scratch_folder
+
+    return bundle(_wh(spark, folder), scratch_folder(spark, "bundle"))
+
+
+def clustered_fact_write(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.plans.checkpoints import scratch_folder
+    from shelfwise.sources.warehouse import write_clustered
+
+    path = scratch_folder(spark, "fact")
+    write_clustered(_wh(spark, folder).fact_sales, path)
+    return spark.read.parquet(path).select(
+        "transaction_date", "year", "category", "region", "customer_id", "product_id",
+        "store_id", "total_amount", "profit")
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.plans.checkpoints import scratch_folder
+    from shelfwise.sources.csv import round_trip
+
+    raw = load_raw(spark, folder)
+    tables = {t: strip_order(df) for t, df in
+              [("customers", raw.customers), ("products", raw.products),
+               ("stores", raw.stores), ("purchases", raw.purchases)]}
+    return round_trip(tables, scratch_folder(spark, "csv"))
+
+
+def analytics_report(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.plans.report import analytics_report as report
+
+    return report(_wh(spark, folder))
+
+
+def chart_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.plans.report import chart_datasets as charts
+
+    return charts(_wh(spark, folder))

@@ -62,22 +62,15 @@ def read_raw_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A raw table stored as headered CSV, parsed with its fixed schema.
 
-    Embedded quotes are doubled, as spreadsheet tools write them, and the
-    header must name the schema's columns. ``multiLine`` lets quoted values
-    hold line breaks and tabs exactly.
+    Fails when the header lacks a column of the schema.
     """
+    from shelfwise.sources.csv import header_of, read_csv
+
     schema = RAW_SCHEMAS[table]
-    header = spark.read.option("header", True).option("multiLine", True).csv(path).columns
-    missing = [f.name for f in schema.fields if f.name not in header]
+    missing = [f.name for f in schema.fields if f.name not in header_of(spark, path)]
     if missing:
         raise SchemaMismatch(f"{table}: missing column(s) {', '.join(missing)}")
-    df = (
-        spark.read.schema(schema)
-        .options(header=True, escape='"', multiLine=True, nullValue=None,
-                 emptyValue="", enforceSchema=False, mode="FAILFAST")
-        .csv(path)
-    )
-    return with_file_order_csv(df)
+    return with_file_order_csv(read_csv(spark, path, schema))
 
 
 def with_file_order_csv(df: DataFrame) -> DataFrame:
