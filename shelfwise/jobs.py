@@ -310,10 +310,110 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def analytics_report(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.plans.report import analytics_report as report
 
-    return report(_wh(spark, folder))
+    return report(_wh(spark, folder).materialized())
 
 
 def chart_datasets(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.plans.report import chart_datasets as charts
 
-    return charts(_wh(spark, folder))
+    return charts(_wh(spark, folder).materialized())
+
+
+# Approximate, one-pass answers
+
+def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.approx import approx_monthly_customers as run
+
+    return run(_wh(spark, folder).transactions)
+
+
+def approx_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.approx import approx_amount_percentiles as run
+
+    return run(_wh(spark, folder).fact_sales)
+
+
+def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.approx import approx_rfm_scores as run
+
+    return run(R.rfm_metrics(_wh(spark, folder).transactions))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.approx import approx_top_products as run
+
+    return run(_wh(spark, folder).transactions)
+
+
+# Sampling and synthetic tables
+
+def popularity_weights(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.sampling import popularity_weights as weights
+
+    return weights(load_raw(spark, folder).customers, "customer_id", "pareto", 2.0, seed=42)
+
+
+def product_popularity_weights(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.sampling import popularity_weights as weights
+
+    return weights(load_raw(spark, folder).products, "product_id", "zipf", 1.5, seed=42)
+
+
+def sample_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.sampling import file_positions
+    from shelfwise.operators.sampling import sample_foreign_key as sample
+
+    raw = load_raw(spark, folder)
+    facts = file_positions(raw.purchases.select("_file", "_row")).select("row_number")
+    stock = T.dimension(raw.products, "product_id", ["stock_quantity"])
+    return sample(facts, "row_number", stock, "product_id", "stock_quantity", seed=42,
+                  salt="product", out="sampled_product_id").select(
+        "row_number", "sampled_product_id")
+
+
+def seasonal_thinning(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.sampling import seasonal_thinning as thin
+
+    return thin(_wh(spark, folder).transactions).select("transaction_id", "transaction_date")
+
+
+def _check_stand_in(spark: SparkSession, folder: str, table: str) -> None:
+    from shelfwise.sources.raw import read_raw_parquet
+
+    read_raw_parquet(spark, f"{folder}/{table}.parquet", table)
+
+
+def synth_customers(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.synth import synth_customers as synth
+
+    _check_stand_in(spark, folder, "customers")
+    return synth(spark)
+
+
+def synth_products(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.synth import synth_products as synth
+
+    _check_stand_in(spark, folder, "products")
+    return synth(spark)
+
+
+def synth_stores(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.synth import synth_stores as synth
+
+    _check_stand_in(spark, folder, "stores")
+    return synth(spark)
+
+
+def synth_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.synth import synth_transactions as synth
+
+    raw = load_raw(spark, folder)
+    return synth(spark, raw.customers, raw.products, raw.stores)
+
+
+def generate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.synth import generate_raw_tables as generate
+    from shelfwise.plans.checkpoints import scratch_folder
+
+    _check_stand_in(spark, folder, "purchases")
+    return generate(spark, scratch_folder(spark, "generated"))

@@ -3,8 +3,9 @@
 ``ntile`` over an unpartitioned window sorts every row in one task. Here
 the rows are range-partitioned on the full ordering (ties broken by the
 key, so partitions split cleanly), sorted within each partition and written
-to the checkpoint folder, which freezes the sampled range bounds. Each
-partition is counted, the running offsets (one number per partition) come
+to the checkpoint folder as Parquet together with each row's partition id
+and position, which freezes the sampled range bounds. Each partition is
+counted from the written copy, the running offsets (one number per partition) come
 back to the driver, and a row's global rank is its partition's offset plus
 its position inside the partition. The tile follows from the rank:
 
@@ -21,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.plans.checkpoints import checkpoint_root
+from shelfwise.plans.checkpoints import write_intermediate
 
 
 def tile_of_rank(rank: Column, n: int, k: int) -> Column:
@@ -39,14 +40,13 @@ def global_rank(df: DataFrame, order: Sequence[Column], partitions: int | None =
                 name: str = "_rank") -> tuple[DataFrame, int]:
     """``df`` with a 0-based rank in ``order`` (which must be a total order), and the row count."""
     spark = df.sparkSession
-    checkpoint_root(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    frozen = ranged.checkpoint(eager=True)
     pid = F.spark_partition_id()
     pos = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    placed = frozen.withColumns({"_pid": pid, "_pos": pos})
+    placed = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order) \
+        .withColumns({"_pid": pid, "_pos": pos})
+    placed = write_intermediate(placed, "ranked")
     counts = dict(placed.groupBy("_pid").count().collect())
     offsets, running = [], 0
     for p in range(max(counts, default=-1) + 1):

@@ -57,8 +57,13 @@ def dimension(master: DataFrame, key: str, columns: Sequence[str] | None = None)
     ``columns`` prunes the output (the key is always kept) so a join reads
     and shuffles only what it needs.
     """
-    cols = [key] + [c for c in (columns or master.columns) if c != key and c not in ORDER_COLUMNS]
-    slim = master.filter(F.col(key).isNotNull()).select(*cols, *ORDER_COLUMNS)
+    wanted = master.columns if columns is None else columns
+    cols = [key] + [c for c in wanted if c != key and c not in ORDER_COLUMNS]
+    present = [c for c in ORDER_COLUMNS if c in master.columns]
+    slim = master.filter(F.col(key).isNotNull()).select(*cols, *present)
+    if len(present) < len(ORDER_COLUMNS):
+        # A table without arrival order (a generated one): the lowest row wins.
+        return first_per_key(slim.select(*cols), [key], cols[1:] or [key])
     return strip_order(first_per_key(slim, [key]))
 
 

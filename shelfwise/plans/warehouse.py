@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import transform as T
+from shelfwise.plans.checkpoints import write_intermediate
 from shelfwise.sources.raw import RawTables, load_raw
 
 
@@ -45,6 +46,17 @@ class Warehouse:
         return T.fact_sales(self.raw.purchases, self.raw.customers, self.raw.products,
                             self.raw.stores)
 
+    def materialized(self) -> "Warehouse":
+        """A copy whose loaded tables are written once to the checkpoint folder.
+
+        Jobs that run many queries over the same tables (the report, the
+        chart data) use it so cleaning and joins run once, not per query.
+        """
+        frozen = Warehouse(self.raw)
+        for name in ("transactions", "fact_sales", "customers", "products"):
+            frozen.__dict__[name] = write_intermediate(getattr(self, name), name)
+        return frozen
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "transactions": self.transactions,
