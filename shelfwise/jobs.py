@@ -417,3 +417,40 @@ def generate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
     _check_stand_in(spark, folder, "purchases")
     return generate(spark, scratch_folder(spark, "generated"))
+
+
+# Streaming
+
+def _feed_glob(folder: str) -> str:
+    # A stream source must be a folder or a glob; this glob matches exactly the feed file.
+    return f"{folder}/purchases.parq[u]et"
+
+
+def stream_ingest_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.plans.checkpoints import scratch_folder
+    from shelfwise.streaming.ingest import read_ingested, start_ingest
+
+    base = scratch_folder(spark, "ingest")
+    products = load_raw(spark, folder).products
+    start_ingest(spark, _feed_glob(folder), products, f"{base}/transactions",
+                 f"{base}/_checkpoint").awaitTermination()
+    return read_ingested(spark, f"{base}/transactions").select(
+        "transaction_id", "transaction_date", "customer_id", "product_id", "store_id", "quantity",
+        "total_amount", "payment_method", "transaction_datetime", "year", "month", "profit",
+        "profit_margin")
+
+
+def stream_daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.plans.checkpoints import scratch_folder
+    from shelfwise.streaming.daily_revenue import (
+        read_daily_store_revenue, start_daily_store_revenue,
+    )
+    from shelfwise.streaming.ingest import start_ingest
+
+    base = scratch_folder(spark, "daily")
+    products = load_raw(spark, folder).products
+    start_ingest(spark, _feed_glob(folder), products, f"{base}/transactions",
+                 f"{base}/_ingest_checkpoint").awaitTermination()
+    start_daily_store_revenue(spark, f"{base}/transactions", f"{base}/daily",
+                              f"{base}/_daily_checkpoint").awaitTermination()
+    return read_daily_store_revenue(spark, f"{base}/daily")

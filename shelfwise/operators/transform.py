@@ -121,12 +121,10 @@ def deduplicate_purchases(purchases: DataFrame, keys: Sequence[str] = ("transact
     return first_per_key(purchases, keys, order_by)
 
 
-def _loaded_lines(purchases: DataFrame, products: DataFrame,
-                  product_columns: Sequence[str] = ()) -> DataFrame:
-    """Deduplicated lines with parsed dates, calendar, cost, profit and any extra
-    product attributes, all from one join to the product master."""
-    lines = deduplicate_purchases(purchases.filter(F.col("transaction_id").isNotNull()))
-    lines = strip_order(lines)
+def enrich_lines(lines: DataFrame, products: DataFrame,
+                 product_columns: Sequence[str] = ()) -> DataFrame:
+    """Deduplicated sale lines with parsed dates, calendar, cost, profit and any
+    extra product attributes, all from one join to the product master."""
     lines = lines.withColumn("transaction_date", parse_date("transaction_date"))
     lines = lines.withColumns({
         "transaction_datetime": parse_datetime("transaction_date", "transaction_time"),
@@ -141,6 +139,12 @@ def _loaded_lines(purchases: DataFrame, products: DataFrame,
     return lines.withColumn("profit_margin", pct(F.col("profit"), F.col("net_amount")))
 
 
+def _loaded_lines(purchases: DataFrame, products: DataFrame,
+                  product_columns: Sequence[str] = ()) -> DataFrame:
+    lines = deduplicate_purchases(purchases.filter(F.col("transaction_id").isNotNull()))
+    return enrich_lines(strip_order(lines), products, product_columns)
+
+
 def clean_transactions(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """The loaded transactions table: one row per distinct non-null transaction_id."""
     return _loaded_lines(purchases, products).select(*CLEAN_COLUMNS)
