@@ -454,3 +454,24 @@ def stream_daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
     start_daily_store_revenue(spark, f"{base}/transactions", f"{base}/daily",
                               f"{base}/_daily_checkpoint").awaitTermination()
     return read_daily_store_revenue(spark, f"{base}/daily")
+
+
+# Models
+
+def rfm_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.models import rfm_kmeans_clusters as clusters
+
+    return clusters(R.rfm_metrics(_wh(spark, folder).transactions))
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.models import monthly_revenue_forecast as forecast
+
+    return forecast(_wh(spark, folder).fact_sales)
+
+
+def repeat_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfwise.operators.models import repeat_purchase_propensity as propensity
+
+    wh = _wh(spark, folder)
+    return propensity(wh.transactions, wh.customers)
