@@ -62,19 +62,27 @@ def popularity_weights(dim: DataFrame, key: str, law: str = "pareto", shape: flo
     raw = (pareto_draw(uniform(seed, "pareto", F.col("id")), shape) if law == "pareto"
            else zipf_draw(seed, "zipf", F.col("id"), shape))
     drawn = ids.withColumn("raw", raw)
-    total = drawn.agg(F.sum("raw")).first()[0] or 0.0
-    return drawn.withColumn("weight", F.col("raw") / F.lit(total if total else 1.0))
+    # An exact decimal sum does not depend on the order rows are added in,
+    # so the weights are bit-identical at any partitioning.
+    total = drawn.agg(F.try_sum(F.col("raw").cast("decimal(38,10)"))).first()[0]
+    total = float(total) if total else 1.0
+    return drawn.withColumn("weight", F.col("raw") / F.lit(total))
 
 
-def cumulative_intervals(dim: DataFrame, key: str, weight: str) -> tuple[DataFrame, int]:
+# Hash buckets that lay the weighted keys out on the line. A fixed number,
+# not the session's shuffle partitions, so the layout (and every draw) is
+# the same under any configuration.
+INTERVAL_BUCKETS = 1024
+
+
+def cumulative_intervals(dim: DataFrame, key: str, weight: str,
+                         buckets: int = INTERVAL_BUCKETS) -> tuple[DataFrame, int]:
     """Each positive integer weight as an interval [lo, hi) of a line of total length W.
 
     Rows are bucketed by a hash of the key; bucket totals (one number per
     bucket) give each bucket's offset, and a running sum inside each bucket
     gives the interval. Returns the intervals and W.
     """
-    spark = dim.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     positive = dim.select(F.col(key).alias("_key"), F.col(weight).cast("long").alias("_w")) \
         .filter(F.col("_key").isNotNull() & (F.col("_w") > 0)) \
         .withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)).cast("int"))
