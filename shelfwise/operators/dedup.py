@@ -1,17 +1,21 @@
 """Keep the first row per key.
 
-The rule is an aggregation, not a window: ``min_by`` over the arrival order
-is combined map-side, so each task sends at most one row per key to the
-shuffle. A hot key (the null id, a resent batch) therefore costs no more than
-any other key, where a ``row_number`` window would pull all its rows into one
-task.
+With arrival order (file name, row index), which is unique per row, the
+rule is ``row_number() == 1`` over a window partitioned by the key. Spark
+plans it with a partial group limit in every scan task before the shuffle,
+so each task sends at most one row per key (a hot key costs one row per
+task, not all its rows), and column pruning passes through the window, so
+the scan reads only the columns the query needs.
+
+With any other ordering, which may tie, ``min_by`` over the whole row picks
+exactly one row per key, combined map-side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.sources.raw import ORDER_COLUMNS
@@ -28,6 +32,8 @@ def first_per_key(
     order; the order columns survive so later steps can still use them.
     """
     keys = list(keys)
+    if list(order_by) == list(ORDER_COLUMNS) and all(c in df.columns for c in ORDER_COLUMNS):
+        return _first_arrivals(df, keys)
     order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
     rest = [c for c in df.columns if c not in keys]
     if not rest:
@@ -36,6 +42,13 @@ def first_per_key(
     return picked.select(*keys, "_first.*").select(*df.columns)
 
 
+def _first_arrivals(df: DataFrame, keys: list[str]) -> DataFrame:
+    arrival = Window.partitionBy(*keys).orderBy(*ORDER_COLUMNS)
+    return df.withColumn("_arrival", F.row_number().over(arrival)).filter(
+        F.col("_arrival") == 1).drop("_arrival")
+
+
 def distinct_key_count(key: str) -> Column:
     """Aggregate: distinct values of ``key`` with null counting as one value."""
-    return F.count_distinct(key) + F.coalesce(F.max(F.col(key).isNull().cast("long")), F.lit(0).cast("long"))
+    return F.count_distinct(key) + F.coalesce(F.max(F.col(key).isNull().cast("long")),
+                                              F.lit(0).cast("long"))
