@@ -39,10 +39,15 @@ def _data_columns(df: DataFrame) -> list[str]:
 
 
 def null_cells(df: DataFrame):
-    """Aggregate: null cells over all data columns of ``df``."""
+    """Aggregate: null cells over all data columns of ``df`` (NaN counts as missing
+    in floating-point columns)."""
+    types = dict(df.dtypes)
     total = F.lit(0).cast("long")
     for c in _data_columns(df):
-        total = total + F.count_if(F.col(c).isNull())
+        missing = F.col(c).isNull()
+        if types[c] in ("double", "float"):
+            missing = missing | F.isnan(c)
+        total = total + F.count_if(missing)
     return total
 
 

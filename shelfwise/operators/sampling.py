@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.draws import uniform
+from shelfwise.functions.draws import uniform, uniform_int, weighted_choice
 
 LAWS = ("pareto", "zipf")
 # Hashed attempts of the Zipf rejection sampler; each is accepted with
@@ -23,6 +23,25 @@ def format_key(number: Column, prefix: str, width: int) -> Column:
     return F.format_string(f"{prefix}%0{width}d", number.cast("long"))
 
 
+def format_keys(df: DataFrame, column: str, prefix: str, width: int) -> DataFrame:
+    """Replace a 1-based number column by its formatted key (``CUST000042``)."""
+    return df.withColumn(column, format_key(F.col(column), prefix, width))
+
+
+def assign_weighted(df: DataFrame, key: str, column: str, choices, weights, seed: int = 42,
+                    salt: str | None = None) -> DataFrame:
+    """Add ``column``: one of ``choices`` per row, with probability proportional to
+    ``weights``, drawn from a hash of (seed, salt, key)."""
+    return df.withColumn(column, weighted_choice(seed, salt or column, list(choices),
+                                                 list(weights), F.col(key)))
+
+
+def assign_uniform(df: DataFrame, key: str, column: str, low: int, high: int, seed: int = 42,
+                   salt: str | None = None) -> DataFrame:
+    """Add ``column``: an integer uniform on [low, high), drawn from a hash of the key."""
+    return df.withColumn(column, uniform_int(seed, salt or column, low, high, F.col(key)))
+
+
 def pareto_draw(u: Column, shape: float) -> Column:
     """Pareto(shape) with minimum 1 by inversion: P(X > t) = t^-shape."""
     return F.pow(F.lit(1.0) - u, F.lit(-1.0 / shape))

@@ -103,6 +103,16 @@ def price_lines(purchases: DataFrame, tax_rate: Decimal = TAX_RATE) -> DataFrame
     return recomputed.select("transaction_id", *names, agree.alias("amounts_match"))
 
 
+def add_timestamp(df: DataFrame, date: str = "transaction_date",
+                  time: str = "transaction_time") -> DataFrame:
+    """Add ``transaction_datetime``: the sale date (text or date) joined with its time.
+
+    Null when either part is missing or invalid.
+    """
+    day = F.col(date) if dict(df.dtypes)[date] == "date" else parse_date(date)
+    return df.withColumn("transaction_datetime", parse_datetime(day, time))
+
+
 def add_calendar(purchases: DataFrame) -> DataFrame:
     """Every purchase row with its parsed sale date, timestamp and calendar columns."""
     dated = purchases.select(

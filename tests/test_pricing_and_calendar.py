@@ -95,3 +95,12 @@ def test_empty_input_gives_empty_groups_and_null_sums(spark):
     assert prof.unique_customers == 0 and prof.total_revenue is None
     assert quality.duplicate_count(empty).first().rows_before == 0
     assert analytics.overall_performance(tx).first().total_revenue is None
+
+
+def test_add_timestamp_on_text_or_parsed_dates(spark):
+    rows = [sale("A", date="2023-03-04", time="07:08:09"), sale("B", date="2023-03-04", time=None)]
+    df = raw_frame(spark, "purchases", rows)
+    out = {r.transaction_id: r.transaction_datetime for r in T.add_timestamp(df).collect()}
+    assert str(out["A"]) == "2023-03-04 07:08:09" and out["B"] is None
+    parsed = df.withColumn("transaction_date", parse_date("transaction_date"))
+    assert T.add_timestamp(parsed).filter("transaction_datetime IS NOT NULL").count() == 1

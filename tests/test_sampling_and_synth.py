@@ -129,3 +129,22 @@ def test_sample_over_sample_tables(spark):
     raw = load_raw(spark, data_dir("sf0.001"))
     facts = S.file_positions(raw.purchases.select("_file", "_row"))
     assert facts.agg(F.min("row_number"), F.max("row_number")).first() == (1, raw.purchases.count())
+
+
+def test_dataframe_level_draws(spark):
+    df = spark.range(1, 20001).withColumnRenamed("id", "n")
+    out = S.assign_weighted(df, "n", "tier", ["a", "b"], [1, 3], seed=1)
+    out = S.assign_uniform(out, "n", "size", 5, 10, seed=1)
+    out = S.format_keys(out, "n", "K", 5)
+    share_b = out.filter(F.col("tier") == "b").count() / 20000
+    assert abs(share_b - 0.75) < 0.02
+    sizes = out.agg(F.min("size"), F.max("size")).first()
+    assert (sizes[0], sizes[1]) == (5, 9)
+    assert out.filter(~F.col("n").rlike("^K[0-9]{5}$")).count() == 0
+
+
+def test_missing_values_counts_nan_in_float_columns(spark):
+    from shelfwise.operators.quality import null_cells
+
+    df = spark.createDataFrame([(1.0, "a"), (float("nan"), None), (None, "c")], "x double, y string")
+    assert df.agg(null_cells(df)).first()[0] == 3
