@@ -165,14 +165,14 @@ def seasonal_thinning(df: DataFrame, date: str = "transaction_date", key: str =
 def file_positions(df: DataFrame, name: str = "row_number") -> DataFrame:
     """Add the 1-based position of each raw row in arrival order (files by name).
 
-    Rows per file are counted (one number per file), so positions need no sort.
+    Rows per file are counted (one row per file), turned into running
+    offsets over the file names, and joined back; no row is sorted.
     """
-    counts = sorted(df.groupBy("_file").count().collect())
-    offsets, running = {}, 0
-    for f, c in counts:
-        offsets[f] = running
-        running += c
-    if not offsets:
-        return df.withColumn(name, F.lit(None).cast("long"))
-    base = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])[F.col("_file")]
-    return df.withColumn(name, (base + F.col("_row") + 1).cast("long"))
+    per_file = df.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_file.select(
+        "_file",
+        (F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_offset"))
+    return df.join(offsets, "_file").withColumn(
+        name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_row") + 1).cast("long")
+    ).drop("_offset")

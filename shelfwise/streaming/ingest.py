@@ -6,6 +6,10 @@ exactly as the batch load does and writes them to the sink under their
 batch number. The sink itself is the memory of seen ids, so a restart
 needs nothing else: Spark's checkpoint records which input was consumed,
 and a replayed batch overwrites only its own partition with identical rows.
+
+The check against earlier batches broadcasts the batch's ids (when the
+batch is counted small) to a scan of the sink's id column, so the sink is
+read column-pruned and never shuffled.
 """
 
 from __future__ import annotations
@@ -39,6 +43,15 @@ def _loaded_ids(spark: SparkSession, sink: str, before_batch: int) -> DataFrame
     return table.filter(F.col(BATCH_COLUMN) < before_batch).select("transaction_id")
 
 
+# Micro-batches up to this many rows broadcast their ids to the sink scan.
+BROADCAST_BATCH_ROWS = 2_000_000
+
+
+def _is_small(batch: DataFrame) -> bool:
+    """Whether a micro-batch is small enough to broadcast its ids (counted, not guessed)."""
+    return batch.limit(BROADCAST_BATCH_ROWS + 1).count() <= BROADCAST_BATCH_ROWS
+
+
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     """Replace partition ``_batch=batch_id`` of ``sink`` with ``df`` (idempotent on replay)."""
     df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite") \
@@ -48,10 +61,27 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
 def ingest_batch(batch: DataFrame, batch_id: int, products: DataFrame, sink: str) -> None:
     """Load one micro-batch: first row per new id, enriched, into the sink."""
     spark = batch.sparkSession
+    batch = batch.persist()
+    try:
+        _ingest(spark, batch, batch_id, products, sink)
+    finally:
+        batch.unpersist()
+
+
+def _ingest(spark: SparkSession, batch: DataFrame, batch_id: int, products: DataFrame,
+            sink: str) -> None:
     firsts = strip_order(first_per_key(batch.filter(F.col("transaction_id").isNotNull()),
                                        ["transaction_id"]))
-    seen = _loaded_ids(spark, sink, batch_id)
-    fresh = firsts if seen is None else firsts.join(seen, "transaction_id", "left_anti")
+    loaded = _loaded_ids(spark, sink, batch_id)
+    if loaded is None:
+        fresh = firsts
+    else:
+        # The batch's ids are the small side: find which of them the sink already
+        # holds by scanning only the sink's id column against them, then drop those.
+        batch_ids = firsts.select("transaction_id")
+        seen = loaded.join(F.broadcast(batch_ids), "transaction_id", "left_semi") \
+            if _is_small(batch) else loaded.join(batch_ids, "transaction_id", "left_semi")
+        fresh = firsts.join(seen, "transaction_id", "left_anti")
     write_batch(enrich_lines(fresh, products).select(*CLEAN_COLUMNS), sink, batch_id)
 
 
