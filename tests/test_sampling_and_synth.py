@@ -148,3 +148,23 @@ def test_missing_values_counts_nan_in_float_columns(spark):
 
     df = spark.createDataFrame([(1.0, "a"), (float("nan"), None), (None, "c")], "x double, y string")
     assert df.agg(null_cells(df)).first()[0] == 3
+
+
+def test_generated_files_are_identical_at_any_partitioning(spark):
+    import glob
+    import hashlib
+    import tempfile
+
+    digests = []
+    for n in ("3", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+            counts = dict(G.generate_raw_tables(spark, root, customers=300, products=40,
+                                                stores=6, attempts=3000).collect())
+            assert counts["customers"] == 300 and counts["stores"] == 6
+            files = sorted(glob.glob(f"{root}/*/part-*.csv"))
+            digests.append(hashlib.sha256(b"".join(open(f, "rb").read() for f in files)).hexdigest())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert digests[0] == digests[1]
