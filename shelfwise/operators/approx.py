@@ -93,3 +93,16 @@ def approx_top_products(tx: DataFrame, n: int = 10) -> DataFrame:
     return tx.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("est_count")).orderBy(
         F.desc("est_count"), F.asc("product_id")).limit(n)
+
+
+def _reference_sql() -> str:
+    from shelfwise.operators.transform import LOADED_TABLES_SQL
+
+    return LOADED_TABLES_SQL + (
+        "SELECT product_id, count(*) AS est_count FROM tx WHERE product_id IS NOT NULL "
+        "GROUP BY product_id ORDER BY est_count DESC, product_id LIMIT 10")
+
+
+# Reference SQL (DuckDB) for tests: the counts are exact, so the list is the
+# exact top ten.
+APPROX_TOP_PRODUCTS_SQL = _reference_sql()

@@ -40,3 +40,23 @@ def export_bundle(wh: Warehouse, root: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def _reference_sql() -> str:
+    from shelfwise.operators import exports as X
+
+    sources = {
+        "customers": X.EXPORT_CUSTOMERS_SQL, "products": X.EXPORT_PRODUCTS_SQL,
+        "stores": X.EXPORT_STORES_SQL, "transactions": X.EXPORT_TRANSACTIONS_SQL,
+        "monthly_summary": X.MONTHLY_SUMMARY_SQL,
+        "category_performance": X.SUBCATEGORY_PERFORMANCE_SQL,
+        "regional_performance": X.STORE_PERFORMANCE_SQL, "kpi_summary": X.KPI_SUMMARY_SQL,
+        "date_dimension": X.DATE_DIMENSION_SQL,
+    }
+    parts = [f"SELECT '{name}' AS extract_name, count(*) AS row_count FROM ({sql})"
+             for name, sql in sources.items()]
+    return "\nUNION ALL ".join(parts)
+
+
+# Reference SQL (DuckDB) for tests: the row count of each extract.
+EXPORT_BUNDLE_SQL = _reference_sql()

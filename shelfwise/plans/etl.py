@@ -49,3 +49,14 @@ def build_warehouse(raw: RawTables, root: str, strict: bool = True) -> BuildResu
     written = read_warehouse(spark, root)
     kept = spark.read.parquet(f"{root.rstrip('/')}/runs/{run_id}/ingest_report")
     return BuildResult(report=kept, counts=Q.table_counts(written), run_id=run_id)
+
+
+def _reference_sql() -> str:
+    from shelfwise.operators.quality import TABLE_COUNTS_SQL
+
+    return TABLE_COUNTS_SQL
+
+
+# Reference SQL (DuckDB) for tests: a non-strict build writes the five tables
+# with these row counts.
+BUILD_WAREHOUSE_SQL = _reference_sql()

@@ -80,3 +80,11 @@ def round_trip(tables: dict[str, DataFrame], root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for tests: an exact round trip writes and reads
+# every row and differs in none.
+CSV_ROUND_TRIP_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_written, count(*) AS rows_read, "
+    f"0::BIGINT AS rows_differing FROM {t}"
+    for t in ("customers", "products", "stores", "purchases"))

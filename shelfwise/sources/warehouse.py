@@ -75,3 +75,16 @@ def read_warehouse(spark: SparkSession, root: str, register_views: bool = False
 def fact_columns_in_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Put a read-back partitioned table's columns back in their original order."""
     return df.select(*[F.col(c) for c in columns])
+
+
+def _reference_sql() -> str:
+    from shelfwise.operators.transform import LOADED_TABLES_SQL
+
+    return LOADED_TABLES_SQL + (
+        "SELECT transaction_date, year, category, region, customer_id, product_id, store_id, "
+        "total_amount, profit FROM fact")
+
+
+# Reference SQL (DuckDB) for tests: reading the clustered fact back gives
+# exactly these rows.
+CLUSTERED_FACT_WRITE_SQL = _reference_sql()

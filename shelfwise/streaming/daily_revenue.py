@@ -52,3 +52,16 @@ def read_daily_store_revenue(spark: SparkSession, out: str) -> DataFrame:
     return versions.groupBy("sale_date", "store_id").agg(
         F.max_by(F.struct("transactions", "revenue"), BATCH_COLUMN).alias("_v")
     ).select("sale_date", "store_id", "_v.transactions", "_v.revenue")
+
+
+def _reference_sql() -> str:
+    from shelfwise.operators.transform import LOADED_TABLES_SQL
+
+    return LOADED_TABLES_SQL + (
+        "SELECT transaction_date AS sale_date, store_id, count(*) AS transactions, "
+        "sum(total_amount)::DECIMAL(18,2) AS revenue FROM tx "
+        "WHERE transaction_date IS NOT NULL GROUP BY transaction_date, store_id")
+
+
+# Reference SQL (DuckDB) for tests: the final totals equal the batch aggregate.
+STREAM_DAILY_STORE_REVENUE_SQL = _reference_sql()

@@ -102,3 +102,17 @@ def start_ingest(spark: SparkSession, source: str, products: DataFrame, sink: st
 def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
     """The loaded transactions in the sink, without the batch column."""
     return spark.read.parquet(sink).drop(BATCH_COLUMN)
+
+
+def _reference_sql() -> str:
+    from shelfwise.operators.transform import LOADED_TABLES_SQL
+
+    return LOADED_TABLES_SQL + (
+        "SELECT transaction_id, transaction_date, customer_id, product_id, store_id, quantity, "
+        "total_amount, payment_method, transaction_datetime, year, month, profit, profit_margin "
+        "FROM tx")
+
+
+# Reference SQL (DuckDB) for tests: once the whole feed has been read, the
+# sink holds exactly the loaded transactions.
+STREAM_INGEST_PURCHASES_SQL = _reference_sql()
