@@ -46,14 +46,15 @@ class Warehouse:
         return T.fact_sales(self.raw.purchases, self.raw.customers, self.raw.products,
                             self.raw.stores)
 
-    def materialized(self) -> "Warehouse":
+    def materialized(self, names: tuple[str, ...] = ("transactions", "fact_sales", "products")
+                     ) -> "Warehouse":
         """A copy whose loaded tables are written once to the checkpoint folder.
 
         Jobs that run many queries over the same tables (the report, the
         chart data) use it so cleaning and joins run once, not per query.
         """
         frozen = Warehouse(self.raw)
-        for name in ("transactions", "fact_sales", "customers", "products"):
+        for name in names:
             frozen.__dict__[name] = write_intermediate(getattr(self, name), name)
         return frozen
 
