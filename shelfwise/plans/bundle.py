@@ -25,14 +25,25 @@ def bundle_extracts(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
+# Extracts whose size is bounded by the calendar or the catalogue (months,
+# subcategories, stores, six KPIs, dates), written as one sorted file each.
+SMALL_EXTRACTS = ("monthly_summary", "category_performance", "regional_performance",
+                  "kpi_summary", "date_dimension")
+
+
 def export_bundle(wh: Warehouse, root: str) -> DataFrame:
     """Write each extract to ``<root>/<name>`` (replacing earlier ones) and return
-    (extract_name, row_count), counted by reading the written datasets back."""
+    (extract_name, row_count), counted by reading the written datasets back.
+
+    The dimension and transaction extracts are written by every task in
+    parallel; the small summaries are merged into a single file, keeping
+    their sort order.
+    """
     spark = wh.raw.purchases.sparkSession
     counts = []
     for name, df in bundle_extracts(wh).items():
         path = f"{root.rstrip('/')}/{name}"
-        write_csv(df, path)
+        write_csv(df.coalesce(1) if name in SMALL_EXTRACTS else df, path)
         back = read_csv(spark, path, df.schema)
         counts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("extract_name"), "row_count"))

@@ -117,3 +117,16 @@ def test_export_bundle_counts_written_rows(spark):
     assert counts["customers"] == wh.customers.count()
     again = dict(export_bundle(wh, root).collect())
     assert again == counts
+
+
+def test_small_extracts_are_single_sorted_files(spark):
+    import glob
+
+    wh = Warehouse(load_raw(spark, data_dir("sf0.001")))
+    root = scratch() + "/bundle"
+    export_bundle(wh, root).collect()
+    files = glob.glob(f"{root}/monthly_summary/part-*.csv")
+    assert len(files) == 1
+    lines = open(files[0]).read().splitlines()[1:]
+    months = [line.split(",")[0] for line in lines]
+    assert months == sorted(months) and len(months) == len(set(months))
