@@ -2,7 +2,8 @@
 
 "First row" in this library means first in arrival order: files in name
 order, rows in file order. A distributed scan has no order of its own, so
-each row carries ``_file`` (file name) and ``_row`` (row index within the
+each row carries ``_file`` (the file's full path, so files with the same
+name in different sub-folders never tie) and ``_row`` (row index within the
 file) from Spark's hidden file metadata. These two columns are the tie-break
 for every "first row per key" rule and never reach an output.
 """
@@ -43,7 +44,7 @@ def check_schema(df: DataFrame, table: str) -> None:
 def with_file_order(df: DataFrame) -> DataFrame:
     """Add the _file and _row arrival-order columns of a file scan."""
     return df.withColumns({
-        "_file": F.col("_metadata.file_name"),
+        "_file": F.col("_metadata.file_path"),
         "_row": F.col("_metadata.row_index"),
     })
 
@@ -81,7 +82,7 @@ def with_file_order_csv(df: DataFrame) -> DataFrame:
     in the file.
     """
     pos = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    return df.withColumns({"_file": F.col("_metadata.file_name"), "_row": pos})
+    return df.withColumns({"_file": F.col("_metadata.file_path"), "_row": pos})
 
 
 def strip_order(df: DataFrame) -> DataFrame:

@@ -79,3 +79,18 @@ def test_first_per_key_is_partition_independent(spark, partitions):
     for k, i, _ in rows:
         expected.setdefault(k, i)
     assert got == expected
+
+
+def test_same_file_names_in_sub_folders_do_not_tie(spark):
+    import tempfile
+
+    from shelfwise.sources.raw import read_raw_parquet
+    from shelfwise.sources.schemas import PURCHASES
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for day, qty in (("1", 1), ("2", 2)):
+        rows = [tuple(sale("T1", qty=qty).get(f.name) for f in PURCHASES.fields)]
+        spark.createDataFrame(rows, PURCHASES).coalesce(1).write.parquet(f"{root}/day={day}")
+    raw = read_raw_parquet(spark, root, "purchases")
+    assert raw.select("_file").distinct().count() == 2
+    assert [r.quantity for r in deduplicate_purchases(raw).collect()] == [1]
