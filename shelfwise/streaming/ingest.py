@@ -1,25 +1,26 @@
 """Ingest the sales feed as a stream into the durable transactions table.
 
-Each micro-batch keeps the first row per transaction id in arrival order,
-drops ids that earlier batches already loaded, enriches the survivors
-exactly as the batch load does and writes them to the sink under their
-batch number. The sink itself is the memory of seen ids, so a restart
-needs nothing else: Spark's checkpoint records which input was consumed,
-and a replayed batch overwrites only its own partition with identical rows.
-
-The check against earlier batches broadcasts the batch's ids (when the
-batch is counted small) to a scan of the sink's id column, so the sink is
-read column-pruned and never shuffled.
+First arrival wins, across and within micro-batches, where arrival order is
+(micro-batch time, file path, row index). Spark's state store remembers
+every transaction id's first arrival: a streaming aggregation keyed by the
+id keeps min(arrival) and the latest micro-batch time the id was seen. In
+update mode each micro-batch reports only the ids it touched, so an id is
+new exactly when its first arrival belongs to the current micro-batch. The
+batch's own files are then read again and the rows at those first-arrival
+positions are enriched and written under the batch number.
+
+Work per micro-batch grows with the batch, not with the sink: the state is
+looked up per id, and the sink is only appended to. Spark's checkpoint
+records which input and state were committed, and a replayed batch
+overwrites only its own partition with identical rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators.dedup import first_per_key
 from shelfwise.operators.transform import CLEAN_COLUMNS, enrich_lines
 from shelfwise.sources.raw import strip_order, with_file_order
 from shelfwise.sources.schemas import PURCHASES
@@ -35,21 +36,19 @@ def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | Non
     return with_file_order(reader.parquet(source))
 
 
-def _loaded_ids(spark: SparkSession, sink: str, before_batch: int) -> DataFrame | None:
-    try:
-        table = spark.read.parquet(sink)
-    except AnalysisException:
-        return None
-    return table.filter(F.col(BATCH_COLUMN) < before_batch).select("transaction_id")
-
-
-# Micro-batches up to this many rows broadcast their ids to the sink scan.
-BROADCAST_BATCH_ROWS = 2_000_000
-
+def first_arrivals(feed: DataFrame) -> DataFrame:
+    """Per transaction id: its first arrival and the latest micro-batch time it was seen.
 
-def _is_small(batch: DataFrame) -> bool:
-    """Whether a micro-batch is small enough to broadcast its ids (counted, not guessed)."""
-    return batch.limit(BROADCAST_BATCH_ROWS + 1).count() <= BROADCAST_BATCH_ROWS
+    ``current_timestamp()`` is fixed for a micro-batch and recorded in the
+    checkpoint, so a replayed batch sees the same value.
+    """
+    batch_time = F.current_timestamp()
+    return feed.filter(F.col("transaction_id").isNotNull()).select(
+        "transaction_id",
+        F.struct(batch_time.alias("at"), F.col("_file"), F.col("_row")).alias("arrival"),
+        batch_time.alias("seen_at"),
+    ).groupBy("transaction_id").agg(
+        F.min("arrival").alias("first"), F.max("seen_at").alias("last_seen"))
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
@@ -58,31 +57,31 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(sink)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, products: DataFrame, sink: str) -> None:
-    """Load one micro-batch: first row per new id, enriched, into the sink."""
-    spark = batch.sparkSession
-    batch = batch.persist()
+def ingest_batch(touched: DataFrame, batch_id: int, products: DataFrame, sink: str) -> None:
+    """Load the ids first seen in this micro-batch, re-reading only the batch's files."""
+    spark = touched.sparkSession
+    new = touched.filter(F.col("first.at") == F.col("last_seen")).select(
+        "transaction_id", F.col("first._file").alias("_file"), F.col("first._row").alias("_row")
+    ).persist()
     try:
-        _ingest(spark, batch, batch_id, products, sink)
+        files = [r[0] for r in new.select("_file").distinct().collect()]
+        if not files:
+            write_batch(_empty(spark), sink, batch_id)
+            return
+        rows = with_file_order(spark.read.schema(PURCHASES).parquet(*files))
+        firsts = rows.join(new, ["transaction_id", "_file", "_row"], "left_semi")
+        write_batch(enrich_lines(strip_order(firsts), products).select(*CLEAN_COLUMNS),
+                    sink, batch_id)
     finally:
-        batch.unpersist()
-
-
-def _ingest(spark: SparkSession, batch: DataFrame, batch_id: int, products: DataFrame,
-            sink: str) -> None:
-    firsts = strip_order(first_per_key(batch.filter(F.col("transaction_id").isNotNull()),
-                                       ["transaction_id"]))
-    loaded = _loaded_ids(spark, sink, batch_id)
-    if loaded is None:
-        fresh = firsts
-    else:
-        # The batch's ids are the small side: find which of them the sink already
-        # holds by scanning only the sink's id column against them, then drop those.
-        batch_ids = firsts.select("transaction_id")
-        seen = loaded.join(F.broadcast(batch_ids), "transaction_id", "left_semi") \
-            if _is_small(batch) else loaded.join(batch_ids, "transaction_id", "left_semi")
-        fresh = firsts.join(seen, "transaction_id", "left_anti")
-    write_batch(enrich_lines(fresh, products).select(*CLEAN_COLUMNS), sink, batch_id)
+        new.unpersist()
+
+
+def _empty(spark: SparkSession) -> DataFrame:
+    from shelfwise.operators.transform import enrich_lines as enrich
+
+    none = spark.createDataFrame([], PURCHASES)
+    products = spark.createDataFrame([], "product_id string, cost_price decimal(18,2)")
+    return enrich(none, products).select(*CLEAN_COLUMNS)
 
 
 def start_ingest(spark: SparkSession, source: str, products: DataFrame, sink: str,
@@ -90,8 +89,8 @@ def start_ingest(spark: SparkSession, source: str, products: DataFrame, sink: st
                  max_files_per_trigger: int | None = None,
                  processing_time: str | None = None) -> StreamingQuery:
     """Start the ingest stream; ``available_now`` processes what is there and stops."""
-    feed = read_feed(spark, source, max_files_per_trigger)
-    writer = feed.writeStream.foreachBatch(
+    touched = first_arrivals(read_feed(spark, source, max_files_per_trigger))
+    writer = touched.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: ingest_batch(batch, batch_id, products, sink)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

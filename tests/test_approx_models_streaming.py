@@ -177,3 +177,24 @@ def test_incremental_loads_equal_a_full_load(spark):
     lifetimes = read_lifetimes(spark, root)
     expected = enrich_customers(raw.customers, full).select(*lifetimes.columns)
     assert lifetimes.exceptAll(expected).count() == 0 and expected.exceptAll(lifetimes).count() == 0
+
+
+def test_stream_batch_of_only_repeats_adds_nothing(spark):
+    from conftest import product, raw_frame, sale
+    from shelfwise.sources.schemas import PURCHASES
+
+    base = scratch()
+    products = raw_frame(spark, "products", [product("P1")])
+
+    def write(name, rows):
+        values = [tuple(r.get(f.name) for f in PURCHASES.fields) for r in rows]
+        spark.createDataFrame(values, PURCHASES).coalesce(1).write.parquet(f"{base}/feed/{name}")
+
+    # made-up feed: T2 is corrected within the first file; the second file only resends ids
+    write("part-0", [sale("T1", qty=1), sale("T2", qty=2), sale("T2", qty=9), sale("T3", qty=3)])
+    sink, ck = f"{base}/tx", f"{base}/_ck"
+    start_ingest(spark, f"{base}/feed/*", products, sink, ck).awaitTermination()
+    write("part-1", [sale("T2", qty=7), sale("T1", qty=5)])
+    start_ingest(spark, f"{base}/feed/*", products, sink, ck).awaitTermination()
+    got = {r.transaction_id: r.quantity for r in read_ingested(spark, sink).collect()}
+    assert got == {"T1": 1, "T2": 2, "T3": 3}
