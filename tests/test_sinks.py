@@ -130,3 +130,15 @@ def test_small_extracts_are_single_sorted_files(spark):
     lines = open(files[0]).read().splitlines()[1:]
     months = [line.split(",")[0] for line in lines]
     assert months == sorted(months) and len(months) == len(set(months))
+
+
+def test_pipeline_from_csv_equals_pipeline_from_parquet(spark):
+    raw = load_raw(spark, data_dir("sf0.001"))
+    folder = scratch()
+    for name, df in raw.as_dict().items():
+        write_csv(strip_order(df).coalesce(1), f"{folder}/{name}.csv")
+    from_csv = Warehouse.open(spark, folder, fmt="csv")
+    from_parquet = Warehouse(raw)
+    for table in ("transactions", "customers", "fact_sales"):
+        a, b = getattr(from_csv, table), getattr(from_parquet, table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
