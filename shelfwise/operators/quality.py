@@ -114,13 +114,33 @@ def orphan_flags(facts: DataFrame, masters: Mapping[str, DataFrame]) -> DataFram
     }).drop(*[f"_known_{ref}" for ref in REFERENCES])
 
 
+def orphan_count(facts: DataFrame, key: str, master: DataFrame, master_key: str | None = None
+                 ) -> DataFrame:
+    """One row, column ``orphans``: facts whose ``key`` is null or matches no master key.
+
+    Facts are counted per key first (combined map-side), so only one row per
+    distinct key and task is shuffled, and the join to the master's distinct
+    keys sees one row per key instead of every fact.
+    """
+    per_key = facts.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    known = _master_keys(master, master_key or key)
+    return per_key.join(known, "_key", "left").agg(
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0))
+        .cast("long").alias("orphans"))
+
+
+def orphan_counts(facts: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
+    """(reference, orphans) for customer, product and store."""
+    parts = [orphan_count(facts, key, masters[table]).select(
+        F.lit(ref).alias("reference"), "orphans") for ref, (key, table) in REFERENCES.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def referential_integrity(purchases: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
     """Deduplicated transactions whose customer, product or store matches no master row."""
     dedup = strip_order(deduplicate_purchases(purchases)).select(
         *[key for key, _ in REFERENCES.values()])
-    counts = orphan_flags(dedup, masters).agg(*[
-        F.count_if(f"invalid_{ref}").alias(ref) for ref in REFERENCES])
-    return counts.unpivot([], list(REFERENCES), "reference", "invalid_references")
+    return orphan_counts(dedup, masters).withColumnRenamed("orphans", "invalid_references")
 
 
 def invalid_references(purchases: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
@@ -162,12 +182,10 @@ def transaction_profile(tx: DataFrame) -> DataFrame:
 def relationship_check(tx: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
     """For the four many-to-one links: repeated dimension keys and orphan facts."""
     rows = []
-    flagged = orphan_flags(tx.select("customer_id", "product_id", "store_id",
-                                     "transaction_date"), masters)
-    orphans = flagged.agg(
-        *[F.count_if(f"invalid_{ref}").alias(ref) for ref in REFERENCES],
-        F.count_if(F.col("transaction_date").isNull()).alias("date"),
-    )
+    undated = tx.agg(F.count_if(F.col("transaction_date").isNull()).alias("orphans")).select(
+        F.lit("date").alias("reference"), "orphans")
+    orphan_rows = orphan_counts(tx, masters).unionByName(undated).select(
+        F.col("reference").alias("dimension"), F.col("orphans").alias("orphan_facts"))
     for ref, (key, table) in REFERENCES.items():
         dup = masters[table].filter(F.col(key).isNotNull()).groupBy(key).count() \
             .agg(F.count_if(F.col("count") > 1).alias("duplicate_keys"))
@@ -177,7 +195,6 @@ def relationship_check(tx: DataFrame, masters: Mapping[str, DataFrame]) -> DataF
     dups = rows[0]
     for r in rows[1:]:
         dups = dups.unionByName(r)
-    orphan_rows = orphans.unpivot([], [*REFERENCES, "date"], "dimension", "orphan_facts")
     return dups.join(orphan_rows, "dimension").select("dimension", "duplicate_keys",
                                                       "orphan_facts")
 
@@ -201,17 +218,19 @@ def raw_ingest_check(tables: Mapping[str, DataFrame]) -> DataFrame:
         checks.append(one.unpivot([], names, "check_name", "value").select(
             F.lit(TABLE_LABELS[t]).alias("table_name"), "check_name",
             F.col("value").cast("long").alias("value")))
-    dedup = strip_order(deduplicate_purchases(purchases))
-    flagged = orphan_flags(dedup.select("transaction_date", "total_amount", "customer_id",
-                                        "product_id", "store_id"), tables)
-    tx_checks = flagged.agg(
+    dedup = strip_order(deduplicate_purchases(purchases)).select(
+        "transaction_date", "total_amount", "customer_id", "product_id", "store_id")
+    tx_checks = dedup.agg(
         F.count_if(F.col("total_amount") < 0).alias("negative_amounts"),
-        invalid_date_count(flagged, "transaction_date").alias("invalid_dates"),
-        *[F.count_if(f"invalid_{ref}").alias(f"invalid_{ref}_refs") for ref in REFERENCES],
+        invalid_date_count(dedup, "transaction_date").alias("invalid_dates"),
     )
     checks.append(tx_checks.unpivot([], tx_checks.columns, "check_name", "value").select(
         F.lit("Transactions").alias("table_name"), "check_name",
         F.col("value").cast("long").alias("value")))
+    checks.append(orphan_counts(dedup, tables).select(
+        F.lit("Transactions").alias("table_name"),
+        F.concat(F.lit("invalid_"), F.col("reference"), F.lit("_refs")).alias("check_name"),
+        F.col("orphans").alias("value")))
     out = checks[0]
     for c in checks[1:]:
         out = out.unionByName(c)

@@ -70,12 +70,12 @@ def round_trip(tables: dict[str, DataFrame], root: str) -> DataFrame:
         path = f"{root.rstrip('/')}/{name}"
         write_csv(df, path)
         back = read_csv(df.sparkSession, path, df.schema)
-        written = df.agg(F.count(F.lit(1)).alias("rows_written"))
-        read = back.agg(F.count(F.lit(1)).alias("rows_read"))
+        label = F.lit(name).alias("table_name")
+        written = df.agg(F.count(F.lit(1)).alias("rows_written")).select(label, "rows_written")
+        read = back.agg(F.count(F.lit(1)).alias("rows_read")).select(label, "rows_read")
         differing = df.exceptAll(back).unionAll(back.exceptAll(df)).agg(
-            F.count(F.lit(1)).alias("rows_differing"))
-        parts.append(written.join(read, how="inner").join(differing, how="inner").select(
-            F.lit(name).alias("table_name"), "rows_written", "rows_read", "rows_differing"))
+            F.count(F.lit(1)).alias("rows_differing")).select(label, "rows_differing")
+        parts.append(written.join(read, "table_name").join(differing, "table_name"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
