@@ -25,14 +25,21 @@ def first_per_key(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str | Column] = ORDER_COLUMNS,
+    as_aggregate: bool = False,
 ) -> DataFrame:
     """One row per distinct key value: the row that sorts first by ``order_by``.
 
     Null key values form one group and keep one row. Columns keep their
     order; the order columns survive so later steps can still use them.
+
+    ``as_aggregate`` uses the ``min_by`` form even for arrival order. Its
+    result is a grouping on the key, so the optimizer knows the key is
+    unique and drops a left join to it when a query uses none of its
+    columns; dimension tables use it.
     """
     keys = list(keys)
-    if list(order_by) == list(ORDER_COLUMNS) and all(c in df.columns for c in ORDER_COLUMNS):
+    arrival = list(order_by) == list(ORDER_COLUMNS) and all(c in df.columns for c in ORDER_COLUMNS)
+    if arrival and not as_aggregate:
         return _first_arrivals(df, keys)
     order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
     rest = [c for c in df.columns if c not in keys]

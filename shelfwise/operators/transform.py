@@ -55,7 +55,9 @@ def dimension(master: DataFrame, key: str, columns: Sequence[str] | None = None)
     """First row per non-null key of a master table, in arrival order.
 
     ``columns`` prunes the output (the key is always kept) so a join reads
-    and shuffles only what it needs.
+    and shuffles only what it needs. The result is an aggregation on the
+    key, so Spark knows the key is unique and removes a left join to the
+    dimension from any query that uses none of its columns.
     """
     wanted = master.columns if columns is None else columns
     cols = [key] + [c for c in wanted if c != key and c not in ORDER_COLUMNS]
@@ -64,7 +66,7 @@ def dimension(master: DataFrame, key: str, columns: Sequence[str] | None = None)
     if len(present) < len(ORDER_COLUMNS):
         # A table without arrival order (a generated one): the lowest row wins.
         return first_per_key(slim.select(*cols), [key], cols[1:] or [key])
-    return strip_order(first_per_key(slim, [key]))
+    return strip_order(first_per_key(slim, [key], as_aggregate=True))
 
 
 def lookup_price(purchases: DataFrame, products: DataFrame) -> DataFrame:

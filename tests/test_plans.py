@@ -61,3 +61,10 @@ def test_first_row_per_id_limits_before_the_shuffle(spark):
     plan = plan_of(jobs.clean_transactions(spark, data_dir("sf0.001")))
     body = plan.split("\n\n")[0]
     assert body.count("WindowGroupLimit") >= 2
+
+
+def test_unused_dimension_joins_are_removed(spark):
+    plan = plan_of(jobs.category_performance(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert len(scans) == 2
+    assert not any("customer_segment" in s or "store_name" in s or "region" in s for s in scans)
