@@ -66,7 +66,7 @@ def ingest_batch(touched: DataFrame, batch_id: int, products: DataFrame, sink: s
     try:
         files = [r[0] for r in new.select("_file").distinct().collect()]
         if not files:
-            write_batch(_empty(spark), sink, batch_id)
+            # No new ids: nothing to write, and a replay of this batch finds none either.
             return
         rows = with_file_order(spark.read.schema(PURCHASES).parquet(*files))
         firsts = rows.join(new, ["transaction_id", "_file", "_row"], "left_semi")
@@ -76,14 +76,6 @@ def ingest_batch(touched: DataFrame, batch_id: int, products: DataFrame, sink: s
         new.unpersist()
 
 
-def _empty(spark: SparkSession) -> DataFrame:
-    from shelfwise.operators.transform import enrich_lines as enrich
-
-    none = spark.createDataFrame([], PURCHASES)
-    products = spark.createDataFrame([], "product_id string, cost_price decimal(18,2)")
-    return enrich(none, products).select(*CLEAN_COLUMNS)
-
-
 def start_ingest(spark: SparkSession, source: str, products: DataFrame, sink: str,
                  checkpoint: str, available_now: bool = True,
                  max_files_per_trigger: int | None = None,
