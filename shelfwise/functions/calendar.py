@@ -68,10 +68,6 @@ def month_name(m: Column | str) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in MONTHS]), _col(m))
 
 
-def weekday_index(d: Column | str) -> Column:
-    """0 for Monday through 6 for Sunday."""
-    return F.weekday(_col(d))
-
 
 def calendar_columns(d: Column | str) -> dict[str, Column]:
     """year, month, quarter, day_of_week and ISO week_of_year of a date."""

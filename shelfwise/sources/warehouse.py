@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 WAREHOUSE_TABLES = ("transactions", "customers", "products", "stores", "fact_sales")
 _CURRENT = "_current"
@@ -72,10 +71,6 @@ def read_warehouse(spark: SparkSession, root: str, register_views: bool = False
     return tables
 
 
-def fact_columns_in_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Put a read-back partitioned table's columns back in their original order."""
-    return df.select(*[F.col(c) for c in columns])
-
 
 def _reference_sql() -> str:
     from shelfwise.operators.transform import LOADED_TABLES_SQL
