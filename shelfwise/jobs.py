@@ -29,81 +29,99 @@ def _wh(spark: SparkSession, folder: str) -> Warehouse:
 # Cleaning and enrichment
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded transactions: first row per id, dates parsed, calendar, cost and profit."""
     return _wh(spark, folder).transactions
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales fact: each loaded transaction with customer, product and store attributes."""
     return _wh(spark, folder).fact_sales
 
 
 def deduplicate_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw purchases with one row per transaction id, the first received."""
     return strip_order(T.deduplicate_purchases(load_raw(spark, folder).purchases))
 
 
 def lookup_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Each purchase line with its product's current list price."""
     raw = load_raw(spark, folder)
     return T.lookup_price(raw.purchases, raw.products)
 
 
 def price_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's amounts recomputed exactly with 8% tax, and whether they match."""
     return T.price_lines(load_raw(spark, folder).purchases)
 
 
 def add_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase row with parsed date, timestamp and calendar columns."""
     return T.add_calendar(load_raw(spark, folder).purchases)
 
 
 def add_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost, profit and margin on net per loaded transaction."""
     raw = load_raw(spark, folder)
     return T.add_profit(raw.purchases, raw.products)
 
 
 def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchasing customer: purchases, lifetime value, first and last date, tenure."""
     return T.customer_lifetime(_wh(spark, folder).transactions)
 
 
 def enrich_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded customers: every master customer with zero-filled lifetime columns."""
     return _wh(spark, folder).customers
 
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar dimension: one row per date with a sale."""
     return B.date_dimension(_wh(spark, folder).transactions)
 
 
 # Report analytics
 
 def overall_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of sums and means over per-month performance figures."""
     return A.overall_performance(_wh(spark, folder).transactions)
 
 
 def yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest twelve months of revenue against the same month a year earlier."""
     return A.yoy_growth(_wh(spark, folder).transactions)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten known products with the highest revenue, ranked."""
     wh = _wh(spark, folder)
     return A.top_products(wh.transactions, wh.products)
 
 
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: transactions, revenue, profit, revenue share, mean margin."""
     return A.category_performance(_wh(spark, folder).fact_sales)
 
 
 def regional_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store region: active stores, transactions, revenue, profit, margin."""
     return A.regional_performance(_wh(spark, folder).fact_sales)
 
 
 def seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month: mean yearly revenue and transactions."""
     return A.seasonality(_wh(spark, folder).transactions)
 
 
 # RFM
 
 def rfm_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: recency (from first purchase), frequency, monetary value."""
     return R.rfm_metrics(_wh(spark, folder).transactions)
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact RFM quintile scores over all customers."""
     return R.rfm_scores(R.rfm_metrics(_wh(spark, folder).transactions))
 
 
@@ -113,24 +131,29 @@ def _segments(spark: SparkSession, folder: str, recency: str = "first") -> DataF
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's RFM segment from its three scores."""
     return _segments(spark, folder).select("customer_id", "r_score", "f_score", "m_score",
                                            "segment")
 
 
 def rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per RFM segment: customers, mean and total value."""
     return R.rfm_summary(_segments(spark, folder))
 
 
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per RFM segment, for the segment chart."""
     return C.segment_counts(_segments(spark, folder))
 
 
 def rfm_segments_last_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Textbook RFM segments with recency from the last purchase."""
     return _segments(spark, folder, "last").select(
         "customer_id", "recency_days", "r_score", "f_score", "m_score", "segment")
 
 
 def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded customers with tier, lifetime figures and RFM segment."""
     wh = _wh(spark, folder)
     return R.customer_profile(wh.customers, _segments(spark, folder))
 
@@ -138,132 +161,162 @@ def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
 # Chart data
 
 def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue and profit series."""
     return C.revenue_trend(_wh(spark, folder).transactions)
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten categories with the highest revenue."""
     return C.top_categories(_wh(spark, folder).fact_sales)
 
 
 def region_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, transactions and revenue share per region."""
     return C.region_distribution(_wh(spark, folder).fact_sales)
 
 
 def revenue_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-by-year revenue matrix."""
     return C.revenue_heatmap(_wh(spark, folder).transactions)
 
 
 def top_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products with the highest revenue, names cut for labels."""
     wh = _wh(spark, folder)
     return C.top_product_revenue(wh.transactions, wh.products)
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions and mean value per weekday, Monday first."""
     return C.weekday_profile(_wh(spark, folder).transactions)
 
 
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions, revenue and count share per payment method."""
     return C.payment_mix(_wh(spark, folder).transactions)
 
 
 # BI extracts (as DataFrames; ``export_bundle`` writes them)
 
 def export_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """BI extract of the customer dimension."""
     return B.export_customers(_wh(spark, folder).customers)
 
 
 def export_products(spark: SparkSession, folder: str) -> DataFrame:
+    """BI extract of the product dimension."""
     return B.export_products(load_raw(spark, folder).products)
 
 
 def export_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """BI extract of the store dimension."""
     return B.export_stores(load_raw(spark, folder).stores)
 
 
 def export_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """BI extract of the transactions with calendar and profit."""
     return B.export_transactions(_wh(spark, folder).transactions)
 
 
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of sales: counts, revenue, profit, mean value, margin."""
     return B.monthly_summary(_wh(spark, folder).transactions)
 
 
 def subcategory_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category and subcategory: transactions, units, revenue, profit."""
     return B.subcategory_performance(_wh(spark, folder).fact_sales)
 
 
 def store_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region and store: transactions, revenue, profit, mean value."""
     return B.store_performance(_wh(spark, folder).fact_sales)
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Six headline KPIs as name, value and type rows."""
     return B.kpi_summary(_wh(spark, folder).transactions)
 
 
 # Dashboard measures
 
 def sales_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """BI measures per year and region."""
     return M.sales_measures(_wh(spark, folder).fact_sales)
 
 
 def top_brands(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten brands with the highest revenue."""
     return M.top_brands(_wh(spark, folder).fact_sales)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten loaded customers with the highest lifetime value."""
     return M.top_customers(_wh(spark, folder).customers)
 
 
 def sales_by_geography(spark: SparkSession, folder: str) -> DataFrame:
+    """BI measures per store region, state and city."""
     wh = _wh(spark, folder)
     return M.sales_by_geography(wh.transactions, wh.raw.stores)
 
 
 def tier_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and lifetime value per loyalty tier."""
     return M.tier_breakdown(_wh(spark, folder).customers)
 
 
 def kpi_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    """Six KPI cards for the latest year against the year before."""
     return M.kpi_yoy(_wh(spark, folder).transactions)
 
 
 # Data quality
 
 def missing_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Null cells per raw table."""
     return Q.missing_values(load_raw(spark, folder).as_dict())
 
 
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase rows before and after keeping one per id."""
     return Q.duplicate_count(load_raw(spark, folder).purchases)
 
 
 def negative_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated purchases with a negative total, for review."""
     return Q.negative_amounts(load_raw(spark, folder).purchases)
 
 
 def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw date value with its parsed date (bad values become null)."""
     return Q.parse_dates(load_raw(spark, folder).as_dict(), strict=False)
 
 
 def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions whose customer, product or store is unknown, per reference."""
     raw = load_raw(spark, folder)
     return Q.referential_integrity(raw.purchases, raw.as_dict())
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the five warehouse tables."""
     return Q.table_counts(_wh(spark, folder).tables())
 
 
 def transaction_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row profile of the loaded transactions."""
     return Q.transaction_profile(_wh(spark, folder).transactions)
 
 
 def relationship_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated dimension keys and orphan facts for the four star-schema links."""
     wh = _wh(spark, folder)
     return Q.relationship_check(wh.transactions, wh.raw.as_dict())
 
 
 def raw_ingest_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen data-quality counts over the raw tables."""
     return Q.raw_ingest_check(load_raw(spark, folder).as_dict())
 
 
@@ -272,6 +325,7 @@ def raw_ingest_check(spark: SparkSession, folder: str) -> DataFrame:
 # written.
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole ETL written to a new folder; returns the written tables' row counts."""
     from shelfwise.plans.checkpoints import scratch_folder
     from shelfwise.plans.etl import build_warehouse as build
 
@@ -279,6 +333,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """Nine BI extracts written as CSV; returns their written row counts."""
     from shelfwise.plans.bundle import export_bundle as bundle
     from shelfwise.plans.checkpoints import scratch_folder
 
@@ -286,6 +341,7 @@ def export_bundle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clustered_fact_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales fact written by year and date, read back."""
     from shelfwise.plans.checkpoints import scratch_folder
     from shelfwise.sources.warehouse import write_clustered
 
@@ -297,6 +353,7 @@ def clustered_fact_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw table written as CSV and read back, with rows compared."""
     from shelfwise.plans.checkpoints import scratch_folder
     from shelfwise.sources.csv import round_trip
 
@@ -308,12 +365,14 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def analytics_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven-section text report as lines."""
     from shelfwise.plans.report import analytics_report as report
 
     return report(_wh(spark, folder).materialized())
 
 
 def chart_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight charts' data points."""
     from shelfwise.plans.report import chart_datasets as charts
 
     return charts(_wh(spark, folder).materialized())
@@ -322,24 +381,28 @@ def chart_datasets(spark: SparkSession, folder: str) -> DataFrame:
 # Approximate, one-pass answers
 
 def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-estimated distinct customers per month and overall."""
     from shelfwise.operators.approx import approx_monthly_customers as run
 
     return run(_wh(spark, folder).transactions)
 
 
 def approx_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of value per category."""
     from shelfwise.operators.approx import approx_amount_percentiles as run
 
     return run(_wh(spark, folder).fact_sales)
 
 
 def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM scores from approximate quintile boundaries."""
     from shelfwise.operators.approx import approx_rfm_scores as run
 
     return run(R.rfm_metrics(_wh(spark, folder).transactions))
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products sold in the most transactions."""
     from shelfwise.operators.approx import approx_top_products as run
 
     return run(_wh(spark, folder).transactions)
@@ -348,18 +411,21 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 # Sampling and synthetic tables
 
 def popularity_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Pareto popularity weight per customer."""
     from shelfwise.operators.sampling import popularity_weights as weights
 
     return weights(load_raw(spark, folder).customers, "customer_id", "pareto", 2.0, seed=42)
 
 
 def product_popularity_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Zipf popularity weight per product."""
     from shelfwise.operators.sampling import popularity_weights as weights
 
     return weights(load_raw(spark, folder).products, "product_id", "zipf", 1.5, seed=42)
 
 
 def sample_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """A product drawn per purchase row, weighted by stock."""
     from shelfwise.operators.sampling import file_positions
     from shelfwise.operators.sampling import sample_foreign_key as sample
 
@@ -372,6 +438,7 @@ def sample_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seasonal_thinning(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded transactions kept after thinning November and December."""
     from shelfwise.operators.sampling import seasonal_thinning as thin
 
     return thin(_wh(spark, folder).transactions).select("transaction_id", "transaction_date")
@@ -384,6 +451,7 @@ def _check_stand_in(spark: SparkSession, folder: str, table: str) -> None:
 
 
 def synth_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """A synthetic customer master."""
     from shelfwise.operators.synth import synth_customers as synth
 
     _check_stand_in(spark, folder, "customers")
@@ -391,6 +459,7 @@ def synth_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def synth_products(spark: SparkSession, folder: str) -> DataFrame:
+    """A synthetic product master."""
     from shelfwise.operators.synth import synth_products as synth
 
     _check_stand_in(spark, folder, "products")
@@ -398,6 +467,7 @@ def synth_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def synth_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """A synthetic store master."""
     from shelfwise.operators.synth import synth_stores as synth
 
     _check_stand_in(spark, folder, "stores")
@@ -405,6 +475,7 @@ def synth_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def synth_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """A synthetic sales feed keyed to the given masters."""
     from shelfwise.operators.synth import synth_transactions as synth
 
     raw = load_raw(spark, folder)
@@ -412,6 +483,7 @@ def synth_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Four synthetic raw tables written as CSV; returns their row counts."""
     from shelfwise.operators.synth import generate_raw_tables as generate
     from shelfwise.plans.checkpoints import scratch_folder
 
@@ -427,6 +499,7 @@ def _feed_glob(folder: str) -> str:
 
 
 def stream_ingest_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed ingested as a stream; returns the loaded transactions."""
     from shelfwise.plans.checkpoints import scratch_folder
     from shelfwise.streaming.ingest import read_ingested, start_ingest
 
@@ -441,6 +514,7 @@ def stream_ingest_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming daily revenue per store; returns the current totals."""
     from shelfwise.plans.checkpoints import scratch_folder
     from shelfwise.streaming.daily_revenue import (
         read_daily_store_revenue, start_daily_store_revenue,
@@ -459,18 +533,21 @@ def stream_daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
 # Models
 
 def rfm_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Five k-means clusters of customers on standardised RFM."""
     from shelfwise.operators.models import rfm_kmeans_clusters as clusters
 
     return clusters(R.rfm_metrics(_wh(spark, folder).transactions))
 
 
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve-month revenue forecast per category."""
     from shelfwise.operators.models import monthly_revenue_forecast as forecast
 
     return forecast(_wh(spark, folder).fact_sales)
 
 
 def repeat_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's probability of buying again within 90 days."""
     from shelfwise.operators.models import repeat_purchase_propensity as propensity
 
     wh = _wh(spark, folder)
