@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_TABLES = ("transactions", "customers", "products", "stores", "fact_sales")
 _CURRENT = "_current"
@@ -22,15 +23,18 @@ def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str] = ("ye
                     files_per_partition_value: int | None = None) -> None:
     """Write ``df`` partitioned by ``partition_by`` with rows sorted by ``sort_by``.
 
-    Rows are range-partitioned on the partition columns and the leading sort
-    column, so each task writes a contiguous slice and each file's min/max
-    statistics cover a narrow range: a filter on the partition column skips
+    Rows are range-partitioned on the partition and sort columns, so each
+    task writes a contiguous slice and each file's min/max statistics cover
+    a narrow range: a filter on the partition column skips
     whole folders and a filter on the sort columns skips row groups. Null
     partition values get their own folder.
     """
     partition_by, sort_by = list(partition_by), list(sort_by)
     n = files_per_partition_value or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, *partition_by, *sort_by[:1]).sortWithinPartitions(
+    # A hash of the whole row as the last range key splits a hot prefix (one
+    # busy day) across tasks instead of handing it to a single writer.
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    laid_out = df.repartitionByRange(n, *partition_by, *sort_by, spread).sortWithinPartitions(
         *partition_by, *sort_by)
     laid_out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 

@@ -142,3 +142,21 @@ def test_pipeline_from_csv_equals_pipeline_from_parquet(spark):
     for table in ("transactions", "customers", "fact_sales"):
         a, b = getattr(from_csv, table), getattr(from_parquet, table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_clustered_write_splits_a_hot_day(spark):
+    import glob
+
+    from shelfwise.sources.warehouse import write_clustered
+
+    # made-up fact: one day holds most rows
+    rows = [("2023-05-01", 2023, "Toys", "East", i) for i in range(4000)]
+    rows += [(f"2023-06-{d:02d}", 2023, "Toys", "West", d) for d in range(1, 29)]
+    df = spark.createDataFrame(rows, "d string, year int, category string, region string, n int") \
+        .withColumn("transaction_date", F.to_date("d")).drop("d")
+    path = scratch() + "/fact"
+    write_clustered(df, path, files_per_partition_value=8)
+    files = glob.glob(f"{path}/year=2023/*.parquet")
+    assert len(files) >= 4
+    back = spark.read.parquet(path)
+    assert back.count() == df.count()
