@@ -95,26 +95,29 @@ INTERVAL_BUCKETS = 1024
 
 
 def cumulative_intervals(dim: DataFrame, key: str, weight: str,
-                         buckets: int = INTERVAL_BUCKETS) -> tuple[DataFrame, int]:
+                         buckets: int = INTERVAL_BUCKETS) -> tuple[DataFrame, int, int]:
     """Each positive integer weight as an interval [lo, hi) of a line of total length W.
 
     Rows are bucketed by a hash of the key; bucket totals (one number per
     bucket) give each bucket's offset, and a running sum inside each bucket
-    gives the interval. Returns the intervals and W.
+    gives the interval. Returns the intervals, W and the number of keys.
     """
     positive = dim.select(F.col(key).alias("_key"), F.col(weight).cast("long").alias("_w")) \
         .filter(F.col("_key").isNotNull() & (F.col("_w") > 0)) \
         .withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)).cast("int"))
-    totals = dict(positive.groupBy("_bucket").agg(F.sum("_w")).collect())
-    offsets, running = [], 0
+    stats = {r[0]: (r[1], r[2]) for r in positive.groupBy("_bucket").agg(
+        F.sum("_w"), F.count(F.lit(1))).collect()}
+    offsets, running, keys = [], 0, 0
     for b in range(buckets):
         offsets.append(running)
-        running += int(totals.get(b, 0) or 0)
+        total, count = stats.get(b, (0, 0))
+        running += int(total or 0)
+        keys += int(count or 0)
     base = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
     within = F.sum("_w").over(Window.partitionBy("_bucket").orderBy("_key").rowsBetween(
         Window.unboundedPreceding, Window.currentRow))
     intervals = positive.withColumn("_hi", base + within).withColumn("_lo", F.col("_hi") - F.col("_w"))
-    return intervals.select("_key", "_lo", "_hi"), running
+    return intervals.select("_key", "_lo", "_hi"), running, keys
 
 
 def sample_foreign_key(facts: DataFrame, row_key: str, dim: DataFrame, key: str, weight: str,
@@ -129,10 +132,12 @@ def sample_foreign_key(facts: DataFrame, row_key: str, dim: DataFrame, key: str,
     many tasks. Weights must be non-negative integers; zero or null weights
     are never picked.
     """
-    intervals, total = cumulative_intervals(dim, key, weight)
+    intervals, total, keys = cumulative_intervals(dim, key, weight)
     if total == 0:
         return facts.withColumn(out, F.lit(None).cast("string"))
-    n_cells = cells or max(1, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 64)
+    # At least one cell per key keeps the intervals per cell, and so the
+    # candidates each fact row is compared with, near one or two.
+    n_cells = cells or max(keys, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 64)
     width = max(1, -(-total // n_cells))
     grid = intervals.withColumn("_cell", F.explode(F.sequence(
         F.floor(F.col("_lo") / F.lit(width)).cast("long"),
