@@ -2,7 +2,8 @@
 
 The folder is the one the cluster names in ``spark.checkpoint.dir``: a
 shared file system every executor can reach, so a lost executor never takes
-a written intermediate with it.
+a written intermediate with it. When that setting is absent, a folder under
+the session's ``spark.sql.warehouse.dir`` (where its tables live) is used.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder; exact ranking and streaming "
-            "jobs write intermediate results there")
+        # Unset: use a folder beside the session's tables, which live on the
+        # cluster's shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_shelfwise_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
