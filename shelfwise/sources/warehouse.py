@@ -1,7 +1,7 @@
 """The warehouse on storage: five Parquet tables under one root.
 
 Each build writes a complete new set of tables into its own run folder and
-only then records that run as current. Readers follow the record, so a
+only then appends that run to the ledger of published runs. Readers follow the record, so a
 build that stops part-way is never visible and a rerun simply publishes a
 fresh, identical set. Earlier run folders are left for a retention job.
 """
@@ -54,14 +54,21 @@ def write_warehouse(tables: Mapping[str, DataFrame], root: str,
             tables[name].write.mode("overwrite").parquet(f"{base}/{name}")
     for name, df in (extra or {}).items():
         df.write.mode("overwrite").parquet(f"{base}/{name}")
-    spark.createDataFrame([(run_id,)], "run_id string").write.mode("overwrite").json(
-        f"{root.rstrip('/')}/{_CURRENT}")
+    published = spark.range(1).select(F.lit(run_id).alias("run_id"),
+                                      F.current_timestamp().alias("published_at"))
+    published.write.mode("append").json(f"{root.rstrip('/')}/{_CURRENT}")
     return run_id
 
 
 def current_run(spark: SparkSession, root: str) -> str:
-    """Id of the published run under ``root``."""
-    return spark.read.schema("run_id string").json(f"{root.rstrip('/')}/{_CURRENT}").first()[0]
+    """Id of the latest published run under ``root``.
+
+    Publishing appends to a ledger and never rewrites it, so a crash while
+    publishing leaves the previous run readable.
+    """
+    ledger = spark.read.schema("run_id string, published_at timestamp").json(
+        f"{root.rstrip('/')}/{_CURRENT}")
+    return ledger.orderBy(F.desc("published_at"), F.desc("run_id")).first()[0]
 
 
 def read_warehouse(spark: SparkSession, root: str, register_views: bool = False

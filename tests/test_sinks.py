@@ -98,7 +98,9 @@ def test_build_is_repeatable_and_partitions_the_fact(spark):
     assert counts1 == counts2 == {"Customers": 1, "Products": 1, "Stores": 1, "Transactions": 3,
                                   "Fact Sales": 3}
     assert first.report.count() == 16
-    from shelfwise.sources.warehouse import read_warehouse
+    from shelfwise.sources.warehouse import current_run, read_warehouse
+
+    assert current_run(spark, root) == second.run_id != first.run_id
 
     fact = read_warehouse(spark, root)["fact_sales"]
     buf = io.StringIO()
