@@ -7,9 +7,9 @@ banded; documents that agree on a band are candidates.
 Equal shingle sets are collapsed first, so copies cost one row each. Within a
 band's bucket every document is compared with one leader of the bucket, and
 the confirmed links are joined into groups. Candidates that the leaders left
-in different groups are then compared with each other directly. So a bucket
-of any size costs about one comparison a member, and no candidate pair is
-skipped unless its two documents are in one group already.
+in different groups are then compared with each other directly, unless their
+sizes or parity sketches prove them unlike. So no pair is skipped unless its
+documents are in one group already or cannot be similar.
 
 A text with fewer words than a shingle is one shingle. Null texts, and texts
 without words, are linked with nothing. Rows that share a ``doc_id`` count as
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -31,6 +31,7 @@ from shelfwise.llm.shingles import shingle_set
 from shelfwise.plans.checkpoints import write_intermediate
 
 PERMUTATIONS, BAND_VALUES, SHINGLE_WORDS = 64, 4, 5
+PARITY_WORDS = 16
 
 
 def min_max_bands(shingles: np.ndarray, permutations: np.ndarray) -> np.ndarray:
@@ -49,7 +50,21 @@ def min_max_bands(shingles: np.ndarray, permutations: np.ndarray) -> np.ndarray:
 
 
 SIGNATURE = StructType([StructField("n_shingles", LongType()), StructField("set_low", LongType()),
-                        StructField("set_high", LongType()), StructField("bands", ArrayType(LongType()))])
+                        StructField("set_high", LongType()), StructField("bands", ArrayType(LongType())),
+                        StructField("parity", ArrayType(LongType()))])
+
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Parity bits of a set; two sets differ in at least as many shingles as their sketches in bits."""
+    counts = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits(counts & 1).view(np.int64)
+
+
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether the sizes and parity sketches of two sets leave room for 100 * intersection >= percent * union."""
+    bits = " + ".join(f"bit_count({a}.parity[{i}] ^ {b}.parity[{i}])" for i in range(PARITY_WORDS))
+    return F.expr(f"100 * least({a}.n_shingles, {b}.n_shingles) >= {percent} * greatest({a}.n_shingles, {b}.n_shingles)"
+                  f" and {100 + percent} * ({bits}) <= {100 - percent} * ({a}.n_shingles + {b}.n_shingles)")
 
 
 @F.pandas_udf(SIGNATURE)
@@ -63,8 +78,8 @@ def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             shingles = shingle_set((text or "").encode(), SHINGLE_WORDS)
             squares = shingles * (shingles | np.uint64(1))
             rows.append((len(shingles), int(shingles.sum().view(np.int64)), int(squares.sum().view(np.int64)),
-                         min_max_bands(shingles, permutations) if len(shingles) else None))
-        yield pd.DataFrame(rows, columns=["n_shingles", "set_low", "set_high", "bands"])
+                         min_max_bands(shingles, permutations) if len(shingles) else None, parity(shingles)))
+        yield pd.DataFrame(rows, columns=SIGNATURE.names)
 
 
 @F.pandas_udf(BinaryType())
@@ -126,13 +141,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc
     signed = write_intermediate(docs.select("doc", signature("text").alias("s")).select("doc", "s.*"), "signatures")
     key = ["n_shingles", "set_low", "set_high"]
     full = signed.filter("n_shingles > 0 and doc is not null")
-    sets = write_intermediate(full.groupBy(*key).agg(F.min("doc").alias("rep"), F.min("bands").alias("bands")), "sets")
+    sets = write_intermediate(full.groupBy(*key).agg(F.min("doc").alias("rep"), F.min("bands").alias("bands"),
+                                                     F.min("parity").alias("parity")), "sets")
 
     entries = sets.select("rep", F.posexplode("bands").alias("band", "value"))
-    turn = F.struct(F.xxhash64("rep", "band").alias("turn"), "rep")  # another leader in each band
-    buckets = entries.groupBy("band", "value").agg(F.min(turn).alias("leader"), F.count(F.lit(1)).alias("n")) \
-        .filter("n > 1").select("band", "value", F.col("leader.rep").alias("leader"))
-    shared = write_intermediate(entries.join(write_intermediate(buckets, "buckets"), ["band", "value"]), "shared")
+    buckets = write_intermediate(entries.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"),
+                                 "buckets")
+    met = write_intermediate(entries.join(buckets, ["band", "value"]), "met")
+    # The original of many edited copies meets more documents than any of the copies do, so it leads.
+    meets = met.groupBy("rep").agg(F.sum("n").alias("meets"))
+    leaders = met.join(meets, "rep").groupBy("band", "value").agg(F.max(F.struct("meets", "rep")).alias("most")) \
+        .select("band", "value", F.col("most.rep").alias("leader"))
+    shared = write_intermediate(met.drop("n").join(leaders, ["band", "value"]), "shared")
     pair = [F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")]
     links = confirmed(shared.filter("rep != leader").select(*pair).distinct(), docs, percent)
     roots = connected(links)
@@ -144,12 +164,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc
     split = write_intermediate(
         sizes.groupBy("band", "value").agg(F.max(F.struct("count", "root")).alias("most"), F.count(F.lit(1)).alias("n"))
         .filter("n > 1").select("band", "value", F.col("most.root").alias("largest")), "buckets")
-    members = write_intermediate(grouped.join(split, ["band", "value"]), "members")
-    others = members.filter("root != largest").select("band", "value", F.col("rep").alias("x"), F.col("root").alias("x_root"))
-    across = others.join(members, ["band", "value"]).filter(
-        "root != x_root and (root = largest or rep < x)")
-    more = confirmed(across.select(F.least("rep", "x").alias("a"), F.greatest("rep", "x").alias("b")).distinct()
-                     .join(links, ["a", "b"], "left_anti"), docs, percent)
+    members = write_intermediate(grouped.join(split, ["band", "value"])
+                                 .join(sets.select("rep", "n_shingles", "parity"), "rep"), "members")
+    across = members.filter("root != largest").alias("x").join(members.alias("y"), (
+        F.expr("x.band = y.band and x.value = y.value and x.root != y.root and (y.root = y.largest or y.rep < x.rep)")
+        & may_be_similar("x", "y", percent)))
+    more = confirmed(across.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct(),
+                     docs, percent)
     if not more.isEmpty():
         roots = connected(links.union(more))
 
