@@ -27,7 +27,7 @@ from shelfwise.llm.ranges import number_ranges, range_bounds
 from shelfwise.plans.checkpoints import write_intermediate
 
 #: Words kept per worker before the cache starts afresh.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 500_000
 DIMENSIONS, BITS = 4, 8
 
 
@@ -49,13 +49,25 @@ class WordTokenizer:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if self._tokenizer is None:
             self._tokenizer, self._known = Tokenizer.from_str(self.definition), {"": b""}
+            self._bar = self._tokenizer.encode("|", add_special_tokens=False).ids
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self._known) > CACHE_WORDS:
             self._known = {"": b""}
         known = self._known
-        missing = list(set().union(*split).difference(known))
-        for word, encoding in zip(missing, self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, "<u4").tobytes()
+        missing = set().union(*split).difference(known)
+        # Words are encoded many at a time, with a bar between them that is cut out again.
+        barred = [word for word in missing if "|" in word or len(self._bar) != 1]
+        plain = list(missing.difference(barred))
+        rows = [plain[at:at + 64] for at in range(0, len(plain), 64)]
+        for words, encoding in zip(rows, self._tokenizer.encode_batch_fast(
+                [" | ".join(row) for row in rows], add_special_tokens=False)):
+            ids = np.array(encoding.ids, "<u4")
+            ends = np.flatnonzero(ids == self._bar[0]).tolist()
+            packed = ids.tobytes()
+            for word, start, end in zip(words, [-1, *ends], [*ends, len(ids)]):
+                known[word] = packed[4 * start + 4:4 * end]
+        for word in barred:
+            known[word] = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
