@@ -10,11 +10,11 @@ Alike lines must share a word among their first few (the prefix), so lines
 are joined on prefix words only, and length, position and a parity sketch of
 the sets rule out most pairs before full word sets are compared.
 
-Equal sets are collapsed: a set enters the join once, at its first place. In
-a bucket of many lines (one prefix word) a line that clearly resembles the
-bucket's first line is compared with that one alone. If the comparison then
-fails, the line is compared with the whole bucket, so no match is lost while
-large families of variants cost one pair a line.
+Equal sets are collapsed: a set enters the join once, at its first place. Of
+the lines with one prefix word, those whose sketch resembles the first of them
+are compared with that one alone. Lines for which every such comparison fails
+are then compared with all, so no match is lost while a large family of
+variants costs one pair a line.
 
 Null texts have no lines. Rows that share an id count as one document, and
 rows without one are left as they are. An empty table gives an empty result.
@@ -33,10 +33,6 @@ from shelfwise.plans.checkpoints import write_intermediate
 
 _BLANK = r"[\x20\x09-\x0D]+"
 RARITY_SLOTS = 1 << 12
-#: Buckets up to this size are compared in full at once.
-SMALL_BUCKET = 64
-#: Sets that make up more than one in so many lines are collapsed before the exchange.
-FREQUENT_SHARE = 10_000
 
 
 def words_of(line: Column) -> Column:
@@ -49,10 +45,10 @@ def lines_of(docs: DataFrame) -> DataFrame:
         .select("doc", "line", words_of(F.col("of")).alias("words"))
 
 
-def rarity_table(lines: DataFrame) -> Column:
-    """Logarithmic word counts over the corpus, by hash slot; a constant array of fixed size."""
+def rarity_table(docs: DataFrame) -> Column:
+    """Logarithmic counts of documents with a word, by hash slot; a constant array of fixed size."""
     slot = F.pmod(F.xxhash64("word"), F.lit(RARITY_SLOTS)).cast("int")
-    counted = lines.select(F.explode("words").alias("word")).groupBy(slot.alias("slot")).count().collect()
+    counted = docs.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy(slot.alias("slot")).count().collect()
     table = np.zeros(RARITY_SLOTS, np.int64)
     for slot, n in counted:
         table[slot] = int(1000 * math.log2(n + 1))
@@ -69,11 +65,16 @@ def ranked(words: Column, rarity: Column) -> Column:
     return F.sort_array(F.transform(words, number))
 
 
-def parity(numbers: Column) -> Column:
-    """64 parity bits of a set; two sets differ in at least as many elements as their sketches in bits."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(
-        F.call_function("shiftleft", one, x.bitwiseAND(F.lit(63)).cast("int"))))
+def parity(numbers: Column, half: int) -> Column:
+    """One half of a set's 128 parity bits; two sets differ in at least as many elements as bits."""
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    return F.aggregate(numbers, none, lambda bits, x: bits.bitwiseXOR(F.when(
+        x.bitwiseAND(F.lit(64)) == 64 * half,
+        F.call_function("shiftleft", one, x.bitwiseAND(F.lit(63)).cast("int"))).otherwise(none)))
+
+
+def bits_apart(a: str, b: str) -> str:
+    return f"(bit_count({a}bits ^ {b}bits) + bit_count({a}more_bits ^ {b}more_bits))"
 
 
 def precedes(a: str, b: str) -> str:
@@ -88,48 +89,47 @@ def similar_lines(docs: DataFrame, percent: int = 75, min_words: int = 10, id_co
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     lines = lines_of(docs).filter(F.size("words") >= min_words)
-    sets = lines.select("doc", "line", ranked(F.col("words"), rarity_table(lines)).alias("set"))
-    sets = sets.select("doc", "line", "set", F.xxhash64("set").alias("of"))
+    sets = lines.select("doc", "line", ranked(F.col("words"), rarity_table(docs)).alias("set"))
+    # Alike sets share a word among the first n - ceil(share * n) + 1.
+    prefix = F.slice("set", 1, F.size("set") - F.ceil(F.size("set") * percent / 100).cast("int") + 1)
+    sets = write_intermediate(sets.select("doc", "line", F.xxhash64("set").alias("of"), F.size("set").alias("n"),
+                                          parity(F.col("set"), 0).alias("bits"), parity(F.col("set"), 1).alias("more_bits"),
+                                          prefix.alias("prefix")), "sets")
 
     # Equal sets: every place but the first is a repeat.
-    places = write_intermediate(sets.select("doc", "line", "of"), "places")
+    places = sets.select("doc", "line", "of")
     classes = write_intermediate(places.groupBy("of").agg(F.min(F.struct("doc", "line")).alias("first"),
-                                                          F.count(F.lit(1)).alias("n")).filter("n > 1"), "classes")
-    repeats = places.join(classes, "of").filter("doc != first.doc or line != first.line").select(
+                                                          F.count(F.lit(1)).alias("copies")), "classes")
+    repeats = places.join(classes.filter("copies > 1"), "of").filter("doc != first.doc or line != first.line").select(
         "doc", "line", F.col("first.doc").alias("like_doc"), F.col("first.line").alias("like_line"),
         F.lit(1.0).alias("similarity")).distinct()
-    frequent = classes.filter(F.col("n") * FREQUENT_SHARE > places.count()).select("of", "first")
 
-    # Alike sets share a word among the first n - ceil(share * n) + 1.
-    n = F.size("set")
-    prefix = n - F.ceil(n * percent / 100).cast("int") + 1
-    entries = sets.join(F.broadcast(frequent), "of", "left").filter(
-        "first is null or (doc = first.doc and line = first.line)") \
-        .select("doc", "line", "of", n.cast("int").alias("n"), parity(F.col("set")).alias("bits"),
-                F.posexplode(F.slice("set", 1, prefix)).alias("at", "word"))
+    once = sets.groupBy("of").agg(F.min(F.struct("doc", "line", "n", "bits", "more_bits", "prefix")).alias("set")).select("set.*")
+    entries = once.select("doc", "line", "n", "bits", "more_bits", F.posexplode("prefix").alias("at", "word"))
     within = Window.partitionBy("word")
-    once = entries.withColumn("copy", F.row_number().over(Window.partitionBy("word", "of").orderBy("doc", "line"))) \
-        .filter("copy = 1").drop("copy")
-    rows = once.withColumns({
-        "size": F.count(F.lit(1)).over(within),
-        "first": F.min(F.struct("doc", "line", "bits", "n")).over(within)}).filter("size > 1")
-    rows = write_intermediate(rows.withColumn("settled", F.expr(
-        f"size > {SMALL_BUCKET} and {200 + 2 * percent} * bit_count(bits ^ first.bits) <= {100 - percent} * (n + first.n)"))
-        .select("*", F.expr("first.doc = doc and first.line = line").alias("leads")).drop("first", "size"), "prefixes")
-
-    alike = (f"e.word = l.word and {precedes('e', 'l')} and 100 * least(e.n, l.n) >= {percent} * greatest(e.n, l.n)"
+    rows = entries.withColumns({"size": F.count(F.lit(1)).over(within),
+                                "first": F.min(F.struct("doc", "line", "bits", "more_bits", "n")).over(within)}).filter("size > 1")
+    rows = rows.withColumns({
+        "leads": F.expr("first.doc = doc and first.line = line"),
+        "settled": F.expr(f"100 * least(first.n, n) >= {percent} * greatest(first.n, n) and "
+                          f"{100 + percent} * {bits_apart('', 'first.')} <= {100 - percent} * (n + first.n)")}) \
+        .drop("first", "size")
+
+    alike = (f"100 * least(e.n, l.n) >= {percent} * greatest(e.n, l.n)"
              # The words from the shared one on must suffice for the overlap needed.
              f" and {100 + percent} * (least(e.at, l.at) + least(e.n - e.at, l.n - l.at)) >= {percent} * (e.n + l.n)"
-             f" and {100 + percent} * bit_count(e.bits ^ l.bits) <= {100 - percent} * (e.n + l.n)")
-    pair = ["l.doc", "l.line", F.col("e.doc").alias("like_doc"), F.col("e.line").alias("like_line")]
-    pairs = rows.alias("l").join(rows.alias("e"), F.expr(f"{alike} and (e.leads or not l.settled)")).select(*pair)
-    found = compared(pairs.distinct(), docs, percent)
-    open_lines = write_intermediate(rows.filter("settled").select("doc", "line").distinct()
+             f" and {100 + percent} * {bits_apart('e.', 'l.')} <= {100 - percent} * (e.n + l.n)")
+    same = f"e.word = l.word and {precedes('e', 'l')}"
+    pair = ["l.doc", "l.line", F.col("e.doc").alias("like_doc"), F.col("e.line").alias("like_line"), "l.settled"]
+    joined = rows.alias("l").join(rows.alias("e"), F.expr(f"{same} and if(l.settled, e.leads, {alike})"))
+    pairs = write_intermediate(joined.select(*pair).distinct(), "pairs")
+    found = compared(pairs.drop("settled").distinct(), docs, percent)
+    open_lines = write_intermediate(pairs.filter("settled").select("doc", "line").distinct()
                                     .join(found, ["doc", "line"], "left_anti"), "open")
     if not open_lines.isEmpty():
         rest = rows.filter("settled").join(open_lines, ["doc", "line"], "left_semi")
-        pairs = rest.alias("l").join(rows.alias("e"), F.expr(f"{alike} and not e.leads")).select(*pair)
-        found = found.union(compared(pairs.distinct(), docs, percent))
+        pairs = rest.alias("l").join(rows.alias("e"), F.expr(f"{same} and {alike} and not e.leads"))
+        found = found.union(compared(pairs.select(*pair[:4]).distinct(), docs, percent))
     return repeats.union(found).groupBy("doc", "line").agg(
         F.min(F.struct("like_doc", "like_line", "similarity")).alias("like")).select("doc", "line", "like.*")
 
