@@ -49,12 +49,14 @@ def parse_date_strict(c: Column | str, label: str = "date") -> Column:
 
 
 def parse_datetime(date: Column | str, time: Column | str) -> Column:
-    """A parsed date plus HH:mm:ss text to a zone-less timestamp; null if either is bad."""
+    """A parsed date plus HH:mm:ss text to a zone-less timestamp; null if either is bad.
+
+    No time zone takes part, so times that a zone's summer time skips stay as they are.
+    """
     date, time = _col(date), _col(time)
     return F.when(
         date.isNotNull() & time.rlike(TIME_PATTERN),
-        F.try_to_timestamp(F.concat_ws(" ", F.date_format(date, "yyyy-MM-dd"), time),
-                           F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
+        F.concat_ws(" ", date.cast("string"), time).cast("timestamp_ntz"),
     )
 
 

@@ -18,7 +18,9 @@ from shelfwise.operators import measures as M
 from shelfwise.operators import quality as Q
 from shelfwise.operators import rfm as R
 from shelfwise.operators import transform as T
+from shelfwise.plans.checkpoints import scratch_folder
 from shelfwise.plans.warehouse import Warehouse
+from shelfwise.sources.csv import read_csv, write_csv
 from shelfwise.sources.raw import load_raw, strip_order
 
 
@@ -196,46 +198,53 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     return C.payment_mix(_wh(spark, folder).transactions)
 
 
-# BI extracts (as DataFrames; ``export_bundle`` writes them)
+# BI extracts: each is written as headered CSV to a folder of its own run and returned from there.
+
+def _extract(df: DataFrame, name: str, one_file: bool = False) -> DataFrame:
+    """Write an extract; the small summaries go to one file, which keeps their order."""
+    path = scratch_folder(df.sparkSession, name)
+    write_csv(df.coalesce(1) if one_file else df, path)
+    return read_csv(df.sparkSession, path, df.schema)
+
 
 def export_customers(spark: SparkSession, folder: str) -> DataFrame:
     """BI extract of the customer dimension."""
-    return B.export_customers(_wh(spark, folder).customers)
+    return _extract(B.export_customers(_wh(spark, folder).customers), "export_customers")
 
 
 def export_products(spark: SparkSession, folder: str) -> DataFrame:
     """BI extract of the product dimension."""
-    return B.export_products(load_raw(spark, folder).products)
+    return _extract(B.export_products(load_raw(spark, folder).products), "export_products")
 
 
 def export_stores(spark: SparkSession, folder: str) -> DataFrame:
     """BI extract of the store dimension."""
-    return B.export_stores(load_raw(spark, folder).stores)
+    return _extract(B.export_stores(load_raw(spark, folder).stores), "export_stores")
 
 
 def export_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """BI extract of the transactions with calendar and profit."""
-    return B.export_transactions(_wh(spark, folder).transactions)
+    return _extract(B.export_transactions(_wh(spark, folder).transactions), "export_transactions")
 
 
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per month of sales: counts, revenue, profit, mean value, margin."""
-    return B.monthly_summary(_wh(spark, folder).transactions)
+    return _extract(B.monthly_summary(_wh(spark, folder).transactions), "monthly_summary", one_file=True)
 
 
 def subcategory_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per category and subcategory: transactions, units, revenue, profit."""
-    return B.subcategory_performance(_wh(spark, folder).fact_sales)
+    return _extract(B.subcategory_performance(_wh(spark, folder).fact_sales), "subcategory_performance", one_file=True)
 
 
 def store_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per region and store: transactions, revenue, profit, mean value."""
-    return B.store_performance(_wh(spark, folder).fact_sales)
+    return _extract(B.store_performance(_wh(spark, folder).fact_sales), "store_performance", one_file=True)
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Six headline KPIs as name, value and type rows."""
-    return B.kpi_summary(_wh(spark, folder).transactions)
+    return _extract(B.kpi_summary(_wh(spark, folder).transactions), "kpi_summary", one_file=True)
 
 
 # Dashboard measures
@@ -299,6 +308,12 @@ def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return Q.referential_integrity(raw.purchases, raw.as_dict())
 
 
+def invalid_references(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction rows whose customer, product or store is unknown, per reference."""
+    raw = load_raw(spark, folder)
+    return Q.invalid_references(raw.purchases, raw.as_dict())
+
+
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the five warehouse tables."""
     return Q.table_counts(_wh(spark, folder).tables())
@@ -326,7 +341,6 @@ def raw_ingest_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Whole ETL written to a new folder; returns the written tables' row counts."""
-    from shelfwise.plans.checkpoints import scratch_folder
     from shelfwise.plans.etl import build_warehouse as build
 
     return build(load_raw(spark, folder), scratch_folder(spark, "warehouse"), strict=False).counts
@@ -335,14 +349,12 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def export_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Nine BI extracts written as CSV; returns their written row counts."""
     from shelfwise.plans.bundle import export_bundle as bundle
-    from shelfwise.plans.checkpoints import scratch_folder
 
     return bundle(_wh(spark, folder), scratch_folder(spark, "bundle"))
 
 
 def clustered_fact_write(spark: SparkSession, folder: str) -> DataFrame:
     """Sales fact written by year and date, read back."""
-    from shelfwise.plans.checkpoints import scratch_folder
     from shelfwise.sources.warehouse import write_clustered
 
     path = scratch_folder(spark, "fact")
@@ -354,7 +366,6 @@ def clustered_fact_write(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw table written as CSV and read back, with rows compared."""
-    from shelfwise.plans.checkpoints import scratch_folder
     from shelfwise.sources.csv import round_trip
 
     raw = load_raw(spark, folder)
@@ -485,7 +496,6 @@ def synth_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def generate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Four synthetic raw tables written as CSV; returns their row counts."""
     from shelfwise.operators.synth import generate_raw_tables as generate
-    from shelfwise.plans.checkpoints import scratch_folder
 
     _check_stand_in(spark, folder, "purchases")
     return generate(spark, scratch_folder(spark, "generated"))
@@ -500,7 +510,6 @@ def _feed_glob(folder: str) -> str:
 
 def stream_ingest_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """The feed ingested as a stream; returns the loaded transactions."""
-    from shelfwise.plans.checkpoints import scratch_folder
     from shelfwise.streaming.ingest import read_ingested, start_ingest
 
     base = scratch_folder(spark, "ingest")
@@ -515,7 +524,6 @@ def stream_ingest_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming daily revenue per store; returns the current totals."""
-    from shelfwise.plans.checkpoints import scratch_folder
     from shelfwise.streaming.daily_revenue import (
         read_daily_store_revenue, start_daily_store_revenue,
     )

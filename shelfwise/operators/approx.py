@@ -23,13 +23,16 @@ def approx_monthly_customers(tx: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
     """Estimated distinct customers per month and over all months, in one aggregation.
 
     A rollup over year_month yields the monthly sketches and the grand total
-    from the same pass; the total is then copied onto each month's row.
+    from the same pass; the total is then copied onto each month's row. It is
+    at most the sum of the months, which the true figures obey as well.
     """
     rolled = dated(tx).withColumn("year_month", year_month()).rollup("year_month").agg(
         F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
         F.grouping("year_month").alias("_total"))
-    total = F.max(F.when(F.col("_total") == 1, F.col("approx_customers"))).over(
-        Window.partitionBy())
+    everything = Window.partitionBy()
+    total = F.least(
+        F.max(F.when(F.col("_total") == 1, F.col("approx_customers"))).over(everything),
+        F.sum(F.when(F.col("_total") == 0, F.col("approx_customers"))).over(everything))
     return rolled.withColumn("approx_customers_total", total).filter(F.col("_total") == 0) \
         .select("year_month", F.col("approx_customers").cast("long"),
                 F.col("approx_customers_total").cast("long")).orderBy("year_month")

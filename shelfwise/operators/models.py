@@ -85,7 +85,9 @@ def monthly_revenue_forecast(fact: DataFrame, horizon: int = 12) -> DataFrame:
         "slope": F.coalesce("slope", F.lit(0.0)),
         "intercept": F.coalesce("intercept", F.col("mean_revenue")),
     })
-    residual = monthly.join(fit.select("category", "slope", "intercept"), "category", "left") \
+    # Sales of unknown products have no category; they form one of their own.
+    lines = fit.select(F.col("category").alias("_of"), "slope", "intercept")
+    residual = monthly.join(lines, F.col("category").eqNullSafe(F.col("_of")), "left") \
         .withColumn("resid", F.col("revenue") - (F.col("intercept") + F.col("slope") * F.col("t")))
     season = residual.groupBy("category", "month").agg(F.avg("resid").alias("seasonal"))
     # Every category is forecast for the same months: those after the latest month of any.
@@ -94,7 +96,9 @@ def monthly_revenue_forecast(fact: DataFrame, horizon: int = 12) -> DataFrame:
         .withColumn("t", latest + F.col("step")) \
         .withColumn("year", F.floor(F.col("t") / 12).cast("int")) \
         .withColumn("month", (F.col("t") % 12 + 1).cast("int"))
-    out = future.join(season, ["category", "month"], "left").withColumn(
+    season = season.select(F.col("category").alias("_of"), F.col("month").alias("_month"), "seasonal")
+    out = future.join(season, F.col("category").eqNullSafe(F.col("_of")) & (F.col("month") == F.col("_month")),
+                      "left").withColumn(
         "trend", F.col("intercept") + F.col("slope") * F.col("t"))
     return out.select(
         "category",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import is_date_text, parse_date, parse_date_strict
@@ -72,9 +72,14 @@ def duplicate_count(purchases: DataFrame, key: str = "transaction_id") -> DataFr
     ).withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
-def negative_amounts(purchases: DataFrame, column: str = "total_amount") -> DataFrame:
-    """Deduplicated purchase rows whose ``column`` is strictly below zero."""
-    return strip_order(deduplicate_purchases(purchases)).filter(F.col(column) < 0)
+def negative_amounts(purchases: DataFrame, column: str = "total_amount",
+                     count: Observation | None = None) -> DataFrame:
+    """Deduplicated purchase rows whose ``column`` is strictly below zero.
+
+    ``count`` reports their number as ``negative_rows`` once the rows are read.
+    """
+    rows = strip_order(deduplicate_purchases(purchases)).filter(F.col(column) < 0)
+    return rows.observe(count or Observation("negative_amounts"), F.count(F.lit(1)).alias("negative_rows"))
 
 
 def parse_dates(tables: Mapping[str, DataFrame], strict: bool = True) -> DataFrame:

@@ -66,7 +66,9 @@ def dimension(master: DataFrame, key: str, columns: Sequence[str] | None = None)
     if len(present) < len(ORDER_COLUMNS):
         # A table without arrival order (a generated one): the lowest row wins.
         return first_per_key(slim.select(*cols), [key], cols[1:] or [key])
-    return strip_order(first_per_key(slim, [key], as_aggregate=True))
+    # Rebalancing leaves the joins to shuffle both sides themselves, which lets
+    # Spark split a hot key (the guest account, a best-selling product).
+    return strip_order(first_per_key(slim, [key], as_aggregate=True)).hint("rebalance")
 
 
 def lookup_price(purchases: DataFrame, products: DataFrame) -> DataFrame:

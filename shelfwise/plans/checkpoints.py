@@ -2,8 +2,8 @@
 
 The folder is the one the cluster names in ``spark.checkpoint.dir``: a
 shared file system every executor can reach, so a lost executor never takes
-a written intermediate with it. When that setting is absent, a folder under
-the session's ``spark.sql.warehouse.dir`` (where its tables live) is used.
+a written intermediate with it. A local session without that setting uses a folder
+under ``spark.sql.warehouse.dir``; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        # Unset: use a folder beside the session's tables, which live on the
-        # cluster's shared storage.
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_shelfwise_checkpoints"
     sc.setCheckpointDir(configured)

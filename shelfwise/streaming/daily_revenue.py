@@ -22,7 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.streaming.ingest import BATCH_COLUMN, write_batch
 
-LATENESS = "30 days"
+#: A sale still counts this many days after the latest date seen.
+LATE_DAYS = 30
+# Spark drops rows at the watermark itself, so it trails by half a day more.
+LATENESS = f"{LATE_DAYS} days 12 hours"
 
 
 def start_daily_store_revenue(spark: SparkSession, transactions: str, out: str,
@@ -54,6 +57,13 @@ def read_daily_store_revenue(spark: SparkSession, out: str) -> DataFrame:
     ).select("sale_date", "store_id", "_v.transactions", "_v.revenue")
 
 
+def read_final_days(spark: SparkSession, out: str, late_days: int = LATE_DAYS) -> DataFrame:
+    """The totals that can no longer change: days more than ``late_days`` before the latest one."""
+    totals = read_daily_store_revenue(spark, out)
+    latest = totals.agg(F.max("sale_date").alias("latest"))
+    return totals.join(F.broadcast(latest), F.date_diff("latest", "sale_date") > late_days).drop("latest")
+
+
 def _reference_sql() -> str:
     from shelfwise.operators.transform import LOADED_TABLES_SQL
 

@@ -18,6 +18,7 @@ overwrites only its own partition with identical rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,9 +58,24 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(sink)
 
 
+def is_published(spark: SparkSession, sink: str, batch_id: int) -> bool:
+    """Whether ``sink`` already holds this micro-batch."""
+    try:
+        spark.read.parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
+    except AnalysisException:
+        return False
+    return True
+
+
 def ingest_batch(touched: DataFrame, batch_id: int, products: DataFrame, sink: str) -> None:
-    """Load the ids first seen in this micro-batch, re-reading only the batch's files."""
+    """Load the ids first seen in this micro-batch, re-reading only the batch's files.
+
+    A replayed batch that is in the sink already stays untouched: streams that
+    read the sink would take rewritten files for new sales.
+    """
     spark = touched.sparkSession
+    if is_published(spark, sink, batch_id):
+        return
     new = touched.filter(F.col("first.at") == F.col("last_seen")).select(
         "transaction_id", F.col("first._file").alias("_file"), F.col("first._row").alias("_row")
     ).persist()
