@@ -82,8 +82,9 @@ def host_rates(judged: DataFrame) -> DataFrame:
     noise = mean * (1 - mean)
     room = n - squares / n
     # Variance between hosts beyond what sampling alone gives; none means one rate for all.
+    # The prior weighs as much as one document at least.
     between = (spread - n * mean * mean - noise * (k - 1)) / room if room > 0 else 0.0
-    strength = max(noise / between - 1, 0.0) if between > 0 else float(n) * 1e6
+    strength = max(noise / between - 1, 1.0) if between > 0 else float(n) * 1e6
     return hosts.withColumn("rate", (F.col("failures") + mean * strength) / (F.col("documents") + strength))
 
 
