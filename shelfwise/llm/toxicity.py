@@ -165,6 +165,7 @@ def fit(texts: Sequence[str], labels: Sequence[int], rounds: int = 50, max_lines
             group = marked if tags.any() else plain
             if tokens and len(group) < max_lines and (tags.any() or len(plain) < 3 * len(marked) + 100):
                 group.append((np.array([found + (0,) * (width - len(found)) for found in tokens]), tags))
+    known.clear()  # the words of the sample are no longer needed
     lines = sorted(marked + plain, key=lambda line: -len(line[0]))
     truth, active = laid_out([tags.astype(float) for _, tags in lines])
     inside = np.arange(truth.shape[1]) < active[:, None]
