@@ -18,59 +18,107 @@ variants costs one pair a line.
 
 Null texts have no lines. Rows that share an id count as one document, and
 rows without one are left as they are. An empty table gives an empty result.
-Only built-in expressions are used.
+Word sets are made with numpy, many lines at once; built-in expressions join
+and compare them.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.shingles import mix, word_places
 from shelfwise.plans.checkpoints import write_intermediate
 
 _BLANK = r"[\x20\x09-\x0D]+"
-RARITY_SLOTS = 1 << 12
+#: Word counts are kept by hash slot, so that their table has a fixed size.
+RARITY_SLOTS = 1 << 18
+#: Characters of text whose words are handled at once.
+BLOCK = 200_000
 
 
 def words_of(line: Column) -> Column:
     return F.array_distinct(F.array_remove(F.split(F.lower(line), _BLANK), ""))
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc``, ``line`` (its number from 0) and its ``words``."""
-    return docs.filter("doc is not null").select("doc", F.posexplode(F.split("text", "\n")).alias("line", "of")) \
-        .select("doc", "line", words_of(F.col("of")).alias("words"))
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Ids and texts of the rows (doc, text), some ``BLOCK`` characters at a time."""
+    for batch in batches:
+        ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
+        ends = np.cumsum([len(text) for text in texts]) // BLOCK
+        cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield ids[start:end], texts[start:end]
 
 
-def rarity_table(docs: DataFrame) -> Column:
-    """Logarithmic counts of documents with a word, by hash slot; a constant array of fixed size."""
-    slot = F.pmod(F.xxhash64("word"), F.lit(RARITY_SLOTS)).cast("int")
-    counted = docs.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy(slot.alias("slot")).count().collect()
-    table = np.zeros(RARITY_SLOTS, np.int64)
-    for slot, n in counted:
-        table[slot] = int(1000 * math.log2(n + 1))
-    return F.lit(table)
+def rarity_table(docs: DataFrame) -> np.ndarray:
+    """Logarithmic counts of the corpus's words, by hash slot."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RARITY_SLOTS, np.int64)
+        for _, texts in text_blocks(batches):
+            hashes, _ = word_places("\n".join(texts).lower().encode())
+            counts += np.bincount((hashes % np.uint64(RARITY_SLOTS)).astype(np.int64), minlength=RARITY_SLOTS)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
 
+    found = docs.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(RARITY_SLOTS)
+    table[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return np.minimum(127, 3 * np.log2(table + 1)).astype(np.uint64)
 
-def ranked(words: Column, rarity: Column) -> Column:
-    """Words as integers, rare ones first: the rarity above a 48-bit hash."""
-    def number(word: Column) -> Column:
-        hashed = F.xxhash64(word)
-        return F.shiftleft(F.element_at(rarity, F.pmod(hashed, F.lit(RARITY_SLOTS)).cast("int") + 1), 47).bitwiseOR(
-            F.shiftrightunsigned(hashed, 17))
 
-    return F.sort_array(F.transform(words, number))
+def line_sets(rarity: np.ndarray, percent: int, min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from rows (doc, text) to the word sets of their lines, as ``SETS`` describes them.
 
-
-def parity(numbers: Column, half: int) -> Column:
-    """One half of a set's 128 parity bits; two sets differ in at least as many elements as bits."""
-    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-    return F.aggregate(numbers, none, lambda bits, x: bits.bitwiseXOR(F.when(
-        x.bitwiseAND(F.lit(64)) == 64 * half,
-        F.call_function("shiftleft", one, x.bitwiseAND(F.lit(63)).cast("int"))).otherwise(none)))
+    Words are integers, rare ones first: the rarity above 56 bits of hash.
+    """
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in text_blocks(batches):
+            raw = "\n".join(texts).lower().encode()
+            hashes, starts = word_places(raw)
+            breaks = np.flatnonzero(np.frombuffer(raw, np.uint8) == 10)
+            line = np.searchsorted(breaks, starts)
+            number = (rarity[(hashes % np.uint64(RARITY_SLOTS)).astype(np.int64)] << np.uint64(56)) | (hashes >> np.uint64(8))
+            order = np.lexsort((number, line))
+            line, number = line[order], number[order]
+            new = np.ones(len(line), bool)
+            new[1:] = (line[1:] != line[:-1]) | (number[1:] != number[:-1])
+            line, number = line[new], number[new]
+            sizes = np.bincount(line, minlength=len(breaks) + 1)
+            keep = sizes[line] >= min_words
+            line, number = line[keep], number[keep]
+            lines = np.flatnonzero(sizes >= min_words)
+            if len(lines) == 0:
+                continue
+            n = sizes[lines]
+            first = np.cumsum(n) - n
+            bit = np.uint64(1) << (number & np.uint64(63))
+            half = (number & np.uint64(64)) == 0
+            # Alike sets share a word among the first n - ceil(share * n) + 1.
+            prefix = n + (-n * percent) // 100 + 1
+            at = np.arange(len(number)) - np.repeat(first, n)
+            # Where each text's lines begin; a text follows the one before it after a line break.
+            before = np.cumsum([0] + [text.count("\n") + 1 for text in texts])
+            doc = np.searchsorted(before, lines, side="right") - 1
+            columns = [
+                pa.array(ids[doc]), pa.array((lines - before[doc]).astype(np.int32)),
+                pa.array(np.add.reduceat(mix(number), first).view(np.int64)), pa.array(n.astype(np.int32)),
+                pa.array(np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), first).view(np.int64)),
+                pa.array(np.bitwise_xor.reduceat(np.where(half, np.uint64(0), bit), first).view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(np.cumsum([0, *prefix]).astype(np.int32)),
+                                         pa.array(number[at < np.repeat(prefix, n)].view(np.int64)))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "line", "of", "n", "bits", "more_bits", "prefix"])
+
+    return sets
+
+
+#: The place of a line, a hash of its set, the set's size, its 128 parity bits (two sets differ in at
+#: least as many words as bits) and its rarest words.
+SETS = "doc {}, line int, of long, n int, bits long, more_bits long, prefix array<long>"
 
 
 def bits_apart(a: str, b: str) -> str:
@@ -87,24 +135,20 @@ def similar_lines(docs: DataFrame, percent: int = 75, min_words: int = 10, id_co
 
     Columns: ``doc``, ``line``, ``like_doc``, ``like_line`` and ``similarity``.
     """
-    docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    lines = lines_of(docs).filter(F.size("words") >= min_words)
-    sets = lines.select("doc", "line", ranked(F.col("words"), rarity_table(docs)).alias("set"))
-    # Alike sets share a word among the first n - ceil(share * n) + 1.
-    prefix = F.slice("set", 1, F.size("set") - F.ceil(F.size("set") * percent / 100).cast("int") + 1)
-    sets = write_intermediate(sets.select("doc", "line", F.xxhash64("set").alias("of"), F.size("set").alias("n"),
-                                          parity(F.col("set"), 0).alias("bits"), parity(F.col("set"), 1).alias("more_bits"),
-                                          prefix.alias("prefix")), "sets")
+    docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).dropna()
+    sets = write_intermediate(docs.mapInArrow(line_sets(rarity_table(docs), percent, min_words),
+                                              SETS.format(docs.schema["doc"].dataType.simpleString())), "sets")
 
     # Equal sets: every place but the first is a repeat.
-    places = sets.select("doc", "line", "of")
-    classes = write_intermediate(places.groupBy("of").agg(F.min(F.struct("doc", "line")).alias("first"),
-                                                          F.count(F.lit(1)).alias("copies")), "classes")
-    repeats = places.join(classes.filter("copies > 1"), "of").filter("doc != first.doc or line != first.line").select(
-        "doc", "line", F.col("first.doc").alias("like_doc"), F.col("first.line").alias("like_line"),
-        F.lit(1.0).alias("similarity")).distinct()
-
-    once = sets.groupBy("of").agg(F.min(F.struct("doc", "line", "n", "bits", "more_bits", "prefix")).alias("set")).select("set.*")
+    key = ["of", "bits", "more_bits"]
+    classes = write_intermediate(sets.groupBy(*key).agg(
+        F.min(F.struct("doc", "line", "n", "prefix")).alias("first"), F.count(F.lit(1)).alias("copies")), "classes")
+    repeats = sets.select("doc", "line", *key).join(
+        classes.filter("copies > 1").select(*key, F.col("first.doc").alias("like_doc"), F.col("first.line").alias("like_line")), key) \
+        .filter("doc != like_doc or line != like_line") \
+        .select("doc", "line", "like_doc", "like_line", F.lit(1.0).alias("similarity")).distinct()
+
+    once = classes.select("first.*", "bits", "more_bits")
     entries = once.select("doc", "line", "n", "bits", "more_bits", F.posexplode("prefix").alias("at", "word"))
     within = Window.partitionBy("word")
     rows = entries.withColumns({"size": F.count(F.lit(1)).over(within),

@@ -24,17 +24,22 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word of a UTF-8 text, A-Z lower-cased."""
+    return word_places(text)[0]
+
+
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word and the byte it starts at."""
     raw = np.frombuffer(text, np.uint8)
     space = np.concatenate([[True], _IS_SPACE[raw], [True]])
     starts = np.flatnonzero(space[:-1] & ~space[1:])
     if len(starts) == 0:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), starts
     ends = np.flatnonzero(~space[:-1] & space[1:])
     begun = np.zeros(len(raw), np.int64)
     begun[starts] = starts
     place = np.arange(len(raw)) - np.maximum.accumulate(begun)
     values = _BYTE[raw] * _PLACE[place & 0xFFFF]
-    return mix(np.add.reduceat(values, starts) + (ends - starts).astype(np.uint64))
+    return mix(np.add.reduceat(values, starts) + (ends - starts).astype(np.uint64)), starts
 
 
 def shingle_set(text: bytes, words: int = 5) -> np.ndarray:
