@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 MAX_FORMS = 50_000
 CACHE_WORDS = 300_000
+#: Tokens whose marginals are computed at once, padding included.
+CELLS = 1_000_000
 _EDGES = re.compile(r"^\W+|\W+$")
 
 
@@ -94,8 +96,11 @@ class ToxicityModel:
         scores = [self.token_scores(text.split()) for text in texts]
         order = sorted(range(len(texts)), key=lambda i: -len(scores[i]))
         out: list[np.ndarray] = [np.zeros(0)] * len(texts)
-        for at in range(0, len(order), 256):
-            some = order[at:at + 256]
+        at = 0
+        while at < len(order):
+            # The first is the longest; the limit keeps very long texts from filling the memory.
+            some = order[at:at + min(256, 1 + CELLS // (1 + len(scores[order[at]])))]
+            at += len(some)
             chances, *_ = marginals(*laid_out([scores[i] for i in some]), self.chain)
             for column, i in enumerate(some):
                 out[i] = chances[:len(scores[i]), column]
@@ -113,22 +118,30 @@ def evidence(chances: Sequence[np.ndarray]) -> np.ndarray:
 
 
 class KnownForms(dict):
-    """Word to the numbers of those of its forms that the field has weights for; filled as asked."""
+    """Word to the numbers of those of its forms that the field has weights for; a cache filled as asked."""
 
     def __init__(self, used: Sequence[str]):
         super().__init__()
         self.number = {form: i + 1 for i, form in enumerate(used)}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) > CACHE_WORDS // 3:
+            self.clear()
         found = self[word] = tuple(self.number[form] for form in forms(word) if form in self.number)
         return found
 
 
 def telling_forms(texts: Sequence[str], toxic: np.ndarray) -> tuple[set[int], KnownForms]:
     """The numbers of the forms that mark toxic tokens, and all forms that the field gets weights for."""
+    # Most forms occur once. Counts by hash, never too low, keep nearly all of these out of the exact count.
+    slots = np.zeros(1 << 22, np.int32)
+    for text in (text for text, label in zip(texts, toxic) if label):
+        found = {hash(form) % len(slots) for word in set(text.split()) for form in forms(word)}
+        slots[np.fromiter(found, np.int64, len(found))] += 1
+    repeated = slots >= 2
     in_toxic: Counter[str] = Counter()
     for text in (text for text, label in zip(texts, toxic) if label):
-        in_toxic.update({form for word in set(text.split()) for form in forms(word)})
+        in_toxic.update({form for word in set(text.split()) for form in forms(word) if repeated[hash(form) % len(slots)]})
     known = KnownForms(sorted(form for form, n in in_toxic.most_common(MAX_FORMS) if n >= 2))
     elsewhere: Counter[int] = Counter()
     for text in (text for text, label in zip(texts, toxic) if not label):
@@ -169,7 +182,7 @@ def fit(texts: Sequence[str], labels: Sequence[int], rounds: int = 50, max_lines
     lines = sorted(marked + plain, key=lambda line: -len(line[0]))
     truth, active = laid_out([tags.astype(float) for _, tags in lines])
     inside = np.arange(truth.shape[1]) < active[:, None]
-    ids = np.zeros((*truth.shape, width), np.int64)
+    ids = np.zeros((*truth.shape, width), np.int32)
     for i, (numbers, _) in enumerate(lines):
         ids[:len(numbers), i] = numbers
     ids = ids[inside]
@@ -179,15 +192,16 @@ def fit(texts: Sequence[str], labels: Sequence[int], rounds: int = 50, max_lines
     seen_pairs = np.array([[((previous == i) & (truth == j) & inside).sum() for j in (0, 1)] for i in (0, 1)])
     for _ in range(rounds):
         scores = np.zeros(truth.shape)
-        scores[inside] = bias + weights[ids].sum(axis=1)
+        scores[inside] = bias + sum(weights[column] for column in ids.T)
         chances, ahead, back = marginals(scores, active, np.exp(chain))
         error = (truth - chances)[inside]
-        came = np.vstack([np.zeros((1, truth.shape[1])), ahead[:-1]])
-        strength = np.exp(np.clip(scores, -30, 30))
-        pairs = np.array([[(came if i else 1 - came) * math.exp(chain[i, j]) * (strength * back if j else 1 - back)
-                           for j in (0, 1)] for i in (0, 1)])
-        expected = ((pairs / pairs.sum(axis=(0, 1))) * inside).sum(axis=(2, 3))
-        slopes = [np.bincount(ids.ravel(), np.repeat(error, width), len(weights)) - 0.1 * weights,
+        came = np.vstack([np.zeros((1, truth.shape[1])), ahead[:-1]])[inside]
+        strength, after = np.exp(np.clip(scores[inside], -30, 30)), back[inside]
+        pairs = [(came if i else 1 - came) * math.exp(chain[i, j]) * (strength * after if j else 1 - after)
+                 for i in (0, 1) for j in (0, 1)]
+        total = sum(pairs)
+        expected = np.array([(pair / total).sum() for pair in pairs]).reshape(2, 2)
+        slopes = [sum(np.bincount(column, error, len(weights)) for column in ids.T) - 0.1 * weights,
                   error.sum(), seen_pairs - expected - 0.1 * chain]
         slopes[0][0] = 0
         pace = [p + s * s for p, s in zip(pace, slopes)]
@@ -201,6 +215,7 @@ def fit(texts: Sequence[str], labels: Sequence[int], rounds: int = 50, max_lines
         bend = facts.T @ (facts * (p * (1 - p))[:, None]) + 0.1 * np.eye(3)
         curve = curve + np.linalg.solve(bend, facts.T @ (toxic - p) - 0.1 * curve)
     model.curve = curve
+    model._known.clear()
     return model
 
 
