@@ -18,7 +18,7 @@ from shelfwise.operators import measures as M
 from shelfwise.operators import quality as Q
 from shelfwise.operators import rfm as R
 from shelfwise.operators import transform as T
-from shelfwise.plans.checkpoints import scratch_folder
+from shelfwise.plans.checkpoints import scratch_folder, write_intermediate
 from shelfwise.plans.warehouse import Warehouse
 from shelfwise.sources.csv import read_csv, write_csv
 from shelfwise.sources.raw import load_raw, strip_order
@@ -157,7 +157,9 @@ def rfm_segments_last_purchase(spark: SparkSession, folder: str) -> DataFrame:
 def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded customers with tier, lifetime figures and RFM segment."""
     wh = _wh(spark, folder)
-    return R.customer_profile(wh.customers, _segments(spark, folder))
+    lifetime = write_intermediate(T.customer_lifetime(wh.transactions, known_only=False), "lifetime")
+    return R.customer_profile(T.add_lifetime(wh.raw.customers, lifetime),
+                              R.rfm_segments(R.rfm_scores(R.metrics_of_lifetime(lifetime))))
 
 
 # Chart data
@@ -350,7 +352,7 @@ def export_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Nine BI extracts written as CSV; returns their written row counts."""
     from shelfwise.plans.bundle import export_bundle as bundle
 
-    return bundle(_wh(spark, folder), scratch_folder(spark, "bundle"))
+    return bundle(_wh(spark, folder).materialized(("transactions",)), scratch_folder(spark, "bundle"))
 
 
 def clustered_fact_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,7 +411,7 @@ def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """RFM scores from approximate quintile boundaries."""
     from shelfwise.operators.approx import approx_rfm_scores as run
 
-    return run(R.rfm_metrics(_wh(spark, folder).transactions))
+    return run(write_intermediate(R.rfm_metrics(_wh(spark, folder).transactions), "rfm_metrics"))
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -544,7 +546,7 @@ def rfm_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Five k-means clusters of customers on standardised RFM."""
     from shelfwise.operators.models import rfm_kmeans_clusters as clusters
 
-    return clusters(R.rfm_metrics(_wh(spark, folder).transactions))
+    return clusters(write_intermediate(R.rfm_metrics(_wh(spark, folder).transactions), "rfm_metrics"))
 
 
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -559,4 +561,5 @@ def repeat_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.operators.models import repeat_purchase_propensity as propensity
 
     wh = _wh(spark, folder)
-    return propensity(wh.transactions, wh.customers)
+    sales = write_intermediate(wh.transactions.select("customer_id", "transaction_date", "total_amount"), "sales")
+    return propensity(sales, wh.customers)

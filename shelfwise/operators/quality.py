@@ -119,26 +119,22 @@ def orphan_flags(facts: DataFrame, masters: Mapping[str, DataFrame]) -> DataFram
     }).drop(*[f"_known_{ref}" for ref in REFERENCES])
 
 
-def orphan_count(facts: DataFrame, key: str, master: DataFrame, master_key: str | None = None
-                 ) -> DataFrame:
-    """One row, column ``orphans``: facts whose ``key`` is null or matches no master key.
+def orphan_counts(facts: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
+    """(reference, orphans) for customer, product and store: facts whose key is null or unknown.
 
-    Facts are counted per key first (combined map-side), so only one row per
-    distinct key and task is shuffled, and the join to the master's distinct
-    keys sees one row per key instead of every fact.
+    One pass over the facts counts each (reference, key), combined map-side,
+    so the join to the masters' keys sees one row per key instead of every fact.
     """
-    per_key = facts.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-    known = _master_keys(master, master_key or key)
-    return per_key.join(known, "_key", "left").agg(
-        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0))
-        .cast("long").alias("orphans"))
-
-
-def orphan_counts(facts: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
-    """(reference, orphans) for customer, product and store."""
-    parts = [orphan_count(facts, key, masters[table]).select(
-        F.lit(ref).alias("reference"), "orphans") for ref, (key, table) in REFERENCES.items()]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    keys = F.array(*[F.struct(F.lit(ref).alias("reference"), F.col(key).alias("_key"))
+                     for ref, (key, _) in REFERENCES.items()])
+    per_key = facts.select(F.inline(keys)).groupBy("reference", "_key").agg(F.count(F.lit(1)).alias("_n"))
+    parts = [_master_keys(masters[table], key).withColumn("reference", F.lit(ref))
+             for ref, (key, table) in REFERENCES.items()]
+    known = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    unknown = per_key.join(known, ["reference", "_key"], "left").filter(F.col("_known").isNull())
+    return unknown.agg(*[
+        F.coalesce(F.sum(F.when(F.col("reference") == ref, F.col("_n"))), F.lit(0)).cast("long").alias(ref)
+        for ref in REFERENCES]).unpivot([], list(REFERENCES), "reference", "orphans")
 
 
 def referential_integrity(purchases: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:

@@ -49,6 +49,13 @@ def rfm_metrics(tx: DataFrame, as_of: str | date = "2024-12-31",
     )
 
 
+def metrics_of_lifetime(lifetime: DataFrame, as_of: str | date = "2024-12-31") -> DataFrame:
+    """``rfm_metrics`` by first purchase, from the lifetime figures of all customers."""
+    return lifetime.select(
+        "customer_id", F.datediff(F.lit(str(as_of)).cast("date"), "first_purchase").alias("recency_days"),
+        F.col("total_purchases").alias("frequency"), F.col("lifetime_value").alias("monetary_value"))
+
+
 def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     """Three independent exact n-tiles: recency descending (null last), frequency and
     monetary value ascending; ties by customer id, null id first."""
@@ -60,13 +67,10 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
                          "r_score", "f_score", "m_score")
 
 
-def segment_of(r: str = "r_score", f: str = "f_score", m: str = "m_score"):
-    """The RFM segment of three score columns; the first matching rule wins."""
-    rename = {"r_score": r, "f_score": f, "m_score": m}
+def segment_of():
+    """The RFM segment of the three score columns; the first matching rule wins."""
     expr = None
     for label, cond in SEGMENT_RULES:
-        for old, new in rename.items():
-            cond = cond.replace(old, new)
         expr = F.when(F.expr(cond), label) if expr is None else expr.when(F.expr(cond), label)
     return expr.otherwise(OTHER_SEGMENT)
 

@@ -44,6 +44,8 @@ FACT_COLUMNS = [
     "payment_method",
 ]
 
+PRODUCT_ATTRIBUTES = ["category", "subcategory", "brand"]
+
 CUSTOMER_COLUMNS = [
     "customer_id", "customer_name", "email", "phone", "address", "city", "state", "zip_code",
     "registration_date", "customer_segment", "total_purchases", "lifetime_value",
@@ -171,10 +173,13 @@ def add_profit(purchases: DataFrame, products: DataFrame) -> DataFrame:
         "profit", "profit_margin")
 
 
-def customer_lifetime(transactions: DataFrame) -> DataFrame:
-    """Per non-null customer_id: purchases, lifetime value, first and last date, tenure."""
+def customer_lifetime(transactions: DataFrame, known_only: bool = True) -> DataFrame:
+    """Per customer_id: purchases, lifetime value, first and last date, tenure.
+
+    Without ``known_only`` the sales without a customer id form one more row.
+    """
     return (
-        transactions.filter(F.col("customer_id").isNotNull())
+        (transactions.filter(F.col("customer_id").isNotNull()) if known_only else transactions)
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("total_purchases"),
@@ -194,7 +199,11 @@ def load_customers(customers: DataFrame) -> DataFrame:
 
 def enrich_customers(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Every master customer with lifetime columns; non-buyers get 0 and nulls."""
-    lifetime = customer_lifetime(transactions)
+    return add_lifetime(customers, customer_lifetime(transactions))
+
+
+def add_lifetime(customers: DataFrame, lifetime: DataFrame) -> DataFrame:
+    """``enrich_customers`` from lifetime figures at hand."""
     return (
         load_customers(customers).join(lifetime, "customer_id", "left")
         .withColumns({
@@ -212,8 +221,18 @@ def fact_sales(purchases: DataFrame, customers: DataFrame, products: DataFrame,
     Left joins keep orphans, whose attributes are null. The product
     attributes ride on the same join that brings the cost price.
     """
-    lines = _loaded_lines(purchases, products, ["category", "subcategory", "brand"])
-    cust = dimension(customers, "customer_id", ["customer_segment", "city", "state"]).select(
+    return _with_parties(_loaded_lines(purchases, products, PRODUCT_ATTRIBUTES), customers, stores)
+
+
+def fact_of_transactions(transactions: DataFrame, customers: DataFrame, products: DataFrame,
+                         stores: DataFrame) -> DataFrame:
+    """``fact_sales`` from loaded transactions, for jobs that have them written already."""
+    prods = dimension(products, "product_id", PRODUCT_ATTRIBUTES)
+    return _with_parties(transactions.join(prods, "product_id", "left"), customers, stores)
+
+
+def _with_parties(lines: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
+    cust =dimension(customers, "customer_id", ["customer_segment", "city", "state"]).select(
         "customer_id", "customer_segment", F.col("city").alias("customer_city"),
         F.col("state").alias("customer_state"))
     shops = dimension(stores, "store_id", ["region", "city"]).select(

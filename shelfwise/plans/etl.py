@@ -44,7 +44,8 @@ def build_warehouse(raw: RawTables, root: str, strict: bool = True) -> BuildResu
     if strict:
         check_dates(raw)
     report = Q.raw_ingest_check(raw.as_dict())
-    run_id = write_warehouse(Warehouse(raw).tables(), root, extra={"ingest_report": report})
+    tables = Warehouse(raw).materialized(("transactions",)).tables()
+    run_id = write_warehouse(tables, root, extra={"ingest_report": report})
     spark = raw.purchases.sparkSession
     written = read_warehouse(spark, root)
     kept = spark.read.parquet(f"{root.rstrip('/')}/runs/{run_id}/ingest_report")

@@ -19,6 +19,8 @@ class Warehouse:
 
     def __init__(self, raw: RawTables):
         self.raw = raw
+        #: Whether the transactions are written, so that other tables should start from them.
+        self.cleaned = False
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> "Warehouse":
@@ -43,6 +45,9 @@ class Warehouse:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
+        if self.cleaned:
+            return T.fact_of_transactions(self.transactions, self.raw.customers, self.raw.products,
+                                          self.raw.stores)
         return T.fact_sales(self.raw.purchases, self.raw.customers, self.raw.products,
                             self.raw.stores)
 
@@ -52,10 +57,12 @@ class Warehouse:
 
         Jobs that run many queries over the same tables (the report, the
         chart data) use it so cleaning and joins run once, not per query.
+        Tables named after the transactions are made from the written ones.
         """
         frozen = Warehouse(self.raw)
         for name in names:
-            frozen.__dict__[name] = write_intermediate(getattr(self, name), name)
+            frozen.__dict__[name] = write_intermediate(getattr(frozen, name), name)
+            frozen.cleaned |= name == "transactions"
         return frozen
 
     def tables(self) -> dict[str, DataFrame]:
