@@ -68,3 +68,8 @@ def test_unused_dimension_joins_are_removed(spark):
     scans = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert len(scans) == 2
     assert not any("customer_segment" in s or "store_name" in s or "region" in s for s in scans)
+
+
+def test_orphans_are_counted_in_one_pass(spark):
+    plan = plan_of(jobs.referential_integrity(spark, data_dir("sf0.001")))
+    assert len([line for line in plan.splitlines() if "ReadSchema" in line and "transaction_id" in line]) == 1
