@@ -3,7 +3,8 @@
 A line is its set of distinct lower-case words. Two lines are alike when the
 Jaccard similarity of their sets is at least ``percent``; the later one, in
 the order of document id and line number, is removed. Lines with fewer than
-``min_words`` distinct words (headings, list items, short answers) stay.
+``min_words`` distinct words (headings, list items, short answers) are alike
+only when their sets are equal. Lines without words stay.
 
 Words are ordered from rare to frequent, with counts over the whole corpus.
 Alike lines must share a word among their first few (the prefix), so lines
@@ -89,17 +90,15 @@ def line_sets(rarity: np.ndarray, percent: int, min_words: int) -> Callable[[Ite
             new[1:] = (line[1:] != line[:-1]) | (number[1:] != number[:-1])
             line, number = line[new], number[new]
             sizes = np.bincount(line, minlength=len(breaks) + 1)
-            keep = sizes[line] >= min_words
-            line, number = line[keep], number[keep]
-            lines = np.flatnonzero(sizes >= min_words)
+            lines = np.flatnonzero(sizes)
             if len(lines) == 0:
                 continue
             n = sizes[lines]
             first = np.cumsum(n) - n
             bit = np.uint64(1) << (number & np.uint64(63))
             half = (number & np.uint64(64)) == 0
-            # Alike sets share a word among the first n - ceil(share * n) + 1.
-            prefix = n + (-n * percent) // 100 + 1
+            # Alike sets share a word among the first n - ceil(share * n) + 1. Short lines are not joined on words.
+            prefix = np.where(n >= min_words, n + (-n * percent) // 100 + 1, 0)
             at = np.arange(len(number)) - np.repeat(first, n)
             # Where each text's lines begin; a text follows the one before it after a line break.
             before = np.cumsum([0] + [text.count("\n") + 1 for text in texts])

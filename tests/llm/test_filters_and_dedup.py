@@ -48,16 +48,24 @@ def test_repeated_lines_equal_all_pairs(docs, empty):
     for doc, text in sorted({(r["doc_id"], r["text"]) for r in docs.collect() if r["doc_id"] is not None and r["text"]}):
         lines += [((doc, i), {w for w in re.split(r"[\x20\x09-\x0D]+", line.lower()) if w})
                   for i, line in enumerate(text.split("\n"))]
-    lines = [(place, words) for place, words in lines if len(words) >= 5]
-    expected = {place for n, (place, words) in enumerate(lines)
-                if any(100 * len(words & earlier) >= 75 * len(words | earlier) for _, earlier in lines[:n])}
-    found = {(r["doc"], r["line"]) for r in line_dedup.similar_lines(docs, min_words=5).collect()}
-    assert found == expected and len(found) > 5
+    lines = [(place, words) for place, words in lines if words]
+    for least in (5, 10):
+        expected = {place for n, (place, words) in enumerate(lines) if any(
+            words == earlier or min(len(words), len(earlier)) >= least and 100 * len(words & earlier) >= 75 * len(words | earlier)
+            for _, earlier in lines[:n])}
+        found = {(r["doc"], r["line"]) for r in line_dedup.similar_lines(docs, min_words=least).collect()}
+        assert found == expected and len(found) > 5
     cleaned = line_dedup.remove_similar_lines(docs, min_words=5)
     assert cleaned.columns == docs.columns and cleaned.count() == docs.count()
     assert line_dedup.similar_lines(empty).count() == 0
 
 
+def test_short_lines_go_when_they_repeat_exactly(spark):
+    rows = [(1, "Share this page\n\nfirst words"), (2, "other words\n\nshare this page"), (3, "Share this\nSHARE this page")]
+    cleaned = line_dedup.remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dict(cleaned.collect()) == {1: rows[0][1], 2: "other words\n", 3: "Share this"}
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "made up " * 40
     rows = [(3, "http://a.example/", page), (1, None, page), (2, "http://b.example/x y", "short"), (4, "u", "short"),
