@@ -48,13 +48,14 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """A uniform shuffle of the documents into shards whose row counts differ by one at most."""
+    """Write the documents, uniformly shuffled, as shards whose row counts differ by one at most; list what they hold."""
+    shards = scratch_folder(spark, "training-set")
+    placed = sharding.shuffle_into_shards(table(spark, folder, "documents"), SHARDS)
+    placed.write.partitionBy("shard").option("compression", "zstd").parquet(shards)
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    placed = sharding.shuffle_into_shards(rows, SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int"), "slot",
-                         F.lit(None).cast("int").alias("grown_shard"))
+    return spark.read.schema(placed.schema).parquet(shards).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), F.col("shard").cast("int"), "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

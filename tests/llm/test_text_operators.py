@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_rows import docs, empty
-from shelfwise.llm import bpe, fingerprints, packing, sharding
+from shelfwise.llm import bpe, fingerprints, jobs, packing, sharding
 
 
 def test_byte_pair_ids_equal_the_reference_library_and_decode(spark, docs, empty):
@@ -37,6 +38,18 @@ def test_shards_are_even_gapless_and_whole(docs, empty):
     assert placed.count() == docs.count() and sharding.shuffle_into_shards(empty, 5).count() == 0
 
 
+def test_written_shards_hold_whole_documents(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    listed = jobs.shard_documents(spark, str(tmp_path))
+    (shards,) = {os.path.dirname(os.path.dirname(file)) for file in listed.inputFiles()}
+    written = spark.read.parquet(shards)
+    assert written.select(docs.drop("shard").columns).exceptAll(docs.drop("shard")).isEmpty()
+    assert written.count() == listed.count() == docs.count()
+    expected = Counter((i, len((text or "").encode()) + 8, zlib.crc32((text or "").encode()))
+                       for i, text in docs.select("doc_id", "text").collect())
+    assert Counter(map(tuple, listed.select("doc_id", "size", "text_crc32").collect())) == expected
+
+
 def test_counts_follow_the_hypergeometric_law():
     rng = np.random.default_rng(1)
     drawn = [sharding.hypergeometric(rng, 30, 70, 20) for _ in range(20_000)]
