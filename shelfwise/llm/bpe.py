@@ -33,9 +33,15 @@ from pyspark.sql import functions as F
 # The split pattern published with the vocabulary.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# White space as the split pattern knows it: without the separators U+001C to U+001F, which ``re`` counts too.
+_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+
 # A stretch between two places where a word is followed by white space; no
 # match of the pattern crosses such a place.
-_STRETCH = re.compile(r"\s*\S+|\s+")
+_STRETCH = re.compile(f"{_SPACE}*{_OTHER}+|{_SPACE}+")
+
+# A space inside a run of white space, which the pattern matches as one.
+_INNER_SPACE = re.compile(f" (?<={_SPACE} )(?:{_SPACE}|$)")
 
 #: Entries kept per worker before a cache starts afresh.
 CACHE_ENTRIES = 300_000
@@ -75,7 +81,7 @@ class BytePairCodec:
         """The ids of a text as 32-bit integers."""
         if not self._ready:
             self._prepare()
-        if "  " in text or text.endswith(" "):
+        if "  " in text or text.endswith(" ") or _INNER_SPACE.search(text):
             stretches = _STRETCH.findall(text)
         else:
             first, *rest = text.split(" ")

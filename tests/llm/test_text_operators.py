@@ -24,6 +24,8 @@ def test_byte_pair_ids_equal_the_reference_library_and_decode(spark, docs, empty
     for text, ids, decoded in encoded.select("text", "ids", bpe.decoder(spark, codec)("ids")).collect():
         assert ids == known.encode_ordinary(text or "")
         assert bytes(decoded) == (text or "").encode()
+    for text in ("one \u00a0 \u00a0 two", "one \n \n two", "one\n ", "one!\x1c  two"):
+        assert codec.encode(text).tolist() == known.encode_ordinary(text)
     assert empty.select(bpe.encoder(spark, codec)(F.col("text"))).count() == 0
 
 
