@@ -9,14 +9,15 @@ logistic curve fitted on the training documents turns the marginals of a
 document into its score.
 
 The model is fitted on the driver from a bounded random sample of labelled
-documents (``max_documents``) and has a bounded size (``MAX_FORMS``); scoring
-covers every token of every text. Null and empty texts get the score of a
+documents (``max_documents``) and of their lines (``max_lines``), and has a
+bounded size (``MAX_FORMS``); scoring covers every token of every text. Null and empty texts get the score of a
 document without any toxic token.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 
 MAX_FORMS = 50_000
 CACHE_WORDS = 300_000
+#: Longer lines train the field as several pieces of so many words.
+PIECE_WORDS = 200
 #: Tokens whose marginals are computed at once, padding included.
 CELLS = 1_000_000
 _EDGES = re.compile(r"^\W+|\W+$")
@@ -159,8 +162,19 @@ def telling_forms(texts: Sequence[str], toxic: np.ndarray) -> tuple[set[int], Kn
     return marks, known
 
 
+def pieces(text: str) -> Iterator[list[str]]:
+    """The words of each line, long lines in consecutive pieces."""
+    for line in text.split("\n"):
+        words = line.split()
+        for start in range(0, len(words), PIECE_WORDS):
+            yield words[start:start + PIECE_WORDS]
+
+
 def fit(texts: Sequence[str], labels: Sequence[int], rounds: int = 50, max_lines: int = 3_000) -> ToxicityModel:
-    """A model from labelled texts. Without texts of both labels every score is the share of toxic ones."""
+    """A model from labelled texts. Without texts of both labels every score is the share of toxic ones.
+
+    The field is trained on at most ``max_lines`` lines with toxic tokens and as many without, drawn at random.
+    """
     toxic = np.array(labels, dtype=bool)
     share = float(toxic.mean()) if len(toxic) else 0.0
     model = ToxicityModel({}, -4.0, np.ones((2, 2)))
@@ -169,15 +183,19 @@ def fit(texts: Sequence[str], labels: Sequence[int], rounds: int = 50, max_lines
         return model
     marks, known = telling_forms(texts, toxic)
     width = 8
-    # Lines of toxic documents with marked tokens, and some others.
+    # Lines of toxic documents with marked tokens, and some others; each group is a uniform sample of all its lines.
     marked, plain = [], []
+    seen, rng = [0, 0], random.Random(0)
     for text, label in zip(texts, toxic):
-        for line in text.split("\n"):
-            tokens = [known[word] for word in line.split()[:200]]
+        for words in pieces(text):
+            tokens = [known[word] for word in words]
             tags = np.array([bool(label) and not marks.isdisjoint(found) for found in tokens], dtype=bool)
-            group = marked if tags.any() else plain
-            if tokens and len(group) < max_lines and (tags.any() or len(plain) < 3 * len(marked) + 100):
-                group.append((np.array([found + (0,) * (width - len(found)) for found in tokens]), tags))
+            group, kind = (marked, 1) if tags.any() else (plain, 0)
+            seen[kind] += 1
+            place = len(group) if len(group) < max_lines else rng.randrange(seen[kind])
+            if place < max_lines:
+                group[place:place + 1] = [(np.array([found + (0,) * (width - len(found)) for found in tokens], np.int32), tags)]
+    plain = rng.sample(plain, min(len(plain), 3 * len(marked) + 100))
     known.clear()  # the words of the sample are no longer needed
     lines = sorted(marked + plain, key=lambda line: -len(line[0]))
     truth, active = laid_out([tags.astype(float) for _, tags in lines])
@@ -220,14 +238,17 @@ def fit(texts: Sequence[str], labels: Sequence[int], rounds: int = 50, max_lines
 
 
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 6_000, id_col: str = "doc_id",
-          text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Fit a model on a random sample of at most ``max_documents`` labelled documents."""
+          text_col: str = "text", label_col: str = "toxic", max_lines: int = 3_000) -> ToxicityModel:
+    """Fit a model on a random sample of at most ``max_documents`` labelled documents.
+
+    Of their lines, at most ``max_lines`` with toxic words and as many without train the field, drawn at random.
+    """
     chosen = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna() \
         .orderBy(F.xxhash64("id"), "id", "label").limit(max_documents)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id") \
         .select("id", "label", F.coalesce("text", F.lit("")).alias("text")).collect()
     rows.sort()
-    return fit([r["text"] for r in rows], [r["label"] for r in rows])
+    return fit([r["text"] for r in rows], [r["label"] for r in rows], max_lines=max_lines)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

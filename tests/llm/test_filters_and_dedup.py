@@ -109,6 +109,16 @@ def test_toxicity_on_held_out_documents(spark, docs):
     assert all(0 <= r[0] <= 1 for r in found) and toxicity.fit([], []).document_scores([np.zeros(0)])[0] < 0.01
 
 
+def test_toxic_words_late_in_lines_and_texts_train_the_field():
+    # Texts and insults are made up for the test.
+    kind = [" ".join(f"word{(i * 7 + j) % 50}" for j in range(250)) for i in range(120)]
+    late = [f"{text} {'insult' if i < 60 else 'slander'}" for i, text in enumerate(kind)]
+    model = toxicity.fit(late + kind, [1] * 120 + [0] * 120, max_lines=60)
+    for word in ("insult", "slander"):
+        (chances,) = model.token_chances([f"word1 word2 {word} word3"])
+        assert chances.argmax() == 2 and chances[2] > 0.5
+
+
 def test_quality_measures_equal_plain_counts(docs, empty):
     rows = host_quality.judge_documents(docs, keep=["doc_id", "text"]).collect()
     assert len(rows) == docs.count() and host_quality.judge_documents(empty).count() == 0
