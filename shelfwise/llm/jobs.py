@@ -120,6 +120,6 @@ def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of documents that repeat an earlier line, each with the line it resembles."""
-    return line_dedup.similar_lines(table(spark, folder, "documents")).select(
-        F.col("doc").alias("doc_id"), "line", F.col("like_doc").alias("like_doc_id"), "like_line", "similarity")
+    """Remove lines that repeat an earlier one: each document's removed lines and a digest of the text left."""
+    cleaned = line_dedup.remove_similar_lines(table(spark, folder, "documents"), removed_col="removed")
+    return cleaned.select("doc_id", "removed", F.sha2("text", 256).alias("text_sha256"))

@@ -195,11 +195,15 @@ def compared(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def remove_similar_lines(docs: DataFrame, percent: int = 75, min_words: int = 10, id_col: str = "doc_id",
-                         text_col: str = "text") -> DataFrame:
-    """``docs`` without the lines that repeat an earlier one; documents stay, even when emptied."""
+                         text_col: str = "text", removed_col: str | None = None) -> DataFrame:
+    """``docs`` without the lines that repeat an earlier one; documents stay, even when emptied.
+
+    ``removed_col`` names a column to add: the lines removed, each with the earlier line like it.
+    """
     gone = similar_lines(docs, percent, min_words, id_col, text_col).groupBy(F.col("doc").alias("_doc")) \
-        .agg(F.collect_set("line").alias("_gone"))
-    gone = write_intermediate(gone, "gone")
+        .agg(F.sort_array(F.collect_list(F.struct("line", "like_doc", "like_line", "similarity"))).alias("_removed"))
+    gone = write_intermediate(gone.withColumn("_gone", F.col("_removed.line")), "gone")
+    removed = [F.coalesce("_removed", F.array()).alias(removed_col)] if removed_col else []
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
     return docs.join(gone, docs[id_col] == gone["_doc"], "left").withColumn(
-        text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept)).select(*docs.columns)
+        text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept)).select(*docs.columns, *removed)

@@ -60,10 +60,15 @@ def test_repeated_lines_equal_all_pairs(docs, empty):
     assert line_dedup.similar_lines(empty).count() == 0
 
 
-def test_short_lines_go_when_they_repeat_exactly(spark):
+def test_short_lines_go_when_they_repeat_exactly(spark, tmp_path):
     rows = [(1, "Share this page\n\nfirst words"), (2, "other words\n\nshare this page"), (3, "Share this\nSHARE this page")]
-    cleaned = line_dedup.remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert dict(cleaned.collect()) == {1: rows[0][1], 2: "other words\n", 3: "Share this"}
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {1: rows[0][1], 2: "other words\n", 3: "Share this"}
+    assert dict(line_dedup.remove_similar_lines(documents).collect()) == left
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in jobs.similar_document_lines(spark, str(tmp_path)).collect()}
+    assert {i: r["text_sha256"] for i, r in found.items()} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in left.items()}
+    assert {i: [tuple(x) for x in r["removed"]] for i, r in found.items()} == {1: [], 2: [(2, 1, 0, 1.0)], 3: [(1, 1, 0, 1.0)]}
 
 
 def test_archives_round_trip(spark):
