@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, fingerprints, host_quality, line_dedup, near_dedup, packing, sharding, toxicity, warc
+from shelfwise.llm import (
+    bpe, filter_audit, fingerprints, host_quality, line_dedup, near_dedup, packing, piece_bpe, sharding, toxicity, warc,
+)
 from shelfwise.plans.checkpoints import scratch_folder
 
 #: Shards of the training set.
@@ -123,3 +125,20 @@ def similar_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Remove lines that repeat an earlier one: each document's removed lines and a digest of the text left."""
     cleaned = line_dedup.remove_similar_lines(table(spark, folder, "documents"), removed_col="removed")
     return cleaned.select("doc_id", "removed", F.sha2("text", 256).alias("text_sha256"))
+
+
+def audit_document_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in each of their orders, by source."""
+    base = scratch_folder(spark, "filter-audit")
+    # A stream reads a folder or a pattern; this pattern matches the table alone.
+    return filter_audit.run_audit(spark, f"{folder}/documents.parq[u]et", table(spark, folder, "labels"),
+                                  f"{base}/counters", f"{base}/progress")
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    codec = piece_bpe.PieceCodec(tokenizer_file("piece_bpe_32k.model"))
+    encoded = table(spark, folder, "documents").select("doc_id", piece_bpe.encoder(spark, codec)(F.col("text")).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", piece_bpe.decoder(spark, codec)("ids").alias("decoded"))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
