@@ -39,6 +39,9 @@ CACHE_ENTRIES, CACHE_WORD = 200_000, 40
 #: Texts held as Python strings at once.
 TEXTS = 200
 
+# The first of several spaces, and the place before a line break: no merge crosses them.
+_FIRST_SPACE = re.compile("(?<! ) |(?=\n)")
+
 # One replacement character for each byte that is not UTF-8.
 codecs.register_error("each byte", lambda error: ("�" * (error.end - error.start), error.end))
 
@@ -82,6 +85,8 @@ class PieceCodec:
         self.ids = {model.id_to_piece(i): i for i in usual}
         if any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", piece) for piece in self.ids):
             raise ValueError("a piece runs across the end of a word or line")
+        #: Tokens that lose a space at the beginning of a text.
+        self.leading = {i for piece, i in self.ids.items() if piece[0] == SPACE}
         #: The two parts that the last merge of a piece joins; pieces that no merges make are left out.
         self.parts = {piece: parts for piece in self.ids if len(piece) > 1 and (parts := self._last_merge(piece))}
         self._ready = False
@@ -97,7 +102,7 @@ class PieceCodec:
 
     def _prepare(self) -> None:
         made = [piece for piece in self.ids if len(piece) == 1 or piece in self.parts]
-        self._ending = {piece[::-1]: self.ids[piece] for piece in made}
+        ending = {piece[::-1]: self.ids[piece] for piece in made}
         self._automaton = ahocorasick.Automaton()
         # The automaton tries characters in the order in which they are added, so frequent ones come first.
         for piece in sorted(made, key=lambda piece: (len(piece) > 1, self.ranks[piece])):
@@ -107,41 +112,60 @@ class PieceCodec:
         self._lengths, self._shorter = [1] * (len(self.surface) + 1), [UNKNOWN] * len(self.surface)
         for piece in made:
             self._lengths[self.ids[piece]] = len(piece)
-            self._shorter[self.ids[piece]] = next((self._ending[end] for at in range(1, len(piece))
-                                                   if (end := piece[:at - 1:-1]) in self._ending), UNKNOWN)
+            self._shorter[self.ids[piece]] = next((ending[end] for at in range(1, len(piece))
+                                                   if (end := piece[:at - 1:-1]) in ending), UNKNOWN)
+        # The longest piece that begins each path of the automaton.
+        self._begins = {"": UNKNOWN}
+        for end in sorted(ending, key=len):
+            for length in range(1, len(end) + 1):
+                path = end[:length]
+                self._begins[path] = ending.get(path, self._begins[path[:-1]])
         self._pieces = {i: piece for piece, i in self.ids.items()}
         self._apart = Remembered(self._stay_apart)
         self._borders: dict[str, tuple[list, list]] = {}
-        self._words = Remembered(self._encode_word, CACHE_WORD)
-        self._stretches = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n").findall
+        self._words = Remembered(self._encode_said, CACHE_WORD)
         self._ready = True
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, begin and end included, as little-endian unsigned 32-bit integers."""
         if not self._ready:
             self._prepare()
-        stretches = self._stretches(SPACE + text.replace(" ", SPACE)) if text else []
-        return b"".join([struct.pack("<I", self.begin), *map(self._words.__getitem__, stretches), struct.pack("<I", self.end)])
+        if not text:
+            words = []
+        elif "  " in text or text[0] == " " or SPACE in text:
+            words = _FIRST_SPACE.split(" " + text.replace(SPACE, " "))[1:]
+        else:
+            words = text.replace("\n", " \n").split(" ")
+        return b"".join([struct.pack("<I", self.begin), *map(self._words.__getitem__, words), struct.pack("<I", self.end)])
+
+    def _encode_said(self, word: str) -> bytes:
+        """The ids of a word without its first space; one that begins with a line break has none."""
+        return self._encode_word(("" if word[:1] == "\n" else SPACE) + word.replace(" ", SPACE))
 
     def _encode_word(self, word: str) -> bytes:
         """The ids of a stretch that no merge leaves."""
         lengths, shorter, apart = self._lengths, self._shorter, self._apart
+        begins, known_path, longest = self._begins, self._automaton.longest_prefix, self._longest
         # The last token of each prefix, as far as the longer ones ask for it.
         last: list[int | None] = [None] * (len(word) + 1)
+        last[0] = UNKNOWN
         turned = word[::-1]
-        asked = [(len(word), self._longest_piece(turned))]
-        while asked:
-            end, piece = asked[-1]
+        waiting, end = [], len(word)
+        piece = begins[turned[:known_path(turned[:longest])]]
+        while True:
             start = end - lengths[piece]
             before = last[start]
-            if start and before is None:
-                at = len(word) - start
-                asked.append((start, self._longest_piece(turned[at:at + self._longest])))
-            elif not start or piece == UNKNOWN or before == UNKNOWN or apart[before << 32 | piece]:
+            if before is None:
+                waiting.append((end, piece))
+                end, tail = start, turned[len(word) - start:len(word) - start + longest]
+                piece = begins[tail[:known_path(tail)]]
+            elif before == UNKNOWN or piece == UNKNOWN or apart[before << 32 | piece]:
                 last[end] = piece
-                asked.pop()
+                if not waiting:
+                    break
+                end, piece = waiting.pop()
             else:
-                asked[-1] = end, shorter[piece]
+                piece = shorter[piece]
         ids, end = [], len(word)
         while end:
             piece = last[end]
@@ -152,15 +176,6 @@ class PieceCodec:
             end -= lengths[piece]
         return struct.pack(f"<{len(ids)}I", *reversed(ids))
 
-    def _longest_piece(self, turned: str) -> int:
-        """The longest piece that begins a reversed text, or ``UNKNOWN``."""
-        ending = self._ending
-        for length in range(self._automaton.longest_prefix(turned), 0, -1):
-            piece = ending.get(turned[:length])
-            if piece is not None:
-                return piece
-        return UNKNOWN
-
     def _stay_apart(self, pair: int) -> bool:
         """Whether no merge joins the right border of one token (the upper 32 bits) with the left border of the next."""
         left, right = self._pieces[pair >> 32], self._pieces[pair & 0xFFFFFFFF]
@@ -188,9 +203,7 @@ class PieceCodec:
         """The text that ids stand for, without the space that encoding puts before it."""
         raw = b"".join(map(self.surface.__getitem__, ids))
         first = next((i for i in ids if self.surface[i]), None)
-        if first is not None and first not in self.bytes and raw.startswith(b" ") and self.surface[first] != " ⁇ ".encode():
-            raw = raw[1:]
-        return raw.decode("utf-8", "each byte")
+        return (raw[1:] if first in self.leading else raw).decode("utf-8", "each byte")
 
     def __getstate__(self):
         return {name: value for name, value in vars(self).items() if not name.startswith("_")} | {"_ready": False}
