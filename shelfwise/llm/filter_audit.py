@@ -11,11 +11,12 @@ runs: the state of each text is the smallest id so far and what its document was
 counted as. When a smaller id arrives, that count is taken back and the document
 counted anew as a copy. So the counters are sums of changes, right after every
 micro-batch and independent of the order of files. A stopped run resumes from
-its checkpoint.
+its checkpoint. Some ``TEXTS_PER_KEY`` texts share a key of the state store, for
+each key costs a call.
 
 Copies that meet in one batch of rows are settled there: only the smallest id
-goes to the text's state, so a text that fills a third of the corpus does not
-burden one task.
+goes to the text's state and the others are dealt over all keys, so a text that
+fills a third of the corpus does not burden one task.
 
 Null texts count as empty, null parts as an empty string. A document without an
 id is later than all others. Documents that share id and text are copies of each
@@ -26,7 +27,7 @@ toxic. Without documents there are no rows.
 from __future__ import annotations
 
 import hashlib
-import json
+import pickle
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -42,8 +43,8 @@ FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
 #: Id of documents without one.
 LATEST = (1 << 63) - 1
-#: Keys among which settled copies are dealt, and texts held as Python strings at once.
-SPREAD, TEXTS = 256, 200
+#: Texts that share a key of the state store, and texts held as Python strings at once.
+TEXTS_PER_KEY, TEXTS = 64, 200
 #: Bytes of files taken up by one micro-batch.
 BATCH_BYTES = 64 << 30
 
@@ -62,83 +63,91 @@ def failures(text: str) -> tuple[int, bytes]:
     return sum(bit << i for i, bit in enumerate(failed)), hashlib.blake2b(raw, digest_size=16).digest()
 
 
-def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (doc, part, text) as (doc, part, mask, key): the key of a text, or one of ``SPREAD`` keys for settled copies."""
-    for batch in batches:
-        docs = batch.column(0).to_pylist()
-        found = [failures(text) for at in range(0, len(docs), TEXTS) for text in batch.column(2).slice(at, TEXTS).to_pylist()]
-        first: dict[bytes, int] = {}
-        for doc, (_, digest) in zip(docs, found):
-            first[digest] = min(doc, first.get(digest, doc))
-        copies = [doc > first[digest] for doc, (_, digest) in zip(docs, found)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1),
-             pa.array([mask | COPY if copy else mask for copy, (mask, _) in zip(copies, found)], pa.int32()),
-             pa.array([b"%d" % (doc % SPREAD) if copy else digest for doc, copy, (_, digest) in zip(docs, copies, found)])],
-            ["doc", "part", "mask", "key"])
-
-
-def follow_text(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the counters that new documents with one text bring."""
+def measure(keys: int):
+    """A function from rows (doc, part, text) to (doc, part, mask, key, digest); settled copies have no digest."""
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs = batch.column(0).to_pylist()
+            found = [failures(text) for at in range(0, len(docs), TEXTS) for text in batch.column(2).slice(at, TEXTS).to_pylist()]
+            first: dict[bytes, int] = {}
+            for doc, (_, digest) in zip(docs, found):
+                first[digest] = min(doc, first.get(digest, doc))
+            rows = [(mask | COPY, doc % keys, None) if doc > first[digest] else (mask, int.from_bytes(digest[:7]) % keys, digest)
+                    for doc, (mask, digest) in zip(docs, found)]
+            masks, places, digests = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(masks, pa.int32()), pa.array(places, pa.int64()),
+                 pa.array(digests, pa.binary())], ["doc", "part", "mask", "key", "digest"])
+
+    return measured
+
+
+def follow_texts(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes to the counters that new documents bring to the texts of one key.
+
+    The state holds of each text its smallest id, and the counts of the
+    documents with that id by part: mask, documents, good, toxic.
+    """
     changes = defaultdict(lambda: [0, 0, 0])
 
-    def count(part: str, mask: int, sign: int, *numbers: int) -> None:
+    def count(part: str, mask: int, *numbers: int) -> None:
         change = changes[part, mask]
         for i, number in enumerate(numbers):
-            change[i] += sign * number
+            change[i] += number
 
-    settled = len(key[0]) < 16
-    first, holders = (state.get[0], json.loads(state.get[1])) if state.exists else (None, [])
-    seen = first, len(holders)
+    texts = pickle.loads(state.get[0]) if state.exists else {}
     for frame in frames:
-        for doc, part, mask, good, toxic in zip(*(frame[c].tolist() for c in ("doc", "part", "mask", "good", "toxic"))):
-            if settled or first is not None and doc > first:
-                count(part, mask | COPY, 1, 1, good, toxic)
+        for doc, part, mask, digest, good, toxic in zip(
+                *(frame[c].tolist() for c in ("doc", "part", "mask", "digest", "good", "toxic"))):
+            if digest is None:
+                count(part, mask, 1, good, toxic)
+                continue
+            first, holders = texts.get(digest, (None, {}))
+            if first is not None and doc > first:
+                count(part, mask | COPY, 1, good, toxic)
                 continue
-            if first is None or doc < first:
-                for holder in holders:  # counted as originals until now
-                    count(holder[0], holder[1], -1, *holder[2:])
-                    count(holder[0], holder[1] | COPY, 1, *holder[2:])
-                first, holders = doc, []
-            count(part, mask, 1, 1, good, toxic)
-            held = next((holder for holder in holders if holder[0] == part), None)
-            if held is None:
-                holders.append([part, mask, 1, good, toxic])
-            else:
-                held[2:] = held[2] + 1, held[3] + good, held[4] + toxic
-            seen = None
-    if not settled and seen is None:
-        state.update((first, json.dumps(holders)))
+            if doc != first:
+                for held, (held_mask, *numbers) in holders.items():  # counted as originals until now
+                    count(held, held_mask, *(-number for number in numbers))
+                    count(held, held_mask | COPY, *numbers)
+                holders = {}
+            count(part, mask, 1, good, toxic)
+            _, n, n_good, n_toxic = holders.get(part, (mask, 0, 0, 0))
+            texts[digest] = doc, holders | {part: (mask, n + 1, n_good + good, n_toxic + toxic)}
+    state.update((pickle.dumps(texts),))
     rows = [(part, mask, *numbers) for (part, mask), numbers in changes.items() if any(numbers)]
     yield pd.DataFrame(rows, columns=["part", "mask", "documents", "good", "toxic"])
 
 
-def count_failures(docs: DataFrame, labels: DataFrame, part_col: str = "source") -> DataFrame:
+def count_failures(docs: DataFrame, labels: DataFrame, keys: int, part_col: str = "source") -> DataFrame:
     """Changes to the counts of documents by part and mask, from a stream of ``docs`` (doc_id, text and the part).
 
+    ``keys`` is the number of keys that share the texts.
     ``labels`` is a table (doc_id, quality, toxic); of repeated ids, a 1 counts.
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LATEST)).alias("doc"),
                        F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"),
                        F.coalesce("text", F.lit("")).alias("text"))
-    masks = rows.mapInArrow(measured, "doc long, part string, mask int, key binary")
+    masks = rows.mapInArrow(measure(keys), "doc long, part string, mask int, key long, digest binary")
     marks = labels.groupBy(F.col("doc_id").cast("long").alias("doc")).agg(
         *[F.max((F.col(c) == 1).cast("long")).alias(to) for c, to in (("quality", "good"), ("toxic", "toxic"))])
     labelled = masks.join(marks, "doc", "left").fillna(0, ["good", "toxic"])
     return labelled.groupBy("key").applyInPandasWithState(
-        follow_text, CHANGES, "first long, holders string", "append", GroupStateTimeout.NoTimeout)
+        follow_texts, CHANGES, "texts binary", "append", GroupStateTimeout.NoTimeout)
 
 
-def run_audit(spark: SparkSession, files: str, labels: DataFrame, counters: str, checkpoint: str,
+def run_audit(spark: SparkSession, files: str, labels: DataFrame, counters: str, checkpoint: str, expected: int,
               part_col: str = "source", batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Count all Parquet files that match ``files`` and have not been counted yet; returns the audit.
 
     ``counters`` is the folder of changes to the counts and ``checkpoint`` the progress
-    of the stream; a later run with both goes on where this one ended.
+    of the stream; a later run with both goes on where this one ended. ``expected``
+    is about how many documents there will be, the same in all these runs: it sets
+    the number of keys and changes no result.
     """
     schema = spark.read.parquet(files).schema
     docs = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(files)
-    count_failures(docs, labels, part_col).writeStream.format("parquet").option("checkpointLocation", checkpoint) \
+    count_failures(docs, labels, expected // TEXTS_PER_KEY + 1, part_col).writeStream.format("parquet").option("checkpointLocation", checkpoint) \
         .outputMode("append").trigger(availableNow=True).start(counters).awaitTermination()
     return filter_orders(spark.read.schema(CHANGES).parquet(counters))
 

@@ -132,7 +132,7 @@ def audit_document_filters(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_folder(spark, "filter-audit")
     # A stream reads a folder or a pattern; this pattern matches the table alone.
     return filter_audit.run_audit(spark, f"{folder}/documents.parq[u]et", table(spark, folder, "labels"),
-                                  f"{base}/counters", f"{base}/progress")
+                                  f"{base}/counters", f"{base}/progress", table(spark, folder, "documents").count())
 
 
 def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:

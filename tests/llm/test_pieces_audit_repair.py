@@ -89,7 +89,7 @@ def test_filter_audit_takes_earlier_counts_back(spark, docs, tmp_path):
                 .parquet(f"{tmp_path}/docs")
         arrived += [(doc, text or "", part or "") for doc, text, part in run]
         found = filter_audit.run_audit(spark, f"{tmp_path}/docs", marks, f"{tmp_path}/counters", f"{tmp_path}/progress",
-                                       batch_bytes=1).collect()
+                                       expected=200, batch_bytes=1).collect()
         expected = audit_by_hand(arrived, labels)
         assert len(found) == len(expected)
         for part, order, step, *numbers in found:
