@@ -9,8 +9,11 @@ their tables another way.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import affinity, cohorts, planning, reach, refunds
 from shelfwise.operators import analytics as A
 from shelfwise.operators import charts as C
 from shelfwise.operators import exports as B
@@ -18,9 +21,10 @@ from shelfwise.operators import measures as M
 from shelfwise.operators import quality as Q
 from shelfwise.operators import rfm as R
 from shelfwise.operators import transform as T
-from shelfwise.plans.checkpoints import scratch_folder, write_intermediate
+from shelfwise.plans.checkpoints import checkpoint_root, scratch_folder, write_intermediate
 from shelfwise.plans.warehouse import Warehouse
 from shelfwise.sources.csv import read_csv, write_csv
+from shelfwise.sources.published import current_folder, publish
 from shelfwise.sources.raw import load_raw, strip_order
 
 
@@ -200,53 +204,67 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     return C.payment_mix(_wh(spark, folder).transactions)
 
 
-# BI extracts: each is written as headered CSV to a folder of its own run and returned from there.
+# Jobs that write keep their result under ``out``, by default a folder of their own under the session's
+# checkpoint folder (shared storage). A new run replaces the one before as the current result.
+
+def result_folder(spark: SparkSession, name: str, out: str | None = None) -> str:
+    """The folder that holds a job's current result."""
+    return out or f"{checkpoint_root(spark).rstrip('/')}/shelfwise-results/{name}"
+
+
+def _publish(spark: SparkSession, name: str, out: str | None, write: Callable[[str], object]) -> str:
+    """Write a job's result and make it the current one; returns where it lies."""
+    folder = result_folder(spark, name, out)
+    publish(spark, folder, write)
+    return current_folder(spark, folder)
+
 
-def _extract(df: DataFrame, name: str, one_file: bool = False) -> DataFrame:
+# BI extracts: each is written as headered CSV and returned from there.
+
+def _extract(df: DataFrame, name: str, out: str | None, one_file: bool = False) -> DataFrame:
     """Write an extract; the small summaries go to one file, which keeps their order."""
-    path = scratch_folder(df.sparkSession, name)
-    write_csv(df.coalesce(1) if one_file else df, path)
+    path = _publish(df.sparkSession, name, out, lambda path: write_csv(df.coalesce(1) if one_file else df, path))
     return read_csv(df.sparkSession, path, df.schema)
 
 
-def export_customers(spark: SparkSession, folder: str) -> DataFrame:
+def export_customers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """BI extract of the customer dimension."""
-    return _extract(B.export_customers(_wh(spark, folder).customers), "export_customers")
+    return _extract(B.export_customers(_wh(spark, folder).customers), "export_customers", out)
 
 
-def export_products(spark: SparkSession, folder: str) -> DataFrame:
+def export_products(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """BI extract of the product dimension."""
-    return _extract(B.export_products(load_raw(spark, folder).products), "export_products")
+    return _extract(B.export_products(load_raw(spark, folder).products), "export_products", out)
 
 
-def export_stores(spark: SparkSession, folder: str) -> DataFrame:
+def export_stores(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """BI extract of the store dimension."""
-    return _extract(B.export_stores(load_raw(spark, folder).stores), "export_stores")
+    return _extract(B.export_stores(load_raw(spark, folder).stores), "export_stores", out)
 
 
-def export_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def export_transactions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """BI extract of the transactions with calendar and profit."""
-    return _extract(B.export_transactions(_wh(spark, folder).transactions), "export_transactions")
+    return _extract(B.export_transactions(_wh(spark, folder).transactions), "export_transactions", out)
 
 
-def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per month of sales: counts, revenue, profit, mean value, margin."""
-    return _extract(B.monthly_summary(_wh(spark, folder).transactions), "monthly_summary", one_file=True)
+    return _extract(B.monthly_summary(_wh(spark, folder).transactions), "monthly_summary", out, one_file=True)
 
 
-def subcategory_performance(spark: SparkSession, folder: str) -> DataFrame:
+def subcategory_performance(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per category and subcategory: transactions, units, revenue, profit."""
-    return _extract(B.subcategory_performance(_wh(spark, folder).fact_sales), "subcategory_performance", one_file=True)
+    return _extract(B.subcategory_performance(_wh(spark, folder).fact_sales), "subcategory_performance", out, one_file=True)
 
 
-def store_performance(spark: SparkSession, folder: str) -> DataFrame:
+def store_performance(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per region and store: transactions, revenue, profit, mean value."""
-    return _extract(B.store_performance(_wh(spark, folder).fact_sales), "store_performance", one_file=True)
+    return _extract(B.store_performance(_wh(spark, folder).fact_sales), "store_performance", out, one_file=True)
 
 
-def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Six headline KPIs as name, value and type rows."""
-    return _extract(B.kpi_summary(_wh(spark, folder).transactions), "kpi_summary", one_file=True)
+    return _extract(B.kpi_summary(_wh(spark, folder).transactions), "kpi_summary", out, one_file=True)
 
 
 # Dashboard measures
@@ -337,36 +355,35 @@ def raw_ingest_check(spark: SparkSession, folder: str) -> DataFrame:
     return Q.raw_ingest_check(load_raw(spark, folder).as_dict())
 
 
-# Jobs that write. Output goes to a new folder under the session's
-# checkpoint folder (shared storage); the returned DataFrame reads what was
-# written.
+# Jobs that write tables; the returned DataFrame reads what was written.
 
-def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole ETL written to a new folder; returns the written tables' row counts."""
+def build_warehouse(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Whole ETL; returns the written tables' row counts."""
     from shelfwise.plans.etl import build_warehouse as build
 
-    return build(load_raw(spark, folder), scratch_folder(spark, "warehouse"), strict=False).counts
+    return build(load_raw(spark, folder), result_folder(spark, "warehouse", out), strict=False).counts
 
 
-def export_bundle(spark: SparkSession, folder: str) -> DataFrame:
+def export_bundle(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Nine BI extracts written as CSV; returns their written row counts."""
     from shelfwise.plans.bundle import export_bundle as bundle
 
-    return bundle(_wh(spark, folder).materialized(("transactions",)), scratch_folder(spark, "bundle"))
+    wh, counts = _wh(spark, folder).materialized(("transactions",)), []
+    _publish(spark, "bundle", out, lambda path: counts.append(bundle(wh, path)))
+    return counts[0]
 
 
-def clustered_fact_write(spark: SparkSession, folder: str) -> DataFrame:
+def clustered_fact_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Sales fact written by year and date, read back."""
     from shelfwise.sources.warehouse import write_clustered
 
-    path = scratch_folder(spark, "fact")
-    write_clustered(_wh(spark, folder).fact_sales, path)
+    path = _publish(spark, "fact", out, lambda path: write_clustered(_wh(spark, folder).fact_sales, path))
     return spark.read.parquet(path).select(
         "transaction_date", "year", "category", "region", "customer_id", "product_id",
         "store_id", "total_amount", "profit")
 
 
-def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def csv_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Each raw table written as CSV and read back, with rows compared."""
     from shelfwise.sources.csv import round_trip
 
@@ -374,7 +391,9 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     tables = {t: strip_order(df) for t, df in
               [("customers", raw.customers), ("products", raw.products),
                ("stores", raw.stores), ("purchases", raw.purchases)]}
-    return round_trip(tables, scratch_folder(spark, "csv"))
+    compared = []
+    _publish(spark, "csv", out, lambda path: compared.append(round_trip(tables, path)))
+    return compared[0]
 
 
 def analytics_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,6 +410,66 @@ def chart_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return charts(_wh(spark, folder).materialized())
 
 
+def quarantine_purchases(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The feed split into accepted and rejected rows, both written; returns the rejected ones' faults."""
+    from shelfwise.plans.quarantine import FAULTS, read_rejected
+    from shelfwise.plans.quarantine import quarantine_purchases as split
+
+    raw, root = load_raw(spark, folder), result_folder(spark, "quarantine", out)
+    split(raw.purchases, raw.as_dict(), root)
+    return read_rejected(spark, root).select("transaction_id", *FAULTS)
+
+
+# Customers, products and stores over time
+
+def _bought(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return write_intermediate(affinity.buyers(wh.transactions, wh.raw.products), "buyers")
+
+
+def related_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the five others whose buyers overlap most with its own."""
+    return affinity.related_products(_bought(spark, folder))
+
+
+def customer_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each customer, five products to offer next to what they have."""
+    bought = _bought(spark, folder)
+    return affinity.customer_recommendations(bought, affinity.related_products(bought, n=20))
+
+
+def refund_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each refund against the units the customer still held."""
+    return refunds.refund_check(_wh(spark, folder).transactions)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohorts of new customers and how many buy again in each later month."""
+    return cohorts.cohort_retention(_wh(spark, folder).transactions)
+
+
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that each product's stock lasts at its rate of sale in the last 90 days of 2024."""
+    wh = _wh(spark, folder)
+    return planning.stock_cover(wh.transactions, wh.raw.products)
+
+
+def basket_timing(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions and revenue per weekday and hour."""
+    return planning.basket_timing(_wh(spark, folder).transactions)
+
+
+def unusual_store_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Store days against the median of the four weeks before."""
+    return planning.unusual_store_days(_wh(spark, folder).transactions)
+
+
+def customer_reach(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Distinct customers per category for every run of months, from a stored daily summary."""
+    daily = reach.daily_customers(_wh(spark, folder).fact_sales)
+    return reach.customer_reach(spark.read.parquet(_publish(spark, "daily_customers", out, lambda path: daily.write.parquet(path))))
+
+
 # Approximate, one-pass answers
 
 def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -540,6 +619,15 @@ def stream_daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return read_daily_store_revenue(spark, f"{base}/daily")
 
 
+def stream_corrected_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming daily revenue per store in which a corrected sale replaces the first report."""
+    from shelfwise.streaming.corrected_revenue import read_corrected_revenue, start_corrected_revenue
+
+    base = scratch_folder(spark, "corrected")
+    start_corrected_revenue(spark, _feed_glob(folder), f"{base}/versions", f"{base}/_checkpoint").awaitTermination()
+    return read_corrected_revenue(spark, f"{base}/versions")
+
+
 # Models
 
 def rfm_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from shelfwise.functions.calendar import is_date_text, parse_date, parse_date_st
 from shelfwise.functions.money import money, ratio, wide_sum
 from shelfwise.operators.dedup import distinct_key_count
 from shelfwise.operators.transform import deduplicate_purchases
+from shelfwise.plans.checkpoints import write_intermediate
 from shelfwise.sources.raw import ORDER_COLUMNS, strip_order
 from shelfwise.sources.schemas import TABLE_LABELS
 
@@ -183,6 +184,8 @@ def transaction_profile(tx: DataFrame) -> DataFrame:
 def relationship_check(tx: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
     """For the four many-to-one links: repeated dimension keys and orphan facts."""
     rows = []
+    # Two checks read the deduplicated references, so they are written once.
+    tx = write_intermediate(tx.select("transaction_date", *[key for key, _ in REFERENCES.values()]), "references")
     undated = tx.agg(F.count_if(F.col("transaction_date").isNull()).alias("orphans")).select(
         F.lit("date").alias("reference"), "orphans")
     orphan_rows = orphan_counts(tx, masters).unionByName(undated).select(
@@ -219,8 +222,8 @@ def raw_ingest_check(tables: Mapping[str, DataFrame]) -> DataFrame:
         checks.append(one.unpivot([], names, "check_name", "value").select(
             F.lit(TABLE_LABELS[t]).alias("table_name"), "check_name",
             F.col("value").cast("long").alias("value")))
-    dedup = strip_order(deduplicate_purchases(purchases)).select(
-        "transaction_date", "total_amount", "customer_id", "product_id", "store_id")
+    dedup = write_intermediate(strip_order(deduplicate_purchases(purchases)).select(
+        "transaction_date", "total_amount", "customer_id", "product_id", "store_id"), "references")
     tx_checks = dedup.agg(
         F.count_if(F.col("total_amount") < 0).alias("negative_amounts"),
         invalid_date_count(dedup, "transaction_date").alias("invalid_dates"),

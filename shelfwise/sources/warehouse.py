@@ -8,14 +8,14 @@ fresh, identical set. Earlier run folders are left for a retention job.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.sources.published import current_folder, publish
+
 WAREHOUSE_TABLES = ("transactions", "customers", "products", "stores", "fact_sales")
-_CURRENT = "_current"
 
 
 def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str] = ("year",),
@@ -45,36 +45,23 @@ def write_warehouse(tables: Mapping[str, DataFrame], root: str,
     """Write the five tables (and any ``extra`` ones, such as a quality report)
     as a new run under ``root`` and publish it; returns the run id."""
     spark = next(iter(tables.values())).sparkSession
-    run_id = uuid.uuid4().hex
-    base = f"{root.rstrip('/')}/runs/{run_id}"
-    for name in WAREHOUSE_TABLES:
-        if name == "fact_sales":
-            write_clustered(tables[name], f"{base}/{name}", fact_partition_by)
-        else:
-            tables[name].write.mode("overwrite").parquet(f"{base}/{name}")
-    for name, df in (extra or {}).items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
-    published = spark.range(1).select(F.lit(run_id).alias("run_id"),
-                                      F.current_timestamp().alias("published_at"))
-    published.write.mode("append").json(f"{root.rstrip('/')}/{_CURRENT}")
-    return run_id
-
-
-def current_run(spark: SparkSession, root: str) -> str:
-    """Id of the latest published run under ``root``.
-
-    Publishing appends to a ledger and never rewrites it, so a crash while
-    publishing leaves the previous run readable.
-    """
-    ledger = spark.read.schema("run_id string, published_at timestamp").json(
-        f"{root.rstrip('/')}/{_CURRENT}")
-    return ledger.orderBy(F.desc("published_at"), F.desc("run_id")).first()[0]
+
+    def write(base: str) -> None:
+        for name in WAREHOUSE_TABLES:
+            if name == "fact_sales":
+                write_clustered(tables[name], f"{base}/{name}", fact_partition_by)
+            else:
+                tables[name].write.mode("overwrite").parquet(f"{base}/{name}")
+        for name, df in (extra or {}).items():
+            df.write.mode("overwrite").parquet(f"{base}/{name}")
+
+    return publish(spark, root, write)
 
 
 def read_warehouse(spark: SparkSession, root: str, register_views: bool = False
                    ) -> dict[str, DataFrame]:
     """Open the published tables; optionally register them as temporary views by name."""
-    base = f"{root.rstrip('/')}/runs/{current_run(spark, root)}"
+    base = current_folder(spark, root)
     tables = {name: spark.read.parquet(f"{base}/{name}") for name in WAREHOUSE_TABLES}
     if register_views:
         for name, df in tables.items():

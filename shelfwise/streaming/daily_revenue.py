@@ -2,16 +2,15 @@
 
 The stream reads the ingested transactions table (already deduplicated
 across batches, first arrival wins), keys each row by its sale day and
-store, and keeps running totals in Spark's state store. The watermark
-trails the latest sale day by the lateness allowance (30 days), so a row up
-to 30 days late still counts and the state of older days is dropped.
+store, and keeps running totals in Spark's state store. A file may cover the
+whole period anew, so no watermark spans the files: it would drop the early
+days of a later file. The state holds one small row per store and day, which
+is bounded by the calendar, not by the sales.
 
 Output mode is update: every micro-batch writes the new running totals of
 the days it touched, under its batch number. The current figure of a day is
-its latest version, which is final once the watermark has passed it. Update
-mode is used rather than append because append only releases a day after
-the watermark passes, so the last 30 days of a finite feed would never
-appear.
+its latest version. A day counts as final once it lies more than the lateness
+allowance before the latest day.
 """
 
 from __future__ import annotations
@@ -22,27 +21,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.streaming.ingest import BATCH_COLUMN, write_batch
 
-#: A sale still counts this many days after the latest date seen.
+#: Days this long before the latest one are final: sales arrive up to 30 days late.
 LATE_DAYS = 30
-# Spark drops rows at the watermark itself, so it trails by half a day more.
-LATENESS = f"{LATE_DAYS} days 12 hours"
 
 
 def start_daily_store_revenue(spark: SparkSession, transactions: str, out: str,
-                              checkpoint: str, lateness: str = LATENESS,
-                              available_now: bool = True) -> StreamingQuery:
+                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the aggregation over the ingested transactions folder ``transactions``."""
     schema = spark.read.parquet(transactions).schema
     rows = spark.readStream.schema(schema).parquet(transactions).filter(
         F.col("transaction_date").isNotNull()).select(
-        F.col("transaction_date").cast("timestamp").alias("_day"), "store_id", "total_amount")
-    totals = rows.withWatermark("_day", lateness).groupBy("_day", "store_id").agg(
+        F.col("transaction_date").alias("sale_date"), "store_id", "total_amount")
+    totals = rows.groupBy("sale_date", "store_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("total_amount").cast("decimal(18,2)").alias("revenue"))
     writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(
-            batch.select(F.to_date("_day").alias("sale_date"), "store_id", "transactions",
-                         "revenue"), out, batch_id)
+        lambda batch, batch_id: write_batch(batch, out, batch_id)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")

@@ -27,6 +27,7 @@ def spark():
         .appName("shelfwise-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
