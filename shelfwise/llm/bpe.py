@@ -1,19 +1,21 @@
 """Byte-level BPE encoding and decoding with the ids the merge procedure would give.
 
-Every match of the split pattern is encoded by itself. All vocabulary
-entries inside a match are found in one pass of an Aho-Corasick automaton
-(bytes are mapped to Latin-1 characters for it). A token sequence is the
-result of the merges exactly when each adjacent pair is compatible, that is,
-when no merge across their border would have come first. So the encoder
-walks from the end of the match, takes the longest entry compatible with its
-right neighbour, and backs up where none fits; a position that failed once
-is never entered again, which keeps the walk linear.
+Every match of the split pattern is encoded by itself. An automaton of the
+reversed vocabulary entries (bytes are mapped to Latin-1 characters for it)
+finds the longest entry that ends at a place, and each entry knows the next
+shorter one. A token sequence is the result of the merges exactly when each
+adjacent pair is compatible, that is, when no merge across their border would
+have come first. So the encoder walks from the end of the match, takes the
+longest entry compatible with its right neighbour, and backs up where none
+fits; a position that failed once is never entered again, which keeps the walk
+linear.
 
 The vocabulary is read on the driver and broadcast (its size is fixed), so
 executors need no local copy of the file. Merge ranks must rise from the
 parts of a token to the token, as in every trained vocabulary.
 
-Null texts encode as empty, empty texts give an empty id list.
+Null texts encode as empty, empty texts give an empty id list. Repeated rows are
+encoded each by itself, long texts whole; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -25,11 +27,13 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.workers import Remembered, in_parts
+
 # The split pattern published with the vocabulary.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -43,8 +47,8 @@ _STRETCH = re.compile(f"{_SPACE}*{_OTHER}+|{_SPACE}+")
 # A space inside a run of white space, which the pattern matches as one.
 _INNER_SPACE = re.compile(f" (?<={_SPACE} )(?:{_SPACE}|$)")
 
-#: Entries kept per worker before a cache starts afresh.
-CACHE_ENTRIES = 300_000
+#: Stretches of text remembered by a worker; longer ones are not.
+CACHE_ENTRIES, CACHE_STRETCH = 400_000, 40
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -65,16 +69,22 @@ class BytePairCodec:
 
     def _prepare(self) -> None:
         self._tokens = {rank: token for token, rank in self.ranks.items()}
+        ending = {token.decode("latin-1")[::-1]: rank for token, rank in self.ranks.items()}
         self._automaton = ahocorasick.Automaton()
-        for token, rank in self.ranks.items():
-            self._automaton.add_word(token.decode("latin-1"), rank)
-        self._automaton.make_automaton()
+        for end in ending:
+            self._automaton.add_word(end, True)
+        self._longest = max(map(len, ending))
+        self._lengths, self._shorter, self._begins = {}, {}, {"": -1}
+        for end, rank in sorted(ending.items(), key=lambda entry: len(entry[0])):
+            self._lengths[rank] = len(end)
+            for length in range(1, len(end) + 1):  # the longest entry that begins each path of the automaton
+                path = end[:length]
+                self._begins[path] = ending.get(path, self._begins[path[:-1]])
+            self._shorter[rank] = self._begins[end[:-1]]
         self._matches = regex.compile(self.pattern).findall
         self._borders: dict[int, tuple[list, list]] = {}
-        self._lengths = {rank: len(token) for token, rank in self.ranks.items()}
-        self._fits: dict[tuple[int, int], bool] = {}
-        self._encoded: dict[str, bytes] = {}
-        self._stretches: dict[str, bytes] = {}
+        self._fits = Remembered(self._compatible)
+        self._stretches = Remembered(self._encode_stretch, CACHE_STRETCH, CACHE_ENTRIES)
         self._ready = True
 
     def encode(self, text: str) -> np.ndarray:
@@ -86,67 +96,43 @@ class BytePairCodec:
         else:
             first, *rest = text.split(" ")
             stretches = [first, *[" " + word for word in rest]]
-        known = self._stretches
-        if len(known) > CACHE_ENTRIES:
-            known.clear()
-        parts = []
-        for stretch in stretches:
-            ids = known.get(stretch)
-            if ids is None:
-                ids = known[stretch] = b"".join(map(self._encode_known, self._matches(stretch)))
-            parts.append(ids)
-        return np.frombuffer(b"".join(parts), "<i4")
-
-    def _encode_known(self, match: str) -> bytes:
-        known = self._encoded.get(match)
-        if known is None:
-            if len(self._encoded) > CACHE_ENTRIES:
-                self._encoded.clear()
-            ids = self.encode_match(match.encode())
-            known = self._encoded[match] = struct.pack(f"<{len(ids)}i", *ids)
-        return known
-
-    def decode(self, ids) -> bytes:
-        """The bytes that a sequence of ids stands for."""
-        if not self._ready:
-            self._prepare()
-        return b"".join(map(self._tokens.__getitem__, ids))
+        return np.frombuffer(b"".join(map(self._stretches.__getitem__, stretches)), "<i4")
+
+    def _encode_stretch(self, stretch: str) -> bytes:
+        ids = [token for match in self._matches(stretch) for token in self.encode_match(match.encode())]
+        return struct.pack(f"<{len(ids)}i", *ids)
 
     def encode_match(self, match: bytes) -> list[int]:
         """The ids of one match of the split pattern."""
         whole = self.ranks.get(match)
         if whole is not None:
             return [whole]
-        ending: list[list[int]] = [[] for _ in range(len(match) + 1)]
-        for last, token in self._automaton.iter(match.decode("latin-1")):
-            ending[last + 1].append(token)
-        lengths, fits = self._lengths, self._fits
-        tried, failed = [0] * (len(match) + 1), bytearray(len(match) + 1)
-        taken: list[int] = []
-        end, right = len(match), -1
+        begins, known_path, longest = self._begins, self._automaton.longest_prefix, self._longest
+        lengths, shorter, fits = self._lengths, self._shorter, self._fits
+        size, turned = len(match), match.decode("latin-1")[::-1]
+        failed, taken = bytearray(size + 1), []
+        end, right, start = size, -1, 0
+        token = begins[turned[:known_path(turned[:longest])]]
         while end:
-            for token in ending[end][tried[end]:]:
-                tried[end] += 1
+            while token >= 0:
                 start = end - lengths[token]
-                if failed[start]:
-                    continue
-                fit = right < 0 or fits.get((token, right))
-                if fit or fit is None and self.compatible(token, right):
-                    taken.append(token)
-                    end, right = start, token
+                if not failed[start] and (right < 0 or fits[token << 32 | right]):
                     break
+                token = shorter[token]
+            if token >= 0:
+                taken.append(token)
+                end, right = start, token
+                tail = turned[size - end:size - end + longest]
+                token = begins[tail[:known_path(tail)]] if end else -1
             else:
                 failed[end] = 1
-                end += lengths[taken.pop()]
-                right = taken[-1] if taken else -1
+                last = taken.pop()
+                end, right, token = end + lengths[last], taken[-1] if taken else -1, shorter[last]
         return taken[::-1]
 
-    def compatible(self, left: int, right: int) -> bool:
-        """Whether two adjacent tokens stay apart, so that no merge across their border comes first."""
-        if len(self._fits) > 2 * CACHE_ENTRIES:
-            self._fits.clear()
-        fit = self._fits[left, right] = not self._merges_across(left, right)
-        return fit
+    def _compatible(self, pair: int) -> bool:
+        """Whether two adjacent tokens, the left one in the upper 32 bits, stay apart: no merge across their border comes first."""
+        return not self._merges_across(pair >> 32, pair & 0xFFFFFFFF)
 
     def _merges_across(self, left: int, right: int) -> bool:
         firsts, rank_of = self._border(right)[0], self.ranks.get
@@ -186,10 +172,10 @@ def encoder(spark: SparkSession, codec: BytePairCodec):
     """A column function from text to its array of ids."""
     shared = spark.sparkContext.broadcast(codec)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([shared.value.encode(text) for text in texts], dtype=object)
+            yield in_parts(texts, shared.value.encode, pa.list_(pa.int32()))
 
     def ids_of(text: Column) -> Column:
         return encode(F.coalesce(text, F.lit("")))
@@ -199,12 +185,14 @@ def encoder(spark: SparkSession, codec: BytePairCodec):
 
 def decoder(spark: SparkSession, codec: BytePairCodec):
     """A column function from an array of ids to the bytes they stand for; null gives null."""
-    shared = spark.sparkContext.broadcast(codec)
+    shared = spark.sparkContext.broadcast({rank: token for token, rank in codec.ranks.items()})
+
+    def bytes_of(ids: list[int] | None) -> bytes | None:
+        return None if ids is None else b"".join(map(shared.value.__getitem__, ids))
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for sequences in batches:
-            yield pd.Series([None if ids is None else shared.value.decode(np.asarray(ids).tolist())
-                             for ids in sequences], dtype=object)
+            yield in_parts(sequences, bytes_of, pa.binary())
 
     return decode

@@ -32,12 +32,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from shelfwise.llm.workers import Remembered, in_parts
+
 SPACE = "▁"
 UNKNOWN = -1
-#: Words and pairs of tokens remembered by a worker; longer words are not kept.
-CACHE_ENTRIES, CACHE_WORD = 200_000, 40
-#: Texts held as Python strings at once.
-TEXTS = 200
+#: Longer words are not remembered.
+CACHE_WORD = 40
 
 # The first of several spaces, and the place before a line break: no merge crosses them.
 _FIRST_SPACE = re.compile("(?<! ) |(?=\n)")
@@ -46,22 +46,6 @@ _FIRST_SPACE = re.compile("(?<! ) |(?=\n)")
 codecs.register_error("each byte", lambda error: ("�" * (error.end - error.start), error.end))
 
 
-class Remembered(dict):
-    """Results of a function by argument, forgotten all at once when there are too many."""
-
-    def __init__(self, function, longest: int | None = None):
-        super().__init__()
-        self.function, self.longest = function, longest
-
-    def __missing__(self, key):
-        value = self.function(key)
-        if self.longest is None or len(key) <= self.longest:
-            if len(self) >= CACHE_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
-
-
 class PieceCodec:
     """Encodes and decodes texts with the pieces of a model file."""
 
@@ -209,12 +193,6 @@ class PieceCodec:
         return {name: value for name, value in vars(self).items() if not name.startswith("_")} | {"_ready": False}
 
 
-def in_parts(column: pa.Array, function, kind: pa.DataType) -> pa.Array:
-    """A function of each value, over some ``TEXTS`` Python values at a time."""
-    parts = [pa.array(map(function, column.slice(at, TEXTS).to_pylist()), kind) for at in range(0, len(column), TEXTS)]
-    return pa.concat_arrays(parts) if parts else pa.array([], kind)
-
-
 def encoder(spark: SparkSession, codec: PieceCodec):
     """A column function from text to its ids: little-endian unsigned 32-bit integers, as binary."""
     shared = spark.sparkContext.broadcast(codec)
