@@ -2,9 +2,7 @@
 
 A line is its set of distinct lower-case words. Two lines are alike when the
 Jaccard similarity of their sets is at least ``percent``; the later one, in
-the order of document id and line number, is removed. Lines with fewer than
-``min_words`` distinct words (headings, list items, short answers) are alike
-only when their sets are equal. Lines without words stay.
+the order of document id and line number, is removed. Lines without words stay.
 
 Words are ordered from rare to frequent, with counts over the whole corpus.
 Alike lines must share a word among their first few (the prefix), so lines
@@ -72,7 +70,7 @@ def rarity_table(docs: DataFrame) -> np.ndarray:
     return np.minimum(127, 3 * np.log2(table + 1)).astype(np.uint64)
 
 
-def line_sets(rarity: np.ndarray, percent: int, min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def line_sets(rarity: np.ndarray, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function from rows (doc, text) to the word sets of their lines, as ``SETS`` describes them.
 
     Words are integers, rare ones first: the rarity above 56 bits of hash.
@@ -96,9 +94,8 @@ def line_sets(rarity: np.ndarray, percent: int, min_words: int) -> Callable[[Ite
             n = sizes[lines]
             first = np.cumsum(n) - n
             bit = np.uint64(1) << (number & np.uint64(63))
-            half = (number & np.uint64(64)) == 0
-            # Alike sets share a word among the first n - ceil(share * n) + 1. Short lines are not joined on words.
-            prefix = np.where(n >= min_words, n + (-n * percent) // 100 + 1, 0)
+            # Alike sets share a word among the first n - ceil(share * n) + 1. Very short ones are alike only if equal.
+            prefix = np.where(100 * n >= percent * (n + 1), n + (-n * percent) // 100 + 1, 0)
             at = np.arange(len(number)) - np.repeat(first, n)
             # Where each text's lines begin; a text follows the one before it after a line break.
             before = np.cumsum([0] + [text.count("\n") + 1 for text in texts])
@@ -106,40 +103,39 @@ def line_sets(rarity: np.ndarray, percent: int, min_words: int) -> Callable[[Ite
             columns = [
                 pa.array(ids[doc]), pa.array((lines - before[doc]).astype(np.int32)),
                 pa.array(np.add.reduceat(mix(number), first).view(np.int64)), pa.array(n.astype(np.int32)),
-                pa.array(np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), first).view(np.int64)),
-                pa.array(np.bitwise_xor.reduceat(np.where(half, np.uint64(0), bit), first).view(np.int64)),
+                pa.array(np.bitwise_xor.reduceat(bit, first).view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *prefix]).astype(np.int32)),
-                                         pa.array(number[at < np.repeat(prefix, n)].view(np.int64)))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "line", "of", "n", "bits", "more_bits", "prefix"])
+                                         pa.array((number[at < np.repeat(prefix, n)] >> np.uint64(8)).astype(np.uint32).view(np.int32)))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "line", "of", "n", "bits", "prefix"])
 
     return sets
 
 
-#: The place of a line, a hash of its set, the set's size, its 128 parity bits (two sets differ in at
-#: least as many words as bits) and its rarest words.
-SETS = "doc {}, line int, of long, n int, bits long, more_bits long, prefix array<long>"
+#: The place of a line, a hash of its set, the set's size, its 64 parity bits (two sets differ in at
+#: least as many words as bits) and its rarest words, as 32 bits of their hash.
+SETS = "doc {}, line int, of long, n int, bits long, prefix array<int>"
 
 
 def bits_apart(a: str, b: str) -> str:
-    return f"(bit_count({a}bits ^ {b}bits) + bit_count({a}more_bits ^ {b}more_bits))"
+    return f"bit_count({a}bits ^ {b}bits)"
 
 
 def precedes(a: str, b: str) -> str:
     return f"({a}.doc < {b}.doc or ({a}.doc = {b}.doc and {a}.line < {b}.line))"
 
 
-def similar_lines(docs: DataFrame, percent: int = 75, min_words: int = 10, id_col: str = "doc_id",
+def similar_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """One row per line to remove, with an earlier line like it.
 
     Columns: ``doc``, ``line``, ``like_doc``, ``like_line`` and ``similarity``.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).dropna()
-    sets = write_intermediate(docs.mapInArrow(line_sets(rarity_table(docs), percent, min_words),
+    sets = write_intermediate(docs.mapInArrow(line_sets(rarity_table(docs), percent),
                                               SETS.format(docs.schema["doc"].dataType.simpleString())), "sets")
 
     # Equal sets: every place but the first is a repeat.
-    key = ["of", "bits", "more_bits"]
+    key = ["of", "bits"]
     classes = write_intermediate(sets.groupBy(*key).agg(
         F.min(F.struct("doc", "line", "n", "prefix")).alias("first"), F.count(F.lit(1)).alias("copies")), "classes")
     repeats = sets.select("doc", "line", *key).join(
@@ -147,11 +143,11 @@ def similar_lines(docs: DataFrame, percent: int = 75, min_words: int = 10, id_co
         .filter("doc != like_doc or line != like_line") \
         .select("doc", "line", "like_doc", "like_line", F.lit(1.0).alias("similarity")).distinct()
 
-    once = classes.select("first.*", "bits", "more_bits")
-    entries = once.select("doc", "line", "n", "bits", "more_bits", F.posexplode("prefix").alias("at", "word"))
+    once = classes.select("first.*", "bits")
+    entries = once.select("doc", "line", "n", "bits", F.posexplode("prefix").alias("at", "word"))
     within = Window.partitionBy("word")
     rows = entries.withColumns({"size": F.count(F.lit(1)).over(within),
-                                "first": F.min(F.struct("doc", "line", "bits", "more_bits", "n")).over(within)}).filter("size > 1")
+                                "first": F.min(F.struct("doc", "line", "bits", "n")).over(within)}).filter("size > 1")
     rows = rows.withColumns({
         "leads": F.expr("first.doc = doc and first.line = line"),
         "settled": F.expr(f"100 * least(first.n, n) >= {percent} * greatest(first.n, n) and "
@@ -194,16 +190,17 @@ def compared(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         .select("doc", "line", "like_doc", "like_line", "similarity"), "alike")
 
 
-def remove_similar_lines(docs: DataFrame, percent: int = 75, min_words: int = 10, id_col: str = "doc_id",
+def remove_similar_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
                          text_col: str = "text", removed_col: str | None = None) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one; documents stay, even when emptied.
 
-    ``removed_col`` names a column to add: the lines removed, each with the earlier line like it.
+    ``removed_col`` names a column to add or replace: the lines removed, each with the earlier line like it.
     """
-    gone = similar_lines(docs, percent, min_words, id_col, text_col).groupBy(F.col("doc").alias("_doc")) \
+    gone = similar_lines(docs, percent, id_col, text_col).groupBy(F.col("doc").alias("_doc")) \
         .agg(F.sort_array(F.collect_list(F.struct("line", "like_doc", "like_line", "similarity"))).alias("_removed"))
     gone = write_intermediate(gone.withColumn("_gone", F.col("_removed.line")), "gone")
     removed = [F.coalesce("_removed", F.array()).alias(removed_col)] if removed_col else []
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
+    columns = [name for name in docs.columns if name != removed_col]
     return docs.join(gone, docs[id_col] == gone["_doc"], "left").withColumn(
-        text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept)).select(*docs.columns, *removed)
+        text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept)).select(*columns, *removed)

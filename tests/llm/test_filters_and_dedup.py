@@ -49,14 +49,13 @@ def test_repeated_lines_equal_all_pairs(docs, empty):
         lines += [((doc, i), {w for w in re.split(r"[\x20\x09-\x0D]+", line.lower()) if w})
                   for i, line in enumerate(text.split("\n"))]
     lines = [(place, words) for place, words in lines if words]
-    for least in (5, 10):
-        expected = {place for n, (place, words) in enumerate(lines) if any(
-            words == earlier or min(len(words), len(earlier)) >= least and 100 * len(words & earlier) >= 75 * len(words | earlier)
-            for _, earlier in lines[:n])}
-        found = {(r["doc"], r["line"]) for r in line_dedup.similar_lines(docs, min_words=least).collect()}
-        assert found == expected and len(found) > 5
-    cleaned = line_dedup.remove_similar_lines(docs, min_words=5)
-    assert cleaned.columns == docs.columns and cleaned.count() == docs.count()
+    expected = {place for n, (place, words) in enumerate(lines)
+                if any(100 * len(words & earlier) >= 75 * len(words | earlier) for _, earlier in lines[:n])}
+    found = {(r["doc"], r["line"]) for r in line_dedup.similar_lines(docs).collect()}
+    assert found == expected and len(found) > 5
+    cleaned = line_dedup.remove_similar_lines(docs.withColumn("removed", F.lit(1)), removed_col="removed")
+    assert cleaned.columns == [*docs.columns, "removed"] and cleaned.count() == docs.count()
+    assert sum(len(r["removed"]) for r in cleaned.dropDuplicates(["doc_id"]).dropna(subset="doc_id").collect()) == len(found)
     assert line_dedup.similar_lines(empty).count() == 0
 
 
