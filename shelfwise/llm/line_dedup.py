@@ -94,6 +94,7 @@ def line_sets(rarity: np.ndarray, percent: int) -> Callable[[Iterator[pa.RecordB
             n = sizes[lines]
             first = np.cumsum(n) - n
             bit = np.uint64(1) << (number & np.uint64(63))
+            half = (number & np.uint64(64)) == 0
             # Alike sets share a word among the first n - ceil(share * n) + 1. Very short ones are alike only if equal.
             prefix = np.where(100 * n >= percent * (n + 1), n + (-n * percent) // 100 + 1, 0)
             at = np.arange(len(number)) - np.repeat(first, n)
@@ -103,21 +104,22 @@ def line_sets(rarity: np.ndarray, percent: int) -> Callable[[Iterator[pa.RecordB
             columns = [
                 pa.array(ids[doc]), pa.array((lines - before[doc]).astype(np.int32)),
                 pa.array(np.add.reduceat(mix(number), first).view(np.int64)), pa.array(n.astype(np.int32)),
-                pa.array(np.bitwise_xor.reduceat(bit, first).view(np.int64)),
+                pa.array(np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), first).view(np.int64)),
+                pa.array(np.bitwise_xor.reduceat(np.where(half, np.uint64(0), bit), first).view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *prefix]).astype(np.int32)),
                                          pa.array((number[at < np.repeat(prefix, n)] >> np.uint64(8)).astype(np.uint32).view(np.int32)))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "line", "of", "n", "bits", "prefix"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "line", "of", "n", "bits", "more_bits", "prefix"])
 
     return sets
 
 
-#: The place of a line, a hash of its set, the set's size, its 64 parity bits (two sets differ in at
+#: The place of a line, a hash of its set, the set's size, its 128 parity bits (two sets differ in at
 #: least as many words as bits) and its rarest words, as 32 bits of their hash.
-SETS = "doc {}, line int, of long, n int, bits long, prefix array<int>"
+SETS = "doc {}, line int, of long, n int, bits long, more_bits long, prefix array<int>"
 
 
 def bits_apart(a: str, b: str) -> str:
-    return f"bit_count({a}bits ^ {b}bits)"
+    return f"(bit_count({a}bits ^ {b}bits) + bit_count({a}more_bits ^ {b}more_bits))"
 
 
 def precedes(a: str, b: str) -> str:
@@ -135,7 +137,7 @@ def similar_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
                                               SETS.format(docs.schema["doc"].dataType.simpleString())), "sets")
 
     # Equal sets: every place but the first is a repeat.
-    key = ["of", "bits"]
+    key = ["of", "bits", "more_bits"]
     classes = write_intermediate(sets.groupBy(*key).agg(
         F.min(F.struct("doc", "line", "n", "prefix")).alias("first"), F.count(F.lit(1)).alias("copies")), "classes")
     repeats = sets.select("doc", "line", *key).join(
@@ -143,18 +145,20 @@ def similar_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
         .filter("doc != like_doc or line != like_line") \
         .select("doc", "line", "like_doc", "like_line", F.lit(1.0).alias("similarity")).distinct()
 
-    once = classes.select("first.*", "bits")
-    entries = once.select("doc", "line", "n", "bits", F.posexplode("prefix").alias("at", "word"))
+    once = classes.select("first.*", "bits", "more_bits")
+    entries = once.select("doc", "line", "n", "bits", "more_bits", F.posexplode("prefix").alias("at", "word"))
     within = Window.partitionBy("word")
     rows = entries.withColumns({"size": F.count(F.lit(1)).over(within),
-                                "first": F.min(F.struct("doc", "line", "bits", "n")).over(within)}).filter("size > 1")
+                                "first": F.min(F.struct("doc", "line", "bits", "more_bits", "n")).over(within)}).filter("size > 1")
     rows = rows.withColumns({
         "leads": F.expr("first.doc = doc and first.line = line"),
         "settled": F.expr(f"100 * least(first.n, n) >= {percent} * greatest(first.n, n) and "
                           f"{100 + percent} * {bits_apart('', 'first.')} <= {100 - percent} * (n + first.n)")}) \
         .drop("first", "size")
 
-    alike = (f"100 * least(e.n, l.n) >= {percent} * greatest(e.n, l.n)"
+    # The overlap needed is at least 2 * percent / (100 + percent) of the smaller set, so a shared word stands early in it.
+    early = f"{100 + percent} * (if(e.n <= l.n, e.n - e.at, l.n - l.at)) >= {2 * percent} * least(e.n, l.n)"
+    alike = (f"{early} and 100 * least(e.n, l.n) >= {percent} * greatest(e.n, l.n)"
              # The words from the shared one on must suffice for the overlap needed.
              f" and {100 + percent} * (least(e.at, l.at) + least(e.n - e.at, l.n - l.at)) >= {percent} * (e.n + l.n)"
              f" and {100 + percent} * {bits_apart('e.', 'l.')} <= {100 - percent} * (e.n + l.n)")
