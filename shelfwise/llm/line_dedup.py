@@ -126,6 +126,18 @@ def precedes(a: str, b: str) -> str:
     return f"({a}.doc < {b}.doc or ({a}.doc = {b}.doc and {a}.line < {b}.line))"
 
 
+def beside_first(entries: DataFrame, percent: int) -> DataFrame:
+    """Lines that share a word, with whether they come first there (``leads``) or resemble the first one (``settled``)."""
+    within = Window.partitionBy("word")
+    rows = entries.withColumns({"size": F.count(F.lit(1)).over(within),
+                                "first": F.min(F.struct("doc", "line", "bits", "more_bits", "n")).over(within)}).filter("size > 1")
+    return rows.withColumns({
+        "leads": F.expr("first.doc = doc and first.line = line"),
+        "settled": F.expr(f"100 * least(first.n, n) >= {percent} * greatest(first.n, n) and "
+                          f"{100 + percent} * {bits_apart('', 'first.')} <= {100 - percent} * (n + first.n)")}) \
+        .drop("first", "size")
+
+
 def similar_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """One row per line to remove, with an earlier line like it.
@@ -147,14 +159,7 @@ def similar_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
 
     once = classes.select("first.*", "bits", "more_bits")
     entries = once.select("doc", "line", "n", "bits", "more_bits", F.posexplode("prefix").alias("at", "word"))
-    within = Window.partitionBy("word")
-    rows = entries.withColumns({"size": F.count(F.lit(1)).over(within),
-                                "first": F.min(F.struct("doc", "line", "bits", "more_bits", "n")).over(within)}).filter("size > 1")
-    rows = rows.withColumns({
-        "leads": F.expr("first.doc = doc and first.line = line"),
-        "settled": F.expr(f"100 * least(first.n, n) >= {percent} * greatest(first.n, n) and "
-                          f"{100 + percent} * {bits_apart('', 'first.')} <= {100 - percent} * (n + first.n)")}) \
-        .drop("first", "size")
+    rows = beside_first(entries, percent)
 
     # The overlap needed is at least 2 * percent / (100 + percent) of the smaller set, so a shared word stands early in it.
     early = f"{100 + percent} * (if(e.n <= l.n, e.n - e.at, l.n - l.at)) >= {2 * percent} * least(e.n, l.n)"
@@ -170,6 +175,9 @@ def similar_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     open_lines = write_intermediate(pairs.filter("settled").select("doc", "line").distinct()
                                     .join(found, ["doc", "line"], "left_anti"), "open")
     if not open_lines.isEmpty():
+        # Only the words of these lines are gathered again.
+        words = write_intermediate(entries.join(open_lines, ["doc", "line"], "left_semi").select("word").distinct(), "open-words")
+        rows = beside_first(entries.join(words, "word", "left_semi"), percent)
         rest = rows.filter("settled").join(open_lines, ["doc", "line"], "left_semi")
         pairs = rest.alias("l").join(rows.alias("e"), F.expr(f"{same} and {alike} and not e.leads"))
         found = found.union(compared(pairs.select(*pair[:4]).distinct(), docs, percent))
