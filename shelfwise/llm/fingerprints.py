@@ -7,10 +7,11 @@ weight. Two documents draw the same with a chance equal to their generalised
 Jaccard similarity (sum of the lesser weights over sum of the greater ones),
 so the share of equal samples estimates it.
 
-Words are hashed to ``SLOTS`` numbers, which bounds the table of draws and
-adds less than one percent of chance agreement for ordinary texts. Equal
-texts have equal fingerprints. A text without words (also null) has an empty
-fingerprint, which is like another empty one and unlike all others.
+The numbers come from a table of ``SLOTS`` rows. A word takes some of them from
+one row and some from another, both chosen by its hash, so that hardly two words
+share all of them, however many a text has. Equal texts have equal fingerprints.
+A text without words (also null) has an empty fingerprint, which is like another
+empty one and unlike all others. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -45,13 +46,15 @@ def weighted_samples(text: str) -> str:
     words = word_hashes(text.encode())
     if len(words) == 0:
         return ""
-    slots, weights = np.unique((words & np.uint64(SLOTS - 1)).astype(np.int64), return_counts=True)
-    step, offset, scale = (table[slots] for table in draws())
+    words, weights = np.unique(words, return_counts=True)
+    steps, offsets, scales = draws()
+    near, far = (((words >> np.uint64(bits)) & np.uint64(SLOTS - 1)).astype(np.int64) for bits in (0, 16))
+    step, offset, scale = steps[near], offsets[near], scales[far]
     level = np.floor(np.log(weights.astype(np.float32))[:, None] / step + offset)
     value = scale - step * (level - offset) - step
     drawn = value.argmin(axis=0)
     level = level[drawn, np.arange(SAMPLES)].astype(np.int64)
-    return ((slots[drawn] * 40503 + level * 30103) & 0xFFFF).astype(">u2").tobytes().hex()
+    return (((words[drawn] >> np.uint64(32)).astype(np.int64) + level * 30103) & 0xFFFF).astype(">u2").tobytes().hex()
 
 
 @F.pandas_udf(StringType())

@@ -154,7 +154,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc
         .select("band", "value", F.col("most.rep").alias("leader"))
     shared = write_intermediate(met.drop("n").join(leaders, ["band", "value"]), "shared")
     pair = [F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")]
-    links = confirmed(shared.filter("rep != leader").select(*pair).distinct(), docs, percent)
+    marks, met_leader = sets.select("rep", "n_shingles", "parity"), shared.filter("rep != leader").select(*pair).distinct()
+    likely = met_leader.join(marks.alias("x"), F.expr("a = x.rep")).join(marks.alias("y"), F.expr("b = y.rep")) \
+        .filter(may_be_similar("x", "y", percent)).select("a", "b")
+    links = confirmed(likely, docs, percent)
     roots = connected(links)
 
     # Within each bucket, documents outside its largest group meet all those of other groups.

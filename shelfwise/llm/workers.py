@@ -7,7 +7,7 @@ from collections.abc import Callable
 import pyarrow as pa
 
 #: Results remembered by a function, and texts held as Python values at once.
-CACHE_ENTRIES, TEXTS = 200_000, 200
+CACHE_ENTRIES, TEXTS = 300_000, 200
 
 
 class Remembered(dict):

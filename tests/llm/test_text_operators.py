@@ -101,6 +101,11 @@ def test_fingerprints_estimate_the_weighted_similarity():
     assert abs(np.mean(gaps)) < 0.02 and np.std(gaps) < 0.07
 
 
+def test_long_texts_without_a_common_word_are_unlike():
+    a, b = (np.frombuffer(bytes.fromhex(fingerprints.weighted_samples(" ".join(f"{x}{i}" for i in range(30_000)))), ">u2") for x in "ab")
+    assert np.mean(a == b) < 0.03
+
+
 def test_each_document_meets_the_next_one(docs, empty):
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     beside = fingerprints.beside_next(rows, "doc_id", ["text"])
