@@ -5,7 +5,8 @@ that end once their compressed size passes ``roll_bytes``. A file is written
 under a temporary name and renamed when complete; the task's manifest rows
 list finished files only, and readers follow the manifest, so what a lost
 executor left behind is never read. Headers and digests are regenerated, and
-record ids and dates follow from the data, so a rerun gives the same bytes.
+record ids and dates follow from the data, so a rerun with as many
+shuffle partitions gives the same files.
 
 Of records with equal payloads of at least ``MIN_REVISIT`` bytes the one with
 the smallest id is stored in full; the others are revisit records that refer
@@ -38,6 +39,9 @@ MANIFEST = "file string, records long, bytes long"
 RECORD = ("id long, url string, record_type string, payload_bytes long, payload_digest string, "
           "refers_to long, payload binary")
 
+#: Stretches of the id column whose rows are counted to find even ranges.
+CELLS = 8192
+
 
 def record_id(page: int | None) -> str:
     return f"<urn:page:{'' if page is None else page}>"
@@ -59,6 +63,28 @@ def warc_record(page: int | None, url: str | None, payload: bytes, digest: str,
     return gzip.compress("\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 5, mtime=0)
 
 
+def in_even_ranges(sent: DataFrame, counted: DataFrame, column: str) -> DataFrame:
+    """``sent`` in partitions that hold successive ranges of a long column, with near equal counts of ``counted`` rows.
+
+    The borders follow from exact counts over ``CELLS`` equal stretches of the
+    column, not from a sample, so the same rows always lie in the same partition.
+    Nulls are in the first one.
+    """
+    spark = sent.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    low, high = counted.agg(F.min(column), F.max(column)).first()
+    width = 1 if low is None else (high - low) // CELLS + 1
+    cell = F.expr(f"({column} - {low or 0}) div {width}")
+    counts = sorted(counted.dropna(subset=[column]).groupBy(cell.alias("cell")).count().collect())
+    total, before, places = sum(n for _, n in counts), 0, []
+    for at, n in counts:
+        places.append((at, before * parts // total))
+        before += n
+    placed = sent.withColumn("cell", cell).join(
+        F.broadcast(spark.createDataFrame(places, "cell long, part int")), "cell", "left")  # CELLS rows at most
+    return placed.repartitionById(parts, F.coalesce("part", F.lit(0))).drop("cell", "part")
+
+
 def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
                payload_col: str = "html", roll_bytes: int = 256 << 20, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
     """Write one record per row under ``folder``; returns the manifest (``file``, ``records``, ``bytes``)."""
@@ -75,7 +101,7 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
     notes = revisits.select("id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"),
                             "first")
     sent = rows.withColumn("first", F.lit(None).cast("long")).unionByName(notes)
-    ranged = sent.repartitionByRange("id").sortWithinPartitions("id", F.col("first").isNull(), "url", "payload")
+    ranged = in_even_ranges(sent, rows, "id").sortWithinPartitions("id", F.col("first").isNull(), "url", "payload")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)

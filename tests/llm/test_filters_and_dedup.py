@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 import re
 import tempfile
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -77,6 +78,10 @@ def test_archives_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warc"
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     manifest = warc.write_warc(pages, folder, roll_bytes=300)
+    again = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warc"
+    warc.write_warc(pages.repartition(5), again, roll_bytes=300)
+    files = [{file.name: file.read_bytes() for file in Path(root).glob("*.warc.gz")} for root in (folder, again)]
+    assert files[0] == files[1] and len(files[0]) > 1
     assert manifest.agg(F.sum("records")).first()[0] == 7 and manifest.count() > 1
     found = {(r["id"], r["record_type"], r["refers_to"], r["payload_bytes"], r["payload_digest"])
              for r in warc.read_warc(spark, folder).collect()}
