@@ -420,6 +420,29 @@ def quarantine_purchases(spark: SparkSession, folder: str, out: str | None = Non
     return read_rejected(spark, root).select("transaction_id", *FAULTS)
 
 
+def dimension_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every version of each customer, product and store, written as history tables; returns what changed."""
+    from shelfwise.plans.history import write_history
+
+    return write_history(load_raw(spark, folder).as_dict(), result_folder(spark, "history", out))
+
+
+def pseudonymised_extracts(spark: SparkSession, folder: str, out: str | None = None, secret: str | None = None,
+                           k: int = 10) -> DataFrame:
+    """Customers and transactions without personal data, both written; returns sales by state and segment.
+
+    Without a ``secret`` each run takes a fresh one, so that its keys match those of no other run.
+    """
+    from secrets import token_hex
+
+    from shelfwise.plans.pseudonyms import group_sales, read_pseudonymised, write_pseudonymised
+
+    raw, root = load_raw(spark, folder), result_folder(spark, "pseudonymised", out)
+    write_pseudonymised(T.load_customers(raw.customers), T.clean_transactions(raw.purchases, raw.products), root,
+                        secret or token_hex(32), k)
+    return group_sales(*read_pseudonymised(spark, root))
+
+
 # Customers, products and stores over time
 
 def _bought(spark: SparkSession, folder: str) -> DataFrame:
