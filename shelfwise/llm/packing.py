@@ -95,10 +95,21 @@ def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def curve_points(sequences: list[np.ndarray], directions: np.ndarray) -> np.ndarray:
-    """Hashed document vectors projected to ``DIMENSIONS`` integers each."""
-    sums = np.array([directions[ids].sum(axis=0) / np.sqrt(max(1, len(ids))) for ids in sequences]
-                    ).reshape(len(sequences), DIMENSIONS)
+def random_signs(vocabulary: int) -> np.ndarray:
+    """A random sign per id and dimension, 1 for plus and 0 for minus, with two dimensions in each 64-bit column."""
+    plus = np.random.default_rng(7).integers(0, 2, (vocabulary, DIMENSIONS))
+    return np.ascontiguousarray((plus[:, ::2] | plus[:, 1::2] << 32).T)
+
+
+def curve_points(ids: np.ndarray, sizes: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Hashed vectors of documents laid end to end, projected to ``DIMENSIONS`` integers each.
+
+    A document has at least one id, and fewer than 2**31.
+    """
+    starts = np.cumsum(sizes) - sizes
+    plus = np.stack([part for column in signs for counts in [np.add.reduceat(column[ids], starts)]
+                     for part in (counts & 0xFFFFFFFF, counts >> 32)], axis=1)
+    sums = (2 * plus - sizes[:, None]) / np.sqrt(sizes)[:, None]
     return ((np.tanh(sums / 2) + 1) / 2 * (2**BITS - 1)).astype(np.int64)
 
 
@@ -111,14 +122,17 @@ def tokenize(docs: DataFrame, tokenizer: WordTokenizer, end_id: int, id_col: str
 
     @F.pandas_udf("ids binary, key long")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        directions = np.random.default_rng(7).choice([-1.0, 1.0], (vocabulary, DIMENSIONS))
+        signs = random_signs(vocabulary)
         for texts in batches:
-            ids, keys = [], []
+            packed, keys = [], []
             for at in range(0, len(texts), 500):
-                some = [np.frombuffer(x + end, "<u4") for x in shared.value.encode(texts[at:at + 500].tolist())]
-                keys.append(hilbert_key(curve_points(some, directions), BITS))
-                ids += [x.astype(width).tobytes() for x in some]
-            yield pd.DataFrame({"ids": ids, "key": np.concatenate(keys) if keys else []})
+                some = shared.value.encode(texts[at:at + 500].tolist())
+                sizes = np.array([len(ids) // 4 + 1 for ids in some])
+                ids = np.frombuffer(end.join([*some, b""]), "<u4")
+                keys.append(hilbert_key(curve_points(ids, sizes, signs), BITS))
+                narrow, ends = ids.astype(width), np.cumsum(sizes).tolist()
+                packed += [narrow[start:stop].tobytes() for start, stop in zip([0, *ends], ends)]
+            yield pd.DataFrame({"ids": packed, "key": np.concatenate(keys) if keys else []})
 
     tokens = encode(F.coalesce(F.col(text_col), F.lit("")))
     return docs.select(F.col(id_col).alias("doc_id"), tokens.alias("t")).select(

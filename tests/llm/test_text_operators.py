@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -74,6 +75,15 @@ def test_packed_pieces_hold_every_token_once(docs, empty):
     for (text,) in docs.select("text").collect():
         expected.update(known.encode(text or "", add_special_tokens=False).ids + [2])
     assert sum((Counter(struct.unpack(f"<{len(p['tokens']) // 4}I", p["tokens"])) for p in pieces), Counter()) == expected
+    texts, whole = defaultdict(list), defaultdict(bytes)
+    for doc, text in docs.select("doc_id", "text").collect():
+        texts[doc].append(text or "")
+    for p in sorted(pieces, key=lambda p: p["start"]):
+        assert len(texts[p["doc_id"]]) > 1 or len(whole[p["doc_id"]]) == 4 * p["start"]
+        whole[p["doc_id"]] += p["tokens"]
+    for doc, (text, *others) in texts.items():
+        ids = known.encode(text, add_special_tokens=False).ids + [2]
+        assert others or whole[doc] == struct.pack(f"<{len(ids)}I", *ids)
     ends = defaultdict(list)
     for p in pieces:
         ends[p["sequence_id"]].append((p["offset"], p["offset"] + len(p["tokens"]) // 4))
@@ -83,6 +93,18 @@ def test_packed_pieces_hold_every_token_once(docs, empty):
     assert packing.pack(empty, tokenizer).count() == 0
 
 
+def test_cached_words_are_encoded_as_in_their_text():
+    """Made-up words with capitals, accents, marks and bars, in random order."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as definition:
+        tokenizer = packing.WordTokenizer(definition.read())
+    known, rng = Tokenizer.from_file(path), random.Random(8)
+    parts = ["Straße", "ÉTÉ", "don't", "'s", "'", "|", "...", "A", "ß", "e\u0301", "İ", "7", "<unk>", "\u00a0", "x", "!?", "word", "WORD", "\t"]
+    texts = ["".join(rng.choice([*parts, " ", " ", " ", "\n"]) for _ in range(rng.randrange(40))) for _ in range(3000)]
+    for text, ids in zip(texts, tokenizer.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == known.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_hilbert_neighbours_are_adjacent():
     grid = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     keys = packing.hilbert_key(grid, 3)
