@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.ranking import ntile
+from shelfwise.plans.checkpoints import scratch_folder
 
 RFM_FEATURES = ["recency_days", "frequency", "monetary_value"]
 
@@ -155,6 +156,17 @@ def propensity_pipeline() -> Pipeline:
     ])
 
 
+def fit_propensity(labelled: DataFrame) -> PipelineModel:
+    """The propensity model, stored and loaded again.
+
+    A model fresh from training holds its summary and with it the session,
+    which can't be sent to tasks once the session has observed a metric.
+    """
+    path = scratch_folder(labelled.sparkSession, "propensity-model")
+    propensity_pipeline().fit(labelled).write().save(path)
+    return PipelineModel.load(path)
+
+
 def repeat_purchase_propensity(tx: DataFrame, customers: DataFrame,
                                horizon_days: int = 90) -> DataFrame:
     """Probability that each customer buys again within ``horizon_days``.
@@ -166,7 +178,7 @@ def repeat_purchase_propensity(tx: DataFrame, customers: DataFrame,
     without purchases get null scores.
     """
     labelled, end = _training_set(tx, horizon_days)
-    model = propensity_pipeline().fit(labelled)
+    model = fit_propensity(labelled)
     current = purchase_features(tx, F.lit(end))
     scored = model.transform(current).select(
         "customer_id", F.col("recency_days").cast("int"), F.col("frequency").cast("long"),
@@ -184,6 +196,6 @@ def holdout_auc(tx: DataFrame, horizon_days: int = 90, seed: int = 42) -> float:
     labelled, _ = _training_set(tx, horizon_days)
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("customer_id")), F.lit(10))
     train, test = labelled.filter(bucket >= 3), labelled.filter(bucket < 3)
-    model = propensity_pipeline().fit(train)
+    model = fit_propensity(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     return float(auc) if not math.isnan(auc) else 0.5

@@ -3,10 +3,12 @@ incremental loads, each checked against an exact or brute-force answer."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import tempfile
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -127,6 +129,18 @@ def test_propensity_beats_chance_on_held_out_customers(spark):
     assert ML.holdout_auc(tx) > 0.6
 
 
+def test_propensity_in_a_session_that_observed_a_metric(spark):
+    # Customers and sales are made up for the test.
+    day = dt.date(2024, 1, 1)
+    rows = [(f"C{i}", day + dt.timedelta(days=(i * 37 + j * 50) % 360), 10.0 + i) for i in range(20) for j in range(1 + i % 4)]
+    sales = spark.createDataFrame(rows, "customer_id string, transaction_date date, total_amount double")
+    count = Observation("rows")
+    sales.observe(count, F.count(F.lit(1)).alias("n")).collect()
+    assert count.get == {"n": len(rows)}
+    found = ML.repeat_purchase_propensity(sales, sales.select("customer_id").distinct()).collect()
+    assert len(found) == 20 and all(0 < r["propensity"] < 1 for r in found)
+
+
 def _split(spark, folder, fraction=0.4):
     raw = load_raw(spark, folder)
     pos = file_positions(raw.purchases)
