@@ -457,8 +457,7 @@ def related_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """For each customer, five products to offer next to what they have."""
-    bought = _bought(spark, folder)
-    return affinity.customer_recommendations(bought, affinity.related_products(bought, n=20))
+    return affinity.customer_recommendations(_bought(spark, folder))
 
 
 def refund_check(spark: SparkSession, folder: str) -> DataFrame:
