@@ -140,3 +140,19 @@ def test_a_later_file_may_cover_the_whole_period_anew(spark, tmp_path):
 def test_a_time_with_a_line_break_is_no_time(spark):
     rows = spark.createDataFrame([("2024-03-10", "10:00:00\n"), ("2024-03-10\n", "10:00:00")], "d string, t string")
     assert [r[0] for r in rows.select(parse_datetime(parse_date("d"), "t")).collect()] == [None, None]
+
+
+def test_offers_are_products_not_bought_yet(spark):
+    # Buyers are made up for the test.
+    rows = [("c1", "A"), ("c1", "B"), ("c2", "A"), ("c2", "B"), ("c2", "C"), ("c3", "B"), ("c3", "C"), ("c4", "D")]
+    found = affinity.customer_recommendations(spark.createDataFrame(rows, "customer_id string, product_id string")).collect()
+    # A has 2 buyers, B 3 and C 2: C is like A by 1/3 and like B by 2/3.
+    assert {(r["customer_id"], r["product_id"], r["rank"], str(r["score"])) for r in found} == {
+        ("c1", "C", 1, "1.000000000"), ("c3", "A", 1, "1.000000000")}
+
+
+def test_pairs_are_counted_in_parts_that_do_not_grow(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "PAIRS_PER_TASK", 10)
+    bought = spark.range(40).selectExpr("'c' as customer_id", "cast(id as int) as product_id")
+    pairs = affinity.shared_buyers(bought)
+    assert pairs.count() == 780 and pairs.rdd.getNumPartitions() > 70
