@@ -15,6 +15,9 @@ are compared with that one alone. Lines for which every such comparison fails
 are then compared with all, so no match is lost while a large family of
 variants costs one pair a line.
 
+Full word sets are made and sent only for lines that stand in a pair, picked
+out of the texts by a bitmap.
+
 Null texts have no lines. Rows that share an id count as one document, and
 rows without one are left as they are. An empty table gives an empty result.
 Word sets are made with numpy, many lines at once; built-in expressions join
@@ -185,18 +188,37 @@ def similar_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
         F.min(F.struct("like_doc", "like_line", "similarity")).alias("like")).select("doc", "line", "like.*")
 
 
+def lines_in(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Place and text of the lines that stand in ``pairs``, and of a few others.
+
+    The places are marked in a bitmap of two bytes a pair, which goes to every
+    task, so that other lines are left out where they are read.
+    """
+    slots = 16 * pairs.count() + 1
+
+    def slot(doc: str, line: str) -> Column:
+        return F.pmod(F.xxhash64(doc, line), F.lit(slots))
+
+    # Bits are numbered from 0 within their part of the bitmap, part by part.
+    marked = pairs.select(F.explode(F.array(slot("doc", "line"), slot("like_doc", "like_line"))).alias("slot")) \
+        .groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("marks"))
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).withColumn("slot", slot("doc", "line"))
+    byte = "cast(conv(hex(substring(marks, cast(bitmap_bit_position(slot) div 8 as int) + 1, 1)), 16, 10) as int)"
+    return lines.join(F.broadcast(marked), F.bitmap_bucket_number("slot") == F.col("part")) \
+        .filter(f"getbit({byte}, cast(bitmap_bit_position(slot) % 8 as int)) = 1").select("doc", "line", "text")
+
+
 def compared(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs of lines whose full word sets are alike, with their similarity."""
     pairs = write_intermediate(pairs, "pairs")
-    asked = pairs.select("doc", "line").union(pairs.select("like_doc", "like_line")).distinct() \
-        .groupBy("doc").agg(F.collect_set("line").alias("asked"))
-    words = write_intermediate(
-        docs.join(asked, "doc").select("doc", F.explode("asked").alias("line"), F.split("text", "\n").alias("lines"))
-        .select("doc", "line", words_of(F.get("lines", F.col("line"))).alias("words")).dropDuplicates(["doc", "line"]), "words")
+    # Sets travel as one text each, which takes half the room of an array of words.
+    words = write_intermediate(lines_in(pairs, docs).select("doc", "line", F.array_join(words_of(F.col("text")), " ").alias("words"))
+                               .dropDuplicates(["doc", "line"]), "words")
     like = words.select(F.col("doc").alias("like_doc"), F.col("line").alias("like_line"), F.col("words").alias("like_words"))
     both = F.size(F.array_intersect("words", "like_words"))
     return write_intermediate(
         pairs.join(words, ["doc", "line"]).join(like, ["like_doc", "like_line"])
+        .withColumns({name: F.split(name, " ") for name in ("words", "like_words")})
         .withColumn("similarity", both / (F.size("words") + F.size("like_words") - both))
         .filter(F.col("similarity") * 100 >= percent)
         .select("doc", "line", "like_doc", "like_line", "similarity"), "alike")
