@@ -71,6 +71,16 @@ def test_short_lines_go_when_they_repeat_exactly(spark, tmp_path):
     assert {i: [tuple(x) for x in r["removed"]] for i, r in found.items()} == {1: [], 2: [(2, 1, 0, 1.0)], 3: [(1, 1, 0, 1.0)]}
 
 
+def test_only_lines_in_pairs_are_fetched(spark):
+    # Lines are made up for the test.
+    docs = spark.range(50).selectExpr("id as doc", "array_join(transform(sequence(0, 39), i -> concat('line ', id, ' ', i)), '\n') as text")
+    pairs = spark.createDataFrame([(d, 3, d - 1, 30) for d in range(1, 50)], "doc long, line int, like_doc long, like_line int")
+    found = {(r["doc"], r["line"]): r["text"] for r in line_dedup.lines_in(pairs, docs).collect()}
+    asked = {(d, 3) for d in range(1, 50)} | {(d, 30) for d in range(49)}
+    assert asked <= set(found) and len(found) < 600
+    assert all(text == f"line {doc} {line}" for (doc, line), text in found.items())
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "made up " * 40
     rows = [(3, "http://a.example/", page), (1, None, page), (2, "http://b.example/x y", "short"), (4, "u", "short"),
