@@ -15,8 +15,9 @@ are compared with that one alone. Lines for which every such comparison fails
 are then compared with all, so no match is lost while a large family of
 variants costs one pair a line.
 
-Full word sets are made and sent only for lines that stand in a pair, picked
-out of the texts by a bitmap.
+The words are joined in several passes, a part of them at a time, so that only
+one part's rows take room on disk. Full word sets are made and sent only for
+lines that stand in a pair, picked out of the texts by a bitmap.
 
 Null texts have no lines. Rows that share an id count as one document, and
 rows without one are left as they are. An empty table gives an empty result.
@@ -27,13 +28,16 @@ and compare them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.shingles import mix, word_places
+from shelfwise.operators.marks import marked
 from shelfwise.plans.checkpoints import write_intermediate
 
 _BLANK = r"[\x20\x09-\x0D]+"
@@ -41,6 +45,8 @@ _BLANK = r"[\x20\x09-\x0D]+"
 RARITY_SLOTS = 1 << 18
 #: Characters of text whose words are handled at once.
 BLOCK = 200_000
+#: Parts of the words that are joined one after the other.
+PASSES = 4
 
 
 def words_of(line: Column) -> Column:
@@ -50,11 +56,11 @@ def words_of(line: Column) -> Column:
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str]]]:
     """Ids and texts of the rows (doc, text), some ``BLOCK`` characters at a time."""
     for batch in batches:
-        ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
-        ends = np.cumsum([len(text) for text in texts]) // BLOCK
+        ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
+        ends = np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK
         cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
         for start, end in zip(cuts, cuts[1:]):
-            yield ids[start:end], texts[start:end]
+            yield ids[start:end], texts[start:end].to_pylist()
 
 
 def rarity_table(docs: DataFrame) -> np.ndarray:
@@ -141,6 +147,13 @@ def beside_first(entries: DataFrame, percent: int) -> DataFrame:
         .drop("first", "size")
 
 
+def in_passes(entries: DataFrame, pairs_among: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``pairs_among`` finds among lines that share a word, for one part of the words after the other."""
+    return reduce(DataFrame.union, [
+        write_intermediate(pairs_among(entries.filter(F.pmod("word", F.lit(PASSES)) == part)).distinct(), "pairs")
+        for part in range(PASSES)])
+
+
 def similar_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """One row per line to remove, with an earlier line like it.
@@ -162,7 +175,6 @@ def similar_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
 
     once = classes.select("first.*", "bits", "more_bits")
     entries = once.select("doc", "line", "n", "bits", "more_bits", F.posexplode("prefix").alias("at", "word"))
-    rows = beside_first(entries, percent)
 
     # The overlap needed is at least 2 * percent / (100 + percent) of the smaller set, so a shared word stands early in it.
     early = f"{100 + percent} * (if(e.n <= l.n, e.n - e.at, l.n - l.at)) >= {2 * percent} * least(e.n, l.n)"
@@ -172,18 +184,25 @@ def similar_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
              f" and {100 + percent} * {bits_apart('e.', 'l.')} <= {100 - percent} * (e.n + l.n)")
     same = f"e.word = l.word and {precedes('e', 'l')}"
     pair = ["l.doc", "l.line", F.col("e.doc").alias("like_doc"), F.col("e.line").alias("like_line"), "l.settled"]
-    joined = rows.alias("l").join(rows.alias("e"), F.expr(f"{same} and if(l.settled, e.leads, {alike})"))
-    pairs = write_intermediate(joined.select(*pair).distinct(), "pairs")
+
+    def first_pairs(part: DataFrame) -> DataFrame:
+        rows = beside_first(part, percent)
+        return rows.alias("l").join(rows.alias("e"), F.expr(f"{same} and if(l.settled, e.leads, {alike})")).select(*pair)
+
+    pairs = in_passes(entries, first_pairs)
     found = compared(pairs.drop("settled").distinct(), docs, percent)
     open_lines = write_intermediate(pairs.filter("settled").select("doc", "line").distinct()
                                     .join(found, ["doc", "line"], "left_anti"), "open")
     if not open_lines.isEmpty():
         # Only the words of these lines are gathered again.
         words = write_intermediate(entries.join(open_lines, ["doc", "line"], "left_semi").select("word").distinct(), "open-words")
-        rows = beside_first(entries.join(words, "word", "left_semi"), percent)
-        rest = rows.filter("settled").join(open_lines, ["doc", "line"], "left_semi")
-        pairs = rest.alias("l").join(rows.alias("e"), F.expr(f"{same} and {alike} and not e.leads"))
-        found = found.union(compared(pairs.select(*pair[:4]).distinct(), docs, percent))
+
+        def other_pairs(part: DataFrame) -> DataFrame:
+            rows = beside_first(part.join(words, "word", "left_semi"), percent)
+            rest = rows.filter("settled").join(open_lines, ["doc", "line"], "left_semi")
+            return rest.alias("l").join(rows.alias("e"), F.expr(f"{same} and {alike} and not e.leads")).select(*pair[:4])
+
+        found = found.union(compared(in_passes(entries, other_pairs).distinct(), docs, percent))
     return repeats.union(found).groupBy("doc", "line").agg(
         F.min(F.struct("like_doc", "like_line", "similarity")).alias("like")).select("doc", "line", "like.*")
 
@@ -191,21 +210,12 @@ def similar_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
 def lines_in(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Place and text of the lines that stand in ``pairs``, and of a few others.
 
-    The places are marked in a bitmap of two bytes a pair, which goes to every
-    task, so that other lines are left out where they are read.
+    The places are marked in a bitmap of two bytes a pair, so that other lines
+    are left out where they are read.
     """
-    slots = 16 * pairs.count() + 1
-
-    def slot(doc: str, line: str) -> Column:
-        return F.pmod(F.xxhash64(doc, line), F.lit(slots))
-
-    # Bits are numbered from 0 within their part of the bitmap, part by part.
-    marked = pairs.select(F.explode(F.array(slot("doc", "line"), slot("like_doc", "like_line"))).alias("slot")) \
-        .groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("marks"))
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).withColumn("slot", slot("doc", "line"))
-    byte = "cast(conv(hex(substring(marks, cast(bitmap_bit_position(slot) div 8 as int) + 1, 1)), 16, 10) as int)"
-    return lines.join(F.broadcast(marked), F.bitmap_bucket_number("slot") == F.col("part")) \
-        .filter(f"getbit({byte}, cast(bitmap_bit_position(slot) % 8 as int)) = 1").select("doc", "line", "text")
+    places = pairs.select(F.inline(F.array(F.struct("doc", "line"), F.struct(F.col("like_doc").alias("doc"), F.col("like_line").alias("line")))))
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    return marked(lines, places, ["doc", "line"]).filter("marked").select("doc", "line", "text")
 
 
 def compared(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:

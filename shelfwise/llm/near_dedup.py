@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from shelfwise.llm.shingles import shingle_set
+from shelfwise.operators.marks import marked
 from shelfwise.plans.checkpoints import write_intermediate
 
 PERMUTATIONS, BAND_VALUES, SHINGLE_WORDS = 64, 4, 5
@@ -106,8 +107,9 @@ def similar(percent: int):
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose documents' full shingle sets are similar."""
     pairs = write_intermediate(pairs, "candidates")
-    members = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    texts = docs.join(members, "doc", "left_semi").groupBy("doc").agg(F.min("text").alias("text"))
+    # Only texts of documents in a pair are moved, and few others.
+    members = write_intermediate(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct(), "members")
+    texts = marked(docs, members, ["doc"], bits=32).filter("marked").groupBy("doc").agg(F.min("text").alias("text"))
     sets = write_intermediate(texts.select("doc", packed_shingles("text").alias("shingles")), "shingles")
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b"))
