@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.marks import marked
+from shelfwise.plans.checkpoints import write_intermediate
 from shelfwise.sources.raw import ORDER_COLUMNS
 
 
@@ -55,6 +57,28 @@ def _first_arrivals(df: DataFrame, keys: list[str]) -> DataFrame:
         F.col("_arrival") == 1).drop("_arrival")
 
 
+def first_of_new_keys(df: DataFrame, key: str, known: DataFrame | None = None) -> DataFrame:
+    """The first arrival of each ``key`` of ``df`` that is not in ``known``.
+
+    The keys are compared by themselves first, which runs at once. Whole rows
+    are then moved only for keys that repeat or are known, and few others.
+    """
+    keys = df.groupBy(key).agg((F.count(F.lit(1)) > 1).alias("repeated"))
+    if known is None:
+        doubtful = write_intermediate(keys.filter("repeated").select(key), "repeated-keys")
+    else:
+        known = known.select(key, F.lit(True).alias("known")).distinct()
+        keys = write_intermediate(keys.join(known, key, "left"), "keys")
+        if keys.filter("known is null").isEmpty():
+            return df.limit(0)
+        doubtful = keys.filter("repeated or known").select(key)
+    rows = marked(df, doubtful, [key])
+    rest = rows.filter("marked").drop("marked")
+    if known is not None:
+        rest = rest.join(keys.filter("known").select(key), key, "left_anti")
+    return rows.filter("not marked").drop("marked").unionByName(_first_arrivals(rest, [key]))
+
+
 def distinct_key_count(key: str) -> Column:
     """Aggregate: distinct values of ``key`` with null counting as one value."""
     return F.count_distinct(key) + F.coalesce(F.max(F.col(key).isNull().cast("long")),

@@ -19,9 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.dedup import first_per_key
+from shelfwise.operators.dedup import first_of_new_keys
 from shelfwise.operators.transform import CLEAN_COLUMNS, enrich_lines
-from shelfwise.plans.checkpoints import write_intermediate
 from shelfwise.sources.raw import strip_order
 
 LOAD_COLUMN = "_load"
@@ -48,12 +47,8 @@ def merge_transactions(spark: SparkSession, table: str, batch: DataFrame, produc
     """
     batch = batch.filter(F.col("transaction_id").isNotNull())
     stored = _read_or_none(spark, table)
-    if stored is not None:
-        # Ids alone are compared with the stored ones, so whole rows are moved only for new ids.
-        others = stored.filter(F.col(LOAD_COLUMN) != load_id).select("transaction_id")
-        new = write_intermediate(batch.select("transaction_id").join(others, "transaction_id", "left_anti").distinct(), "new-ids")
-        batch = batch.join(new, "transaction_id", "left_semi") if not new.isEmpty() else batch.limit(0)
-    firsts = strip_order(first_per_key(batch, ["transaction_id"]))
+    others = None if stored is None else stored.filter(F.col(LOAD_COLUMN) != load_id)
+    firsts = strip_order(first_of_new_keys(batch, "transaction_id", others))
     rows = enrich_lines(firsts, products).select(*CLEAN_COLUMNS)
     rows.withColumn(LOAD_COLUMN, F.lit(load_id)).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_COLUMN).parquet(table)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from shelfwise.operators.dedup import first_of_new_keys
 from shelfwise.operators.marks import marked
 from shelfwise.plans.checkpoints import write_intermediate
 
@@ -33,3 +34,12 @@ def test_marked_rows_hold_all_that_match(spark):
     found = {r["k"] for r in rows.filter("marked").collect()}
     assert found >= {None, *range(3, 3000, 3)} and len(found) < 1150 and rows.count() == 3000
     assert marked(keys, keys.limit(0), ["k"]).filter("marked").count() == 0
+
+
+def test_first_arrivals_of_new_keys(spark):
+    rows = spark.createDataFrame([("a", "f", 2, "late"), ("a", "f", 1, "early"), ("b", "f", 3, "once"), ("c", "f", 4, "known"),
+                                  ("d", "f", 6, "late"), ("d", "e", 9, "early")], "k string, _file string, _row long, v string")
+    known = spark.createDataFrame([("c",), ("x",)], "k string")
+    found = {(r["k"], r["v"]) for r in first_of_new_keys(rows, "k", known).collect()}
+    assert found == {("a", "early"), ("b", "once"), ("d", "early")}
+    assert first_of_new_keys(rows, "k").count() == 4 and first_of_new_keys(rows, "k", rows).count() == 0
