@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations
@@ -156,3 +157,13 @@ def test_pairs_are_counted_in_parts_that_do_not_grow(spark, monkeypatch):
     bought = spark.range(40).selectExpr("'c' as customer_id", "cast(id as int) as product_id")
     pairs = affinity.shared_buyers(bought)
     assert pairs.count() == 780 and pairs.rdd.getNumPartitions() > 70
+
+
+def test_buyers_are_paired_in_parts_that_do_not_grow(spark, monkeypatch, capsys):
+    monkeypatch.setattr(affinity, "ROWS_PER_TASK", 1)
+    # Buyers are made up for the test.
+    bought = spark.range(80).selectExpr("concat('c', id % 20) as customer_id", "cast(id as int) as product_id")
+    pairs = affinity.shared_buyers(bought)
+    pairs.explain()
+    assert re.search(r"hashpartitioning\(customer_id#\d+, part#\d+, 81\)", capsys.readouterr().out)
+    assert pairs.count() == 120
