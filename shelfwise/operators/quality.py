@@ -203,27 +203,49 @@ def relationship_check(tx: DataFrame, masters: Mapping[str, DataFrame]) -> DataF
                                                       "orphan_facts")
 
 
-def raw_ingest_check(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Sixteen (table_name, check_name, value) rows over the raw tables; report only."""
+#: What the checks of deduplicated purchases read.
+CHECKED_COLUMNS = ["transaction_date", "total_amount", *[key for key, _ in REFERENCES.values()]]
+
+
+def first_purchases(purchases: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The ``CHECKED_COLUMNS`` of the deduplicated purchases, from loaded transactions at hand.
+
+    Loaded transactions lack the row without an id and the text of dates that
+    did not parse. Only purchases without an id or a valid date are gone through for these.
+    """
+    odd = deduplicate_purchases(purchases.filter(
+        F.col("transaction_id").isNull() | ~F.coalesce(is_date_text("transaction_date"), F.lit(False))))
+    # A transaction without a date came from the first of its rows, which is then the first of the odd ones too.
+    undated = transactions.filter(F.col("transaction_date").isNull()).select("transaction_id")
+    rest = odd.filter(F.col("transaction_id").isNull()).unionByName(odd.join(undated, "transaction_id", "left_semi"))
+    dated = transactions.filter(F.col("transaction_date").isNotNull()).withColumn(
+        "transaction_date", F.col("transaction_date").cast("string"))
+    return dated.select(*CHECKED_COLUMNS).unionByName(
+        write_intermediate(rest.select(*CHECKED_COLUMNS), "undated"))
+
+
+def raw_ingest_check(tables: Mapping[str, DataFrame], firsts: DataFrame | None = None) -> DataFrame:
+    """Sixteen (table_name, check_name, value) rows over the raw tables; report only.
+
+    ``firsts`` are the ``CHECKED_COLUMNS`` of the deduplicated purchases, where they are at hand.
+    """
     purchases = tables["purchases"]
+    dedup = firsts if firsts is not None else write_intermediate(
+        strip_order(deduplicate_purchases(purchases)).select(*CHECKED_COLUMNS), "references")
     checks = []
     for t in REPORT_ORDER:
         df = tables[t]
         aggs = [F.count(F.lit(1)).alias("rows"), null_cells(df).alias("missing_values")]
         if t in ("customers", "stores"):
             aggs.append(invalid_date_count(df, DATE_COLUMNS[t][0]).alias("invalid_dates"))
-        if t == "purchases":
-            aggs.append(distinct_key_count("transaction_id").alias("_distinct"))
         one = df.agg(*aggs)
         if t == "purchases":
-            one = one.withColumn("duplicates_removed", F.col("rows") - F.col("_distinct")).drop(
-                "_distinct")
+            one = one.crossJoin(dedup.agg(F.count(F.lit(1)).alias("_kept"))).withColumn(
+                "duplicates_removed", F.col("rows") - F.col("_kept")).drop("_kept")
         names = [c for c in one.columns]
         checks.append(one.unpivot([], names, "check_name", "value").select(
             F.lit(TABLE_LABELS[t]).alias("table_name"), "check_name",
             F.col("value").cast("long").alias("value")))
-    dedup = write_intermediate(strip_order(deduplicate_purchases(purchases)).select(
-        "transaction_date", "total_amount", "customer_id", "product_id", "store_id"), "references")
     tx_checks = dedup.agg(
         F.count_if(F.col("total_amount") < 0).alias("negative_amounts"),
         invalid_date_count(dedup, "transaction_date").alias("invalid_dates"),

@@ -9,6 +9,8 @@ under ``spark.sql.warehouse.dir``; on a cluster the setting is required.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +41,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/shelfwise-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A setting of the session for as long as the block runs."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def write_intermediate(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
@@ -49,13 +65,7 @@ def write_intermediate(df: DataFrame, purpose: str) -> DataFrame:
     not needed again and leaves the executors' disks at once.
     """
     spark = df.sparkSession
-    path, before = scratch_folder(spark, purpose), spark.conf.get(_FREE_SHUFFLES, None)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    path = scratch_folder(spark, purpose)
+    with session_setting(spark, _FREE_SHUFFLES, "true"):
         df.write.mode("errorifexists").parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(_FREE_SHUFFLES)
-        else:
-            spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.parquet(path)

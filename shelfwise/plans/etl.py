@@ -43,9 +43,15 @@ def build_warehouse(raw: RawTables, root: str, strict: bool = True) -> BuildResu
     """
     if strict:
         check_dates(raw)
-    report = Q.raw_ingest_check(raw.as_dict())
-    tables = Warehouse(raw).materialized(("transactions",)).tables()
-    run_id = write_warehouse(tables, root, extra={"ingest_report": report})
+    warehouse = Warehouse(raw)
+
+    def others(transactions: DataFrame) -> dict[str, DataFrame]:
+        tables = warehouse.starting_from(transactions).tables()
+        del tables["transactions"]
+        firsts = Q.first_purchases(raw.purchases, transactions)
+        return tables | {"ingest_report": Q.raw_ingest_check(raw.as_dict(), firsts)}
+
+    run_id = write_warehouse(warehouse.transactions, others, root)
     spark = raw.purchases.sparkSession
     written = read_warehouse(spark, root)
     kept = spark.read.parquet(f"{root.rstrip('/')}/runs/{run_id}/ingest_report")

@@ -65,6 +65,12 @@ class Warehouse:
             frozen.cleaned |= name == "transactions"
         return frozen
 
+    def starting_from(self, transactions: DataFrame) -> "Warehouse":
+        """A copy whose other tables are made from transactions that are written already."""
+        loaded = Warehouse(self.raw)
+        loaded.__dict__["transactions"], loaded.cleaned = transactions, True
+        return loaded
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "transactions": self.transactions,

@@ -8,13 +8,18 @@ fresh, identical set. Earlier run folders are left for a retention job.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.plans.checkpoints import session_setting
 from shelfwise.sources.published import current_folder, publish
 
+#: Dimensions too large to broadcast are joined by hash where each task's share of one is
+#: below this size, so that the wide sales rows need no sorting.
+_HASH_JOIN_SIZE = ("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+
 WAREHOUSE_TABLES = ("transactions", "customers", "products", "stores", "fact_sales")
 
 
@@ -39,23 +44,26 @@ def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str] = ("ye
     laid_out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
-def write_warehouse(tables: Mapping[str, DataFrame], root: str,
-                    fact_partition_by: Sequence[str] = ("year",),
-                    extra: Mapping[str, DataFrame] | None = None) -> str:
-    """Write the five tables (and any ``extra`` ones, such as a quality report)
-    as a new run under ``root`` and publish it; returns the run id."""
-    spark = next(iter(tables.values())).sparkSession
+def write_warehouse(transactions: DataFrame, others: Callable[[DataFrame], Mapping[str, DataFrame]],
+                    root: str, fact_partition_by: Sequence[str] = ("year",)) -> str:
+    """Write the warehouse as a new run under ``root`` and publish it; returns the run id.
+
+    The transactions are written first. ``others`` makes the remaining tables
+    (and any further ones, such as a quality report) from the written
+    transactions, so that no row is cleaned or written twice.
+    """
+    spark = transactions.sparkSession
 
     def write(base: str) -> None:
-        for name in WAREHOUSE_TABLES:
+        transactions.write.mode("overwrite").parquet(f"{base}/transactions")
+        for name, df in others(spark.read.parquet(f"{base}/transactions")).items():
             if name == "fact_sales":
-                write_clustered(tables[name], f"{base}/{name}", fact_partition_by)
+                write_clustered(df, f"{base}/{name}", fact_partition_by)
             else:
-                tables[name].write.mode("overwrite").parquet(f"{base}/{name}")
-        for name, df in (extra or {}).items():
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
+                df.write.mode("overwrite").parquet(f"{base}/{name}")
 
-    return publish(spark, root, write)
+    with session_setting(spark, *_HASH_JOIN_SIZE):
+        return publish(spark, root, write)
 
 
 def read_warehouse(spark: SparkSession, root: str, register_views: bool = False

@@ -111,6 +111,35 @@ def test_build_is_repeatable_and_partitions_the_fact(spark):
     assert fact.filter(F.col("year").isNull()).count() == 1
 
 
+def test_build_writes_transactions_once(spark):
+    from pathlib import Path
+
+    from shelfwise.plans.checkpoints import checkpoint_root
+
+    def copies() -> set[Path]:
+        return set(Path(checkpoint_root(spark).removeprefix("file:")).glob("shelfwise-transactions-*"))
+
+    before = copies()
+    build_warehouse(_raw(spark, bad_date=True), scratch() + "/wh", strict=False)
+    assert copies() == before
+
+
+def test_checked_purchases_from_loaded_transactions(spark):
+    from shelfwise.operators import quality
+
+    # made-up feed: repeated ids whose first or later row has a bad or missing date, and rows without an id
+    days = [("T1", "2023-01-05"), ("T1", "bad"), ("T2", "2023-02-30"), ("T2", "2023-03-01"), ("T3", None), ("T3", "bad"),
+            (None, "worse"), (None, "2023-01-01"), ("T4", "2023-01-06")]
+    sales = [sale(key, qty=i + 1) | {"transaction_date": day} for i, (key, day) in enumerate(days)]
+    raw = _raw(spark)
+    raw = type(raw)(raw_frame(spark, "purchases", sales), raw.customers, raw.products, raw.stores)
+    firsts = quality.first_purchases(raw.purchases, Warehouse(raw).transactions)
+    assert sorted(str(r["transaction_date"]) for r in firsts.collect()) == [
+        "2023-01-05", "2023-01-06", "2023-02-30", "None", "worse"]
+    assert sorted(quality.raw_ingest_check(raw.as_dict(), firsts).collect()) == \
+        sorted(quality.raw_ingest_check(raw.as_dict()).collect())
+
+
 def test_export_bundle_counts_written_rows(spark):
     wh = Warehouse(load_raw(spark, data_dir("sf0.001")))
     root = scratch() + "/bundle"
