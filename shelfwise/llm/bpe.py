@@ -28,11 +28,12 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.workers import Remembered, in_parts
+from shelfwise.llm.workers import TEXTS, Remembered, in_parts
 
 # The split pattern published with the vocabulary.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -99,7 +100,10 @@ class BytePairCodec:
         return np.frombuffer(b"".join(map(self._stretches.__getitem__, stretches)), "<i4")
 
     def _encode_stretch(self, stretch: str) -> bytes:
-        ids = [token for match in self._matches(stretch) for token in self.encode_match(match.encode())]
+        matches = self._matches(stretch)
+        if len(matches) > 1:  # a word beside a mark is mostly known without it, or will be needed so
+            return b"".join(map(self._stretches.__getitem__, matches))
+        ids = self.encode_match(stretch.encode())
         return struct.pack(f"<{len(ids)}i", *ids)
 
     def encode_match(self, match: bytes) -> list[int]:
@@ -110,14 +114,15 @@ class BytePairCodec:
         begins, known_path, longest = self._begins, self._automaton.longest_prefix, self._longest
         lengths, shorter, fits = self._lengths, self._shorter, self._fits
         size, turned = len(match), match.decode("latin-1")[::-1]
-        failed, taken = bytearray(size + 1), []
+        failed, taken = set(), []
         end, right, start = size, -1, 0
         token = begins[turned[:known_path(turned[:longest])]]
         while end:
             while token >= 0:
-                start = end - lengths[token]
-                if not failed[start] and (right < 0 or fits[token << 32 | right]):
-                    break
+                if right < 0 or fits[token << 32 | right]:
+                    start = end - lengths[token]
+                    if start not in failed:
+                        break
                 token = shorter[token]
             if token >= 0:
                 taken.append(token)
@@ -125,7 +130,7 @@ class BytePairCodec:
                 tail = turned[size - end:size - end + longest]
                 token = begins[tail[:known_path(tail)]] if end else -1
             else:
-                failed[end] = 1
+                failed.add(end)
                 last = taken.pop()
                 end, right, token = end + lengths[last], taken[-1] if taken else -1, shorter[last]
         return taken[::-1]
@@ -183,16 +188,28 @@ def encoder(spark: SparkSession, codec: BytePairCodec):
     return ids_of
 
 
+def joined_tokens(sequences: pa.ListArray, known: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes of each sequence of ids: all tokens are laid end to end and cut between sequences."""
+    sizes = pc.fill_null(pc.list_value_length(sequences), 0).to_numpy()
+    tokens = known.take(sequences.flatten())
+    if tokens.null_count:
+        raise KeyError("an id stands for no token")
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(tokens).to_numpy(), dtype=np.int64)])
+    cuts = ends[np.concatenate([[0], np.cumsum(sizes)])].astype(np.int32)
+    joined = pa.Array.from_buffers(pa.binary(), len(sequences), [None, pa.py_buffer(cuts), tokens.buffers()[2]])
+    return pc.if_else(sequences.is_valid(), joined, None) if sequences.null_count else joined
+
+
 def decoder(spark: SparkSession, codec: BytePairCodec):
     """A column function from an array of ids to the bytes they stand for; null gives null."""
-    shared = spark.sparkContext.broadcast({rank: token for token, rank in codec.ranks.items()})
-
-    def bytes_of(ids: list[int] | None) -> bytes | None:
-        return None if ids is None else b"".join(map(shared.value.__getitem__, ids))
+    tokens = {rank: token for token, rank in codec.ranks.items()}
+    shared = spark.sparkContext.broadcast([tokens.get(i) for i in range(max(tokens, default=-1) + 1)])
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = pa.array(shared.value, pa.binary())
         for sequences in batches:
-            yield in_parts(sequences, bytes_of, pa.binary())
+            parts = [joined_tokens(sequences.slice(at, TEXTS), known) for at in range(0, len(sequences), TEXTS)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return decode

@@ -9,6 +9,8 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -140,3 +142,22 @@ def test_each_document_meets_the_next_one(docs, empty):
         expected[text[:len(text) - size] + following[:size]] += 1
     assert Counter(r["edited"] for r in found) == expected
     assert fingerprints.beside_next(empty.select("doc_id", "text"), "doc_id", ["text"]).count() == 0
+
+
+def test_tokens_are_joined_without_a_step_per_token():
+    known = pa.array([b"a", b"", b"\xff\x00", None], pa.binary())
+    ids = pa.array([[0, 2], None, [], [1, 0]], pa.list_(pa.int32()))
+    assert bpe.joined_tokens(ids, known).to_pylist() == [b"a\xff\x00", None, b"", b"a"]
+    assert bpe.joined_tokens(ids.slice(1, 2), known).to_pylist() == [None, b""]
+    with pytest.raises(KeyError):
+        bpe.joined_tokens(pa.array([[3]], pa.list_(pa.int32())), known)
+
+
+def test_a_word_beside_a_mark_is_encoded_once():
+    ranks = {bytes([i]): i for i in range(256)} | {b"ab": 256}
+    codec, encoded = bpe.BytePairCodec(ranks), []
+    encode = codec.encode_match
+    codec.encode_match = lambda match: encoded.append(match) or encode(match)
+    assert codec.encode("abba abba, abba. abba").tolist() == [
+        256, 98, 97, 32, 256, 98, 97, 44, 32, 256, 98, 97, 46, 32, 256, 98, 97]
+    assert encoded.count(b" abba") == 1
