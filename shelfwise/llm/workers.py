@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
@@ -30,3 +30,10 @@ def in_parts(column: pa.Array, function: Callable, kind: pa.DataType) -> pa.Arra
     """A function of each value of a column, over some ``TEXTS`` Python values at a time."""
     parts = [pa.array(map(function, column.slice(at, TEXTS).to_pylist()), kind) for at in range(0, len(column), TEXTS)]
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)

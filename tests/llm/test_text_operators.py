@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from corpus_rows import docs, empty
 from shelfwise.llm import bpe, fingerprints, jobs, packing, sharding
+from shelfwise.llm.workers import few_rows
 
 
 def test_byte_pair_ids_equal_the_reference_library_and_decode(spark, docs, empty):
@@ -161,3 +162,8 @@ def test_a_word_beside_a_mark_is_encoded_once():
     assert codec.encode("abba abba, abba. abba").tolist() == [
         256, 98, 97, 32, 256, 98, 97, 44, 32, 256, 98, 97, 46, 32, 256, 98, 97]
     assert encoded.count(b" abba") == 1
+
+
+def test_batches_are_cut_into_few_rows():
+    batch = pa.RecordBatch.from_pydict({"x": list(range(7))})
+    assert [b.column(0).to_pylist() for b in few_rows(iter([batch, batch.slice(0, 0)]), 3)] == [[0, 1, 2], [3, 4, 5], [6]]
